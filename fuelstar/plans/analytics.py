@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fuelstar.operators import facts as fact_ops
-from fuelstar.plans.star import load_model
+from fuelstar.plans.star import (STAR_CTES_SQL, fato_estado_sql, fato_municipio_sql, fato_pais_sql,
+                                 load_model)
 
 SERIES = ["regiao_id", "estado_id", "produto_id", "unidade_id"]
 WEEK_GROUP = ["data_inicial", "data_final", "produto_id", "unidade_id"]
@@ -203,3 +204,95 @@ def price_index_vs_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's national weekly mean indexed to 100 at its first week."""
     silver, dims = load_model(spark, data_dir)
     return index_to_base(fact_ops.fato_precos_pais(silver, dims, grain="sheet"))
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements stating each report's result over the stored tables.
+
+_STATE = f", fe AS ({fato_estado_sql(None)})\n"
+_STATE_SHEET = f", fe AS ({fato_estado_sql('ESTADOS')})\n"
+_COUNTRY_SHEET = f", fp AS ({fato_pais_sql('BRASIL')})\n"
+_MUNI_SHEET = f", fm AS ({fato_municipio_sql('MUNICIPIOS', True)})\n"
+
+WEEKLY_PRICE_CHANGE_SQL = STAR_CTES_SQL + _STATE + """
+, r AS (SELECT regiao_id, estado_id, produto_id, unidade_id, data_inicial,
+               preco_medio_revenda AS mean FROM fe WHERE preco_medio_revenda IS NOT NULL)
+SELECT r.*, p.data_inicial AS prev_week_start, p.mean AS prev_mean,
+       r.mean - p.mean AS change,
+       CASE WHEN p.mean <> 0 THEN (r.mean - p.mean) / p.mean END AS pct_change
+FROM r LEFT JOIN LATERAL (
+  SELECT q.data_inicial, q.mean FROM r q
+  WHERE q.regiao_id = r.regiao_id AND q.estado_id = r.estado_id AND q.produto_id = r.produto_id
+    AND q.unidade_id = r.unidade_id AND q.data_inicial < r.data_inicial
+  ORDER BY q.data_inicial DESC, q.mean DESC LIMIT 1) p ON TRUE"""
+
+STATE_PRICE_RANKING_SQL = STAR_CTES_SQL + _STATE_SHEET + """
+SELECT data_inicial, data_final, produto_id, unidade_id, regiao_id, estado_id, preco_medio_revenda,
+       rank() OVER w AS rank, count(*) OVER (PARTITION BY data_inicial, data_final, produto_id,
+                                             unidade_id) AS n_states
+FROM fe WHERE preco_medio_revenda IS NOT NULL
+WINDOW w AS (PARTITION BY data_inicial, data_final, produto_id, unidade_id
+             ORDER BY preco_medio_revenda)"""
+
+CHEAPEST_MUNICIPALITIES_TOP10_SQL = STAR_CTES_SQL + _MUNI_SHEET + """
+SELECT * FROM (
+  SELECT data_inicial, data_final, produto_id, unidade_id,
+         row_number() OVER (PARTITION BY data_inicial, data_final, produto_id, unidade_id
+                            ORDER BY preco_medio_revenda, municipio_id,
+                                     num_postos_pesquisados DESC) AS position,
+         municipio_id, estado_id, preco_medio_revenda, num_postos_pesquisados
+  FROM fm WHERE preco_medio_revenda IS NOT NULL AND produto_id IS NOT NULL) t
+WHERE position <= 10"""
+
+STATE_VS_COUNTRY_GAP_SQL = STAR_CTES_SQL + _STATE_SHEET + _COUNTRY_SHEET + """
+SELECT fe.data_inicial, fe.data_final, fe.produto_id, fe.unidade_id, fe.regiao_id, fe.estado_id,
+       fe.preco_medio_revenda AS state_mean, fp.preco_medio_revenda AS country_mean,
+       fe.preco_medio_revenda - fp.preco_medio_revenda AS gap,
+       CASE WHEN fp.preco_medio_revenda <> 0
+            THEN fe.preco_medio_revenda / fp.preco_medio_revenda END AS ratio
+FROM fe JOIN fp ON fe.data_inicial = fp.data_inicial AND fe.data_final = fp.data_final
+               AND fe.produto_id = fp.produto_id AND fe.unidade_id = fp.unidade_id"""
+
+MONTHLY_STATE_PRICES_SQL = STAR_CTES_SQL + _STATE + """
+SELECT ano, mes_id, regiao_id, estado_id, produto_id, unidade_id,
+       avg(preco_medio_revenda) AS avg_mean, min(preco_minimo_revenda) AS min_price,
+       max(preco_maximo_revenda) AS max_price, count(*) AS n_weeks,
+       CAST(sum(num_postos_pesquisados) AS BIGINT) AS stations
+FROM fe GROUP BY ALL"""
+
+ROLLING_4WEEK_MEAN_SQL = STAR_CTES_SQL + _STATE + """
+SELECT a.regiao_id, a.estado_id, a.produto_id, a.unidade_id, a.data_inicial,
+       avg(b.preco_medio_revenda) AS rolling_mean, count(b.preco_medio_revenda) AS n_weeks
+FROM fe a JOIN fe b ON a.regiao_id = b.regiao_id AND a.estado_id = b.estado_id
+  AND a.produto_id = b.produto_id AND a.unidade_id = b.unidade_id
+  AND b.data_inicial BETWEEN a.data_inicial - INTERVAL 21 DAY AND a.data_inicial
+GROUP BY a.regiao_id, a.estado_id, a.produto_id, a.unidade_id, a.data_inicial, a.data_final"""
+
+CAPITAL_VS_INTERIOR_GAP_SQL = STAR_CTES_SQL + _MUNI_SHEET + """
+SELECT data_inicial, data_final, estado_id, produto_id, unidade_id,
+       avg(CASE WHEN is_capital = 1 THEN preco_medio_revenda END) AS capital_mean,
+       avg(CASE WHEN is_capital = 0 THEN preco_medio_revenda END) AS interior_mean,
+       count(*) FILTER (WHERE is_capital = 1) AS n_capital,
+       count(*) FILTER (WHERE is_capital = 0) AS n_interior,
+       avg(CASE WHEN is_capital = 1 THEN preco_medio_revenda END)
+         - avg(CASE WHEN is_capital = 0 THEN preco_medio_revenda END) AS gap
+FROM fm WHERE preco_medio_revenda IS NOT NULL GROUP BY ALL"""
+
+PRICE_VOLATILITY_BY_PRODUCT_SQL = STAR_CTES_SQL + _COUNTRY_SHEET + """
+SELECT produto_id, unidade_id, count(*) AS n_weeks, min(data_inicial) AS first_week,
+       max(data_inicial) AS last_week, avg(preco_medio_revenda) AS avg_mean,
+       stddev_samp(preco_medio_revenda) AS stddev_mean, min(preco_medio_revenda) AS min_mean,
+       max(preco_medio_revenda) AS max_mean,
+       CASE WHEN avg(preco_medio_revenda) <> 0
+            THEN stddev_samp(preco_medio_revenda) / avg(preco_medio_revenda) END AS cv
+FROM fp WHERE preco_medio_revenda IS NOT NULL GROUP BY ALL"""
+
+PRICE_INDEX_VS_BASE_SQL = STAR_CTES_SQL + _COUNTRY_SHEET + """
+, r AS (SELECT * FROM fp WHERE preco_medio_revenda IS NOT NULL)
+, b AS (SELECT produto_id, unidade_id, min(data_inicial) AS base_week FROM r GROUP BY ALL)
+, bm AS (SELECT b.*, min(r.preco_medio_revenda) AS base_mean FROM b JOIN r
+         ON r.produto_id = b.produto_id AND r.unidade_id = b.unidade_id
+        AND r.data_inicial = b.base_week GROUP BY ALL)
+SELECT r.produto_id, r.unidade_id, r.data_inicial, bm.base_week, r.preco_medio_revenda,
+       CASE WHEN bm.base_mean <> 0 THEN 100 * r.preco_medio_revenda / bm.base_mean END AS index
+FROM r JOIN bm ON r.produto_id = bm.produto_id AND r.unidade_id = bm.unidade_id"""

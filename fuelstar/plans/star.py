@@ -291,7 +291,7 @@ def _sheet(sheet: str | None) -> str:
     return f" AND b.sheet = '{sheet}'" if sheet else ""
 
 
-def _fato_municipio_sql(sheet: str | None, by_state: bool) -> str:
+def fato_municipio_sql(sheet: str | None, by_state: bool) -> str:
     join = ("JOIN municipio_keys m ON m.k = b.municipio_key AND m.ek = b.estado_key" if by_state
             else "JOIN municipio_keys m ON m.k = b.municipio_key")
     return f"""SELECT {_KEYS}, m.regiao_id, m.estado_id, m.municipio_id, m.is_capital, {_PASS}
@@ -301,21 +301,21 @@ LEFT JOIN estado_keys e ON e.k = b.estado_key
 WHERE m.regiao_id IS NOT NULL AND m.estado_id IS NOT NULL{_sheet(sheet)}"""
 
 
-def _fato_estado_sql(sheet: str | None) -> str:
+def fato_estado_sql(sheet: str | None) -> str:
     return f"""SELECT {_KEYS}, e.regiao_id, e.estado_id, {_MEASURES}
 FROM base b JOIN estado_keys e ON e.k = b.estado_key
 WHERE {_NOT_NULL_KEYS} AND e.regiao_id IS NOT NULL{_sheet(sheet)}
 GROUP BY ALL"""
 
 
-def _fato_regiao_sql(sheet: str | None) -> str:
+def fato_regiao_sql(sheet: str | None) -> str:
     return f"""SELECT {_KEYS}, r.regiao_id, {_MEASURES}
 FROM base b JOIN dim_regiao r ON r.regiao_descricao = b.regiao
 WHERE {_NOT_NULL_KEYS}{_sheet(sheet)}
 GROUP BY ALL"""
 
 
-def _fato_pais_sql(sheet: str | None) -> str:
+def fato_pais_sql(sheet: str | None) -> str:
     return f"""SELECT {_KEYS}, {_MEASURES}
 FROM base b
 WHERE {_NOT_NULL_KEYS}{_sheet(sheet)}
@@ -329,17 +329,17 @@ DIM_PAIS_SQL = STAR_CTES_SQL + "SELECT * FROM dim_pais"
 DIM_REGIAO_SQL = STAR_CTES_SQL + "SELECT * FROM dim_regiao"
 DIM_ESTADO_SQL = STAR_CTES_SQL + "SELECT * FROM dim_estado"
 DIM_MUNICIPIO_SQL = STAR_CTES_SQL + "SELECT * FROM dim_municipio"
-FATO_PRECOS_MUNICIPIO_SQL = STAR_CTES_SQL + _fato_municipio_sql(None, False)
-FATO_PRECOS_ESTADO_SQL = STAR_CTES_SQL + _fato_estado_sql(None)
-FATO_PRECOS_REGIAO_SQL = STAR_CTES_SQL + _fato_regiao_sql(None)
-FATO_PRECOS_PAIS_SQL = STAR_CTES_SQL + _fato_pais_sql(None)
-FATO_PRECOS_MUNICIPIO_BY_SHEET_SQL = STAR_CTES_SQL + _fato_municipio_sql("MUNICIPIOS", True)
-FATO_PRECOS_ESTADO_BY_SHEET_SQL = STAR_CTES_SQL + _fato_estado_sql("ESTADOS")
-FATO_PRECOS_REGIAO_BY_SHEET_SQL = STAR_CTES_SQL + _fato_regiao_sql("REGIOES")
-FATO_PRECOS_PAIS_BY_SHEET_SQL = STAR_CTES_SQL + _fato_pais_sql("BRASIL")
-CAPITAL_PRICES_SQL = (STAR_CTES_SQL + "SELECT * FROM (" + _fato_municipio_sql(None, False)
+FATO_PRECOS_MUNICIPIO_SQL = STAR_CTES_SQL + fato_municipio_sql(None, False)
+FATO_PRECOS_ESTADO_SQL = STAR_CTES_SQL + fato_estado_sql(None)
+FATO_PRECOS_REGIAO_SQL = STAR_CTES_SQL + fato_regiao_sql(None)
+FATO_PRECOS_PAIS_SQL = STAR_CTES_SQL + fato_pais_sql(None)
+FATO_PRECOS_MUNICIPIO_BY_SHEET_SQL = STAR_CTES_SQL + fato_municipio_sql("MUNICIPIOS", True)
+FATO_PRECOS_ESTADO_BY_SHEET_SQL = STAR_CTES_SQL + fato_estado_sql("ESTADOS")
+FATO_PRECOS_REGIAO_BY_SHEET_SQL = STAR_CTES_SQL + fato_regiao_sql("REGIOES")
+FATO_PRECOS_PAIS_BY_SHEET_SQL = STAR_CTES_SQL + fato_pais_sql("BRASIL")
+CAPITAL_PRICES_SQL = (STAR_CTES_SQL + "SELECT * FROM (" + fato_municipio_sql(None, False)
                       + ") f WHERE is_capital = 1")
-WEEKLY_STATE_PRICES_NAMED_SQL = STAR_CTES_SQL + f""", fact AS ({_fato_estado_sql(None)})
+WEEKLY_STATE_PRICES_NAMED_SQL = STAR_CTES_SQL + f""", fact AS ({fato_estado_sql(None)})
 SELECT f.data_inicial, f.data_final, p.produto_descricao AS produto,
        u.unidade_descricao AS unidade, r.regiao_descricao AS regiao,
        e.estado_descricao AS estado, f.num_postos_pesquisados, f.preco_medio_revenda,

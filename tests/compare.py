@@ -32,11 +32,11 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return (2, "nan")
-        return (2, float(f"{v:.9g}"))
+        return (2, float(f"{v:.6g}"), v)
     if isinstance(v, decimal.Decimal):
-        return (2, float(f"{float(v):.9g}"))
+        return (2, float(f"{float(v):.6g}"), float(v))
     if isinstance(v, int):
-        return (2, float(v))
+        return (2, float(v), float(v))
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -64,5 +64,13 @@ def assert_same(df, data_dir: str, sql: str):
     got = canon(spark_rows(df))
     want = canon(expected)
     assert len(got) == len(want), (len(got), len(want))
-    mismatches = [(g, w) for g, w in zip(got, want) if g != w]
+    mismatches = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
     assert not mismatches, mismatches[:5]
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        if len(a) == 3 and len(b) == 3 and a[0] == 2 and b[0] == 2:
+            return math.isclose(a[2], b[2], rel_tol=1e-9, abs_tol=1e-12)
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
