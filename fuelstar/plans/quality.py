@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fuelstar.functions.text import NULL_TOKENS, capital_flag, clear_null_tokens, normalize_text
+from fuelstar.functions.text import (CAPITALS, NULL_TOKENS, capital_flag, clear_null_tokens,
+                                     normalize_text)
 from fuelstar.operators import facts as fact_ops
 from fuelstar.operators.dimensions import (DIMENSION_DESCRIPTIONS, DIMENSION_IDS, DIMENSION_NAMES,
                                            DIMENSION_SCHEMAS, Dimensions)
-from fuelstar.plans.star import load_model
+from fuelstar.plans.star import (STAR_CTES_SQL, fato_estado_sql, fato_municipio_sql, fato_pais_sql,
+                                 fato_regiao_sql, load_model, norm_sql)
 from fuelstar.sources.tables import clean_silver, read_silver
 
 SURVEY_SHEETS = ["CAPITAIS", "MUNICIPIOS", "ESTADOS", "REGIOES", "BRASIL"]
@@ -491,3 +493,221 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of municipality mean prices per product and week."""
     return approx_quartiles(clean_silver(read_silver(spark, data_dir)))
 
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements stating each report's result over the stored tables.
+
+_TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
+_CAPS = ", ".join("'" + c + "'" for c in CAPITALS)
+_DIM_KEYS = [("dim_produto", "produto_id"), ("dim_unidade", "unidade_id"),
+             ("dim_tempo", "tempo_id"), ("dim_mes", "mes_id"), ("dim_pais", "pais_id"),
+             ("dim_regiao", "regiao_id"), ("dim_estado", "estado_id"),
+             ("dim_municipio", "municipio_id")]
+_DESCRIPTIONS = [("dim_produto", "produto_descricao"), ("dim_unidade", "unidade_descricao"),
+                 ("dim_mes", "mes_descricao"), ("dim_pais", "pais_descricao"),
+                 ("dim_regiao", "regiao_descricao"), ("dim_estado", "estado_descricao"),
+                 ("dim_municipio", "municipio_descricao")]
+
+_PK_ROWS = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{k}' AS id_column, count(*) AS n_rows, "
+    f"count(DISTINCT {k}) AS n_distinct_ids, count(*) FILTER (WHERE {k} IS NULL) AS n_null_ids "
+    f"FROM {t}" for t, k in _DIM_KEYS)
+_FK_ROWS = """
+SELECT 'estado_regiao' AS "check", estado_id AS child_id, estado_descricao AS descricao,
+       regiao_id AS parent_id
+FROM dim_estado WHERE regiao_id IS NULL OR regiao_id NOT IN (SELECT regiao_id FROM dim_regiao)
+UNION ALL
+SELECT 'municipio_estado', municipio_id, municipio_descricao, estado_id
+FROM dim_municipio WHERE estado_id IS NULL OR estado_id NOT IN (SELECT estado_id FROM dim_estado)
+UNION ALL
+SELECT 'municipio_regiao', municipio_id, municipio_descricao, regiao_id
+FROM dim_municipio WHERE regiao_id IS NULL OR regiao_id NOT IN (SELECT regiao_id FROM dim_regiao)"""
+_DESC_ROWS = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) "
+    f"AS n_null FROM {t}" for t, c in _DESCRIPTIONS)
+
+AUDIT_PRIMARY_KEYS_SQL = STAR_CTES_SQL + _PK_ROWS
+AUDIT_FOREIGN_KEYS_SQL = STAR_CTES_SQL + _FK_ROWS
+AUDIT_DESCRIPTIONS_SQL = STAR_CTES_SQL + _DESC_ROWS
+GOLD_AUDIT_REPORT_SQL = STAR_CTES_SQL + f""", pk AS ({_PK_ROWS}), fk AS ({_FK_ROWS}),
+checks AS (SELECT * FROM (VALUES ('estado_regiao'), ('municipio_estado'),
+                                 ('municipio_regiao')) v(c)),
+dd AS ({_DESC_ROWS})
+SELECT 'duplicate_ids:' || table_name AS "check", n_rows - n_distinct_ids - n_null_ids AS n_issues
+FROM pk
+UNION ALL SELECT 'null_ids:' || table_name, n_null_ids FROM pk
+UNION ALL SELECT 'orphans:' || c, (SELECT count(*) FROM fk WHERE fk."check" = checks.c)
+FROM checks
+UNION ALL SELECT 'null_descriptions:' || table_name, n_null FROM dd"""
+
+GOLD_TABLE_COUNTS_SQL = STAR_CTES_SQL + f"""
+, fm AS ({fato_municipio_sql(None, False)}), fe AS ({fato_estado_sql(None)}),
+fr AS ({fato_regiao_sql(None)}), fp AS ({fato_pais_sql(None)})
+SELECT 'rows:silver_prices' AS metric, count(*) AS value FROM silver_prices
+UNION ALL SELECT 'columns:silver_prices', (SELECT count(*) FROM (DESCRIBE silver_prices))
+""" + "".join(f"UNION ALL SELECT 'rows:{t}', count(*) FROM {t}\n" for t, _ in _DIM_KEYS) + """
+UNION ALL SELECT 'rows:fato_precos_municipio', count(*) FROM fm
+UNION ALL SELECT 'rows:fato_precos_estado', count(*) FROM fe
+UNION ALL SELECT 'rows:fato_precos_regiao', count(*) FROM fr
+UNION ALL SELECT 'rows:fato_precos_pais', count(*) FROM fp
+UNION ALL SELECT 'distinct_regions:fato_precos_regiao', count(DISTINCT regiao_id) FROM fr
+UNION ALL SELECT 'distinct_countries:fato_precos_pais', count(DISTINCT pais_id) FROM fp
+UNION ALL SELECT 'capitals:dim_municipio', CAST(coalesce(sum(is_capital), 0) AS BIGINT)
+FROM dim_municipio"""
+
+FACT_PREVIEW_SQL = STAR_CTES_SQL + f", fe AS ({fato_estado_sql(None)})" + """
+SELECT * FROM fe ORDER BY data_inicial, data_final, produto_id, unidade_id, regiao_id, estado_id
+LIMIT 10"""
+
+UNMATCHED_LOOKUPS_SQL = STAR_CTES_SQL + f"""
+, raw AS (SELECT sheet, estado, municipio, regiao AS regiao_raw, produto, unidade_medida,
+                 {norm_sql("CASE WHEN estado IN (" + _TOKENS + ") THEN NULL ELSE estado END")} AS ek,
+                 {norm_sql("CASE WHEN municipio IN (" + _TOKENS + ") THEN NULL ELSE municipio END")} AS mk,
+                 CASE WHEN regiao IN ({_TOKENS}) THEN NULL ELSE regiao END AS rk,
+                 CASE WHEN produto IN ({_TOKENS}) THEN NULL ELSE produto END AS pk,
+                 CASE WHEN unidade_medida IN ({_TOKENS}) THEN NULL ELSE unidade_medida END AS uk
+          FROM silver_prices)
+SELECT 'estado' AS lookup, estado AS value, count(*) AS n_rows FROM raw
+WHERE sheet IN ('CAPITAIS', 'MUNICIPIOS', 'ESTADOS')
+  AND (ek IS NULL OR ek NOT IN (SELECT k FROM estado_keys WHERE k IS NOT NULL)) GROUP BY ALL
+UNION ALL
+SELECT 'municipio', municipio, count(*) FROM raw WHERE sheet IN ('CAPITAIS', 'MUNICIPIOS')
+  AND (mk IS NULL OR mk NOT IN (SELECT k FROM municipio_keys WHERE k IS NOT NULL)) GROUP BY ALL
+UNION ALL
+SELECT 'regiao', regiao_raw, count(*) FROM raw WHERE sheet IN ('ESTADOS', 'REGIOES')
+  AND (rk IS NULL OR rk NOT IN (SELECT regiao_descricao FROM dim_regiao)) GROUP BY ALL
+UNION ALL
+SELECT 'produto', produto, count(*) FROM raw
+WHERE pk IS NULL OR pk NOT IN (SELECT produto_descricao FROM dim_produto) GROUP BY ALL
+UNION ALL
+SELECT 'unidade', unidade_medida, count(*) FROM raw
+WHERE uk IS NULL OR uk NOT IN (SELECT unidade_descricao FROM dim_unidade) GROUP BY ALL"""
+
+DUPLICATE_OBSERVATIONS_SQL = """
+SELECT sheet, data_inicial, data_final, pais, regiao, estado, municipio, produto, unidade_medida,
+       count(*) AS n_rows, count(DISTINCT s) AS n_distinct, count(DISTINCT source_file) AS n_files
+FROM (SELECT *, silver_prices AS s FROM silver_prices) t
+GROUP BY sheet, data_inicial, data_final, pais, regiao, estado, municipio, produto, unidade_medida
+HAVING count(*) >= 2"""
+
+NORMALIZE_TEXT_SQL = f"""
+SELECT DISTINCT c AS "column", v AS value, {norm_sql('v')} AS normalized FROM (
+  SELECT 'estado' AS c, estado AS v FROM silver_prices UNION ALL
+  SELECT 'municipio', municipio FROM silver_prices UNION ALL
+  SELECT 'produto', produto FROM silver_prices) t WHERE v IS NOT NULL"""
+
+CAPITAL_FLAG_SQL = f"""
+SELECT DISTINCT municipio,
+       CAST(CASE WHEN municipio IN ({_CAPS}) THEN 1 ELSE 0 END AS BIGINT) AS is_capital
+FROM silver_prices WHERE municipio IS NOT NULL"""
+
+MEASURE_CONSISTENCY_SQL = """
+SELECT rule, source_file, sheet, data_inicial, regiao, estado, municipio, produto FROM (
+  SELECT 'min_gt_max' AS rule, * FROM silver_prices
+  WHERE preco_minimo_revenda > preco_maximo_revenda
+  UNION ALL SELECT 'mean_outside_range', * FROM silver_prices
+  WHERE preco_medio_revenda < preco_minimo_revenda OR preco_medio_revenda > preco_maximo_revenda
+  UNION ALL SELECT 'nonpositive_price', * FROM silver_prices
+  WHERE preco_medio_revenda <= 0 OR preco_minimo_revenda <= 0 OR preco_maximo_revenda <= 0
+  UNION ALL SELECT 'stations_not_positive', * FROM silver_prices WHERE num_postos_pesquisados < 1
+  UNION ALL SELECT 'single_station_spread', * FROM silver_prices
+  WHERE num_postos_pesquisados = 1 AND preco_minimo_revenda <> preco_maximo_revenda
+  UNION ALL SELECT 'cv_mismatch', * FROM silver_prices
+  WHERE preco_medio_revenda > 0
+    AND abs(CAST(coef_variacao_revenda AS DOUBLE)
+            - CAST(desvio_padrao_revenda AS DOUBLE) / CAST(preco_medio_revenda AS DOUBLE)) > 0.002
+) t"""
+
+_CLEAN_SILVER = f"""
+WITH c AS (SELECT sheet, source_file, data_inicial, num_postos_pesquisados,
+  CASE WHEN estado IN ({_TOKENS}) THEN NULL ELSE estado END AS estado,
+  CASE WHEN municipio IN ({_TOKENS}) THEN NULL ELSE municipio END AS municipio,
+  CASE WHEN regiao IN ({_TOKENS}) THEN NULL ELSE regiao END AS regiao,
+  CASE WHEN produto IN ({_TOKENS}) THEN NULL ELSE produto END AS produto,
+  CASE WHEN unidade_medida IN ({_TOKENS}) THEN NULL ELSE unidade_medida END AS unidade_medida
+  FROM silver_prices)"""
+
+NAMESAKE_MUNICIPALITIES_SQL = _CLEAN_SILVER + f"""
+SELECT m AS municipio, list_sort(list(DISTINCT e)) AS states, count(DISTINCT e) AS n_states,
+       count(*) AS n_rows
+FROM (SELECT {norm_sql('municipio')} AS m, {norm_sql('estado')} AS e FROM c
+      WHERE municipio IS NOT NULL AND estado IS NOT NULL) t
+GROUP BY m HAVING count(DISTINCT e) >= 2"""
+
+STATE_REGION_CONFLICTS_SQL = _CLEAN_SILVER + f"""
+, p AS (SELECT {norm_sql('estado')} AS estado, regiao, count(*) AS n FROM c
+        WHERE estado IS NOT NULL AND regiao IS NOT NULL GROUP BY ALL)
+SELECT estado, list(regiao ORDER BY regiao) AS regions,
+       list(n ORDER BY regiao) AS n_rows_by_region
+FROM p GROUP BY estado HAVING count(*) >= 2"""
+
+PRODUCT_UNIT_PAIRS_SQL = _CLEAN_SILVER + f"""
+, p AS (SELECT {norm_sql('produto')} AS produto, unidade_medida, count(*) AS n_rows FROM c
+        GROUP BY ALL)
+SELECT p.produto, p.unidade_medida, p.n_rows,
+       coalesce((SELECT count(DISTINCT q.unidade_medida) FROM p q
+                 WHERE q.produto IS NOT DISTINCT FROM p.produto), 0) >= 2 AS multi_unit
+FROM p"""
+
+SPELLING_VARIANTS_SQL = _CLEAN_SILVER + f"""
+, v AS (SELECT 'estado' AS col, estado AS value FROM c WHERE estado IS NOT NULL UNION ALL
+        SELECT 'municipio', municipio FROM c WHERE municipio IS NOT NULL UNION ALL
+        SELECT 'produto', produto FROM c WHERE produto IS NOT NULL)
+SELECT col AS "column", {norm_sql('value')} AS normalized,
+       list_sort(list(DISTINCT value)) AS variants, count(*) AS n_rows
+FROM v GROUP BY 1, 2 HAVING count(DISTINCT value) >= 2"""
+
+MISSING_WEEKS_SQL = """
+WITH span AS (SELECT min(data_inicial) AS lo, max(data_inicial) AS hi FROM silver_prices
+              WHERE data_inicial IS NOT NULL),
+weeks AS (SELECT CAST(w AS DATE) AS week_start FROM span,
+          generate_series(span.lo, span.hi, INTERVAL 7 DAY) g(w) WHERE span.lo IS NOT NULL),
+sheets AS (SELECT * FROM (VALUES ('CAPITAIS'), ('MUNICIPIOS'), ('ESTADOS'), ('REGIOES'),
+                                 ('BRASIL')) v(sheet))
+SELECT sheets.sheet, weeks.week_start FROM sheets, weeks
+WHERE NOT EXISTS (SELECT 1 FROM silver_prices s WHERE s.sheet = sheets.sheet
+                  AND s.data_inicial = weeks.week_start)"""
+
+COVERAGE_GAPS_SQL = _CLEAN_SILVER + f"""
+, r AS (SELECT DISTINCT {norm_sql('municipio')} AS municipio, {norm_sql('estado')} AS estado,
+               {norm_sql('produto')} AS produto, data_inicial FROM c
+        WHERE sheet = 'MUNICIPIOS' AND municipio IS NOT NULL AND estado IS NOT NULL
+          AND produto IS NOT NULL AND data_inicial IS NOT NULL),
+sr AS (SELECT municipio, estado, produto, min(data_inicial) AS lo, max(data_inicial) AS hi
+       FROM r GROUP BY ALL),
+grid AS (SELECT municipio, estado, produto, CAST(w AS DATE) AS week_start FROM sr,
+         generate_series(sr.lo + INTERVAL 7 DAY, sr.hi - INTERVAL 1 DAY, INTERVAL 7 DAY) g(w))
+SELECT g.* FROM grid g WHERE NOT EXISTS (
+  SELECT 1 FROM r WHERE r.municipio = g.municipio AND r.estado = g.estado
+    AND r.produto = g.produto AND r.data_inicial = g.week_start)"""
+
+SHEET_RECONCILIATION_SQL = _CLEAN_SILVER + f"""
+, r AS (SELECT regexp_replace(regexp_extract(source_file, '[^/]*$'),
+                              '_' || sheet || '\\.csv$', '') AS bulletin,
+               {norm_sql('estado')} AS estado, {norm_sql('produto')} AS produto, unidade_medida,
+               sheet, num_postos_pesquisados FROM c
+        WHERE sheet IN ('MUNICIPIOS', 'ESTADOS')
+          AND ends_with(regexp_extract(source_file, '[^/]*$'), '_' || sheet || '.csv'))
+SELECT bulletin, estado, produto, unidade_medida,
+       CAST(sum(num_postos_pesquisados) FILTER (WHERE sheet = 'MUNICIPIOS') AS BIGINT)
+         AS muni_stations,
+       CAST(sum(num_postos_pesquisados) FILTER (WHERE sheet = 'ESTADOS') AS BIGINT)
+         AS state_stations,
+       CAST(sum(num_postos_pesquisados) FILTER (WHERE sheet = 'ESTADOS')
+            - sum(num_postos_pesquisados) FILTER (WHERE sheet = 'MUNICIPIOS') AS BIGINT) AS diff
+FROM r WHERE bulletin IS NOT NULL AND estado IS NOT NULL AND produto IS NOT NULL
+  AND unidade_medida IS NOT NULL
+GROUP BY ALL"""
+
+COMPLETE_KEY_ROWS_SQL = f"""
+SELECT sheet, count(*) AS n_rows,
+       count(*) FILTER (WHERE data_inicial IS NOT NULL AND data_final IS NOT NULL
+                        AND produto IS NOT NULL AND produto NOT IN ({_TOKENS})
+                        AND unidade_medida IS NOT NULL AND unidade_medida NOT IN ({_TOKENS}))
+         AS n_complete,
+       count(*) - count(*) FILTER (WHERE data_inicial IS NOT NULL AND data_final IS NOT NULL
+                        AND produto IS NOT NULL AND produto NOT IN ({_TOKENS})
+                        AND unidade_medida IS NOT NULL AND unidade_medida NOT IN ({_TOKENS}))
+         AS n_dropped
+FROM silver_prices GROUP BY sheet"""
