@@ -250,3 +250,49 @@ def fetch_pending(pending: DataFrame, bronze_root: str, fetcher: Fetcher = http_
     rows = pending.select("url", bronze_path("week_start", "week_end").alias("path"))
     return rows.repartition(parallelism).mapInArrow(
         fetch_batches(bronze_root, fetcher, timeout, retries, backoff), FETCH_RESULT_SCHEMA)
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements stating each download report's result over fetch_log.
+
+BRONZE_PATHS_SQL = """
+SELECT DISTINCT week_start, week_end, year(week_end) AS year, month(week_end) AS month,
+       'bronze/' || strftime(week_end, '%Y') || '/' || strftime(week_end, '%m') || '/'
+       || strftime(week_start, '%Y-%m-%d') || '_' || strftime(week_end, '%Y-%m-%d') || '.xlsx'
+       AS path
+FROM fetch_log"""
+
+_LATEST_STATUS = "arg_max_null(status, (requested_at, attempt_id))"
+
+FETCH_STATUS_REPORT_SQL = f"""
+SELECT url, min(week_start) AS week_start, min(week_end) AS week_end, count(*) AS n_attempts,
+       count(*) FILTER (WHERE status = 200) AS n_ok,
+       count(*) FILTER (WHERE status IS NULL OR status <> 200) AS n_failed,
+       min(requested_at) AS first_requested_at, max(requested_at) AS last_requested_at,
+       {_LATEST_STATUS} AS last_status,
+       coalesce(bool_or(status = 200 AND file_path IS NOT NULL
+                        AND coalesce(starts_with(lower(content_type), '{WORKBOOK_TYPE}'), false)),
+                false) AS stored,
+       coalesce(bool_or(status = 200 AND file_path IS NOT NULL
+                        AND NOT coalesce(starts_with(lower(content_type), '{WORKBOOK_TYPE}'),
+                                         false)), false) AS html_stored
+FROM fetch_log GROUP BY url"""
+
+PENDING_DOWNLOADS_SQL = f"""
+SELECT url, min(week_start) AS week_start, min(week_end) AS week_end, count(*) AS n_attempts,
+       {_LATEST_STATUS} AS last_status, max(requested_at) AS last_requested_at
+FROM fetch_log GROUP BY url
+HAVING NOT coalesce(bool_or(status = 200 AND file_path IS NOT NULL), false)"""
+
+BRONZE_SCAN_SQL = """
+WITH p AS (SELECT file_path AS path, min(requested_at) AS first_stored_at FROM fetch_log
+           WHERE status = 200 AND file_path IS NOT NULL AND ends_with(file_path, '.xlsx')
+           GROUP BY file_path),
+q AS (SELECT *, string_split(path, '/') AS parts,
+             regexp_extract_all(regexp_extract(path, '[^/]*$'), '(\\d{4}-\\d{2}-\\d{2})', 1) AS d
+      FROM p)
+SELECT path,
+       TRY_CAST(CASE WHEN len(parts) >= 3 THEN parts[len(parts) - 2] END AS BIGINT) AS year,
+       TRY_CAST(CASE WHEN len(parts) >= 2 THEN parts[len(parts) - 1] END AS BIGINT) AS month,
+       TRY_CAST(d[1] AS DATE) AS week_start, TRY_CAST(d[2] AS DATE) AS week_end, first_stored_at
+FROM q"""

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fuelstar.functions.headers import HEADER_MARKER, header_column, header_known
+from fuelstar.functions.headers import HEADER_ALIASES, HEADER_MARKER, header_column, header_known
 from fuelstar.functions.text import NULL_TOKENS, ascii_fold, strip_ws
 from fuelstar.functions.values import parse_count, parse_date, parse_price
 from fuelstar.session import shared_dir
@@ -378,3 +378,185 @@ def late_landings(spark: SparkSession, data_dir: str, max_delay_days: int = 7) -
     """Workbooks that landed long after their week, and paths landed more than once."""
     return landing_delays(read_table(spark, data_dir, "sheet_rows"), max_delay_days)
 
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements stating each refine report's result over sheet_rows.
+
+_TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
+_WS = "[\\x09-\\x0D\\x1C-\\x20]"
+
+
+def _fold_sql(expr: str) -> str:
+    folded = (f"replace(replace(replace(replace(replace(strip_accents({expr}), 'º', 'o'), "
+              f"'ª', 'a'), '¹', '1'), '²', '2'), '³', '3')")
+    ascii_only = f"regexp_replace({folded}, '[^\\x00-\\x7F]', '', 'g')"
+    return f"regexp_replace({ascii_only}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _column_sql(expr: str) -> str:
+    folded = _fold_sql(expr)
+    cases = " ".join(f"WHEN {folded} = '{k}' THEN '{v}'" for k, v in HEADER_ALIASES.items())
+    return (f"CASE {cases} ELSE replace(lower(regexp_replace({folded}, '^{_WS}+|{_WS}+$', '', "
+            f"'g')), ' ', '_') END")
+
+
+def _known_sql(expr: str) -> str:
+    folded = _fold_sql(expr)
+    return "(" + " OR ".join(f"{folded} = '{k}'" for k in HEADER_ALIASES) + ")"
+
+
+_SHEETS_SQL = ", ".join(f"'{s}'" for s in SURVEY_SHEETS)
+
+REFINE_CTES_SQL = f"""
+WITH firsts AS (SELECT file_path, min(landed_at) AS la FROM sheet_rows GROUP BY file_path),
+r AS (SELECT DISTINCT ON (s.file_path, s.sheet, s.row_no) s.file_path, s.sheet, s.row_no, s.cells
+      FROM sheet_rows s JOIN firsts f ON s.file_path = f.file_path AND s.landed_at = f.la),
+k AS (SELECT *, upper(sheet) AS su FROM r WHERE upper(sheet) IN ({_SHEETS_SQL})),
+hm AS (SELECT file_path, su, min(row_no) AS hr FROM k WHERE cells[1] = 'DATA INICIAL'
+       GROUP BY ALL),
+hc AS (SELECT hm.*, k.cells AS header FROM hm JOIN k ON k.file_path = hm.file_path
+       AND k.su = hm.su AND k.row_no = hm.hr),
+d AS (SELECT k.file_path, k.su AS sheet, k.row_no, k.cells, hc.header FROM k
+      JOIN hc ON k.file_path = hc.file_path AND k.su = hc.su
+      WHERE k.row_no > hc.hr AND list_bool_or(list_transform(k.cells, lambda x: x IS NOT NULL))),
+e AS (SELECT d.file_path, d.sheet, d.row_no, i AS pos, d.header[i] AS header,
+             CASE WHEN i <= len(d.cells) THEN d.cells[i] END AS value
+      FROM d, range(1, len(d.header) + 1) t(i)
+      WHERE d.header[i] IS NOT NULL
+        AND regexp_replace(d.header[i], '^{_WS}+|{_WS}+$', '', 'g') <> ''
+        AND list_position(d.header, d.header[i]) = i),
+hmap AS (SELECT h AS header, {_column_sql('h')} AS col, {_known_sql('h')} AS known
+         FROM (SELECT DISTINCT header AS h FROM e) t),
+m AS (SELECT e.*, hmap.col, hmap.known,
+             CASE WHEN e.value IN ({_TOKENS_SQL}) THEN NULL ELSE e.value END AS v
+      FROM e JOIN hmap ON hmap.header = e.header),
+t AS (SELECT file_path, sheet, row_no,
+""" + ",\n".join(
+    f"  first(v ORDER BY pos) FILTER (WHERE col = '{c}' AND v IS NOT NULL) AS {c}"
+    for c in KNOWN_COLUMNS) + """
+  FROM m GROUP BY file_path, sheet, row_no),
+x AS (SELECT file_path, sheet, row_no, map_from_entries(list((col, v) ORDER BY pos)) AS extras
+      FROM (SELECT *, row_number() OVER (PARTITION BY file_path, sheet, row_no, col
+                                         ORDER BY pos) AS rk
+            FROM m WHERE NOT known) q WHERE rk = 1 GROUP BY ALL)
+"""
+
+
+def _date_sql(c: str) -> str:
+    return (f"CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}}( 00:00:00)?') "
+            f"THEN TRY_CAST(substr({c}, 1, 10) AS DATE) "
+            f"WHEN regexp_full_match({c}, '\\d{{1,7}}') "
+            f"THEN CAST(DATE '1899-12-30' + CAST({c} AS INTEGER) AS DATE) END")
+
+
+def _count_sql(c: str) -> str:
+    return (f"CASE WHEN regexp_full_match({c}, '[+-]?\\d{{1,18}}(\\.0+)?') "
+            f"THEN TRY_CAST(TRY_CAST({c} AS DECIMAL(38, 18)) AS BIGINT) END")
+
+
+def _price_sql(c: str) -> str:
+    return (f"CASE WHEN regexp_full_match({c}, '[+-]?(\\d+(\\.\\d*)?|\\.\\d+)') "
+            f"THEN TRY_CAST({c} AS DECIMAL(18, 6)) END")
+
+
+def _typed_sql(c: str) -> str:
+    if c in DATE_COLUMNS:
+        return _date_sql(f"t.{c}")
+    if c in COUNT_COLUMNS:
+        return _count_sql(f"t.{c}")
+    if c in PRICE_COLUMNS:
+        return _price_sql(f"t.{c}")
+    return f"t.{c}"
+
+
+SILVER_STANDARDIZE_SQL = REFINE_CTES_SQL + "SELECT t.file_path AS source_file, t.sheet, t.row_no, " + ", ".join(
+    f"{_typed_sql(c)} AS {c}" for c, _ in STANDARD_COLUMNS[3:-1]) + """,
+  coalesce(x.extras, MAP {}) AS extras
+FROM t LEFT JOIN x ON x.file_path = t.file_path AND x.sheet = t.sheet AND x.row_no = t.row_no"""
+
+UNPARSEABLE_VALUES_SQL = REFINE_CTES_SQL + "\n" + "\nUNION ALL\n".join(
+    f"SELECT t.file_path, t.sheet, t.row_no, '{c}' AS \"column\", t.{c} AS value FROM t "
+    f"WHERE t.{c} IS NOT NULL AND ({_typed_sql(c)}) IS NULL"
+    for c in DATE_COLUMNS + COUNT_COLUMNS + PRICE_COLUMNS)
+
+NULL_TOKENS_SQL = REFINE_CTES_SQL + f"""
+SELECT col AS "column", value AS token, count(*) AS n_cells FROM m
+WHERE value IN ({_TOKENS_SQL}) GROUP BY ALL"""
+
+WORKBOOK_TO_RAW_SILVER_SQL = REFINE_CTES_SQL + """
+SELECT file_path, TRY_CAST(string_split(file_path, '/')[-3] AS BIGINT) AS year,
+       TRY_CAST(string_split(file_path, '/')[-2] AS BIGINT) AS month, sheet, row_no,
+       map_from_entries(list((header, value) ORDER BY pos)) AS record
+FROM e GROUP BY file_path, sheet, row_no"""
+
+SHEET_FILTER_SQL = f"""
+WITH firsts AS (SELECT file_path, min(landed_at) AS la FROM sheet_rows GROUP BY file_path)
+SELECT s.file_path, s.sheet, upper(s.sheet) AS sheet_upper,
+       coalesce(upper(s.sheet) IN ({_SHEETS_SQL}), false) AS kept,
+       count(DISTINCT s.row_no) AS n_rows
+FROM sheet_rows s JOIN firsts f ON s.file_path = f.file_path AND s.landed_at = f.la
+GROUP BY s.file_path, s.sheet"""
+
+HEADER_DETECT_SQL = REFINE_CTES_SQL + """
+, sheets AS (SELECT DISTINCT file_path, su FROM k)
+SELECT sheets.file_path, sheets.su AS sheet_upper, hc.hr AS header_row_no, hc.header,
+       coalesce((SELECT count(DISTINCT k.row_no) FROM k WHERE k.file_path = sheets.file_path
+                 AND k.su = sheets.su AND k.row_no > hc.hr), 0) AS n_after
+FROM sheets LEFT JOIN hc ON hc.file_path = sheets.file_path AND hc.su = sheets.su"""
+
+COLUMN_CENSUS_SQL = REFINE_CTES_SQL + """
+, cells AS (SELECT DISTINCT file_path, su, unnest(header) AS header FROM hc),
+per AS (SELECT header, count(*) AS n_sheets,
+               min(TRY_CAST(regexp_extract(regexp_extract(file_path, '[^/]*$'),
+                   '(\\d{4}-\\d{2}-\\d{2})', 1) AS DATE)) AS first_week,
+               max(TRY_CAST(regexp_extract(regexp_extract(file_path, '[^/]*$'),
+                   '(\\d{4}-\\d{2}-\\d{2})', 1) AS DATE)) AS last_week
+        FROM cells WHERE header IS NOT NULL GROUP BY header)
+SELECT row_number() OVER (ORDER BY header) AS position, header, n_sheets, first_week, last_week
+FROM per"""
+
+HEADER_MAPPING_SQL = COLUMN_CENSUS_SQL.replace(
+    "SELECT row_number() OVER (ORDER BY header) AS position, header, n_sheets, first_week, "
+    "last_week\nFROM per",
+    f"SELECT header, {_fold_sql('header')} AS folded, {_column_sql('header')} AS \"column\", "
+    f"{_known_sql('header')} AS known FROM per")
+
+LATE_LANDINGS_SQL = """
+SELECT * FROM (
+  SELECT file_path,
+         TRY_CAST(regexp_extract_all(regexp_extract(file_path, '[^/]*$'),
+                  '(\\d{4}-\\d{2}-\\d{2})', 1)[2] AS DATE) AS week_end,
+         min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at,
+         count(DISTINCT landed_at) AS n_landings,
+         CAST(floor((epoch(min(landed_at)) - epoch(CAST(TRY_CAST(regexp_extract_all(
+           regexp_extract(file_path, '[^/]*$'), '(\\d{4}-\\d{2}-\\d{2})', 1)[2] AS DATE)
+           AS TIMESTAMP))) / 86400) AS BIGINT) AS delay_days
+  FROM sheet_rows GROUP BY file_path) t
+WHERE delay_days > 7 OR n_landings > 1"""
+
+INGEST_REJECTS_SQL = REFINE_CTES_SQL + f"""
+, dec AS (SELECT DISTINCT file_path, sheet, upper(sheet) AS su FROM r)
+SELECT file_path, sheet, 'unknown_sheet' AS reason FROM dec
+WHERE NOT coalesce(su IN ({_SHEETS_SQL}), false)
+UNION ALL
+SELECT dec.file_path, dec.sheet, 'no_header' FROM dec
+WHERE dec.su IN ({_SHEETS_SQL})
+  AND NOT EXISTS (SELECT 1 FROM hc WHERE hc.file_path = dec.file_path AND hc.su = dec.su)
+UNION ALL
+SELECT DISTINCT file_path, CAST(NULL AS VARCHAR), 'not_a_workbook' FROM fetch_log
+WHERE status = 200 AND file_path IS NOT NULL
+  AND NOT coalesce(starts_with(lower(content_type), 'application/vnd.openxmlformats'), false)"""
+
+BULLETIN_COMPLETENESS_SQL = SILVER_STANDARDIZE_SQL.replace(
+    "SELECT t.file_path AS source_file", ", silver AS (SELECT t.file_path AS source_file", 1) + f""")
+, files AS (SELECT DISTINCT file_path FROM sheet_rows)
+, per AS (SELECT source_file, count(*) AS n_rows, list_sort(list(DISTINCT sheet)) AS sheets
+          FROM silver GROUP BY source_file)
+SELECT files.file_path, coalesce(per.n_rows, 0) AS n_rows,
+       coalesce(per.sheets, []) AS sheets,
+       list_sort(list_filter([{", ".join(f"'{s}'" for s in sorted(SURVEY_SHEETS))}],
+                             lambda x: NOT list_contains(coalesce(per.sheets, []), x))) AS missing,
+       len(list_filter([{", ".join(f"'{s}'" for s in sorted(SURVEY_SHEETS))}],
+                       lambda x: NOT list_contains(coalesce(per.sheets, []), x))) = 0 AS complete
+FROM files LEFT JOIN per ON per.source_file = files.file_path"""
