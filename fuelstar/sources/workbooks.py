@@ -127,69 +127,92 @@ def header_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     return header_rows(first_landing(read_table(spark, data_dir, "sheet_rows")))
 
 
-def _with_mapping(headers: DataFrame) -> DataFrame:
-    """Add per-position canonical columns and keep flags to each header."""
+def sheet_layouts(headers: DataFrame) -> DataFrame:
+    """Per sheet with a header: where each column's values sit in a data row.
+
+    All header text work (folding, alias map) happens here, once per sheet:
+
+    * ``_valid``: positions of non-blank header cells, a repeated header text
+      keeping only its first position;
+    * ``_pos_<column>``: valid positions mapping to each canonical column, in
+      header order (usually one);
+    * ``_extra_keys`` / ``_extra_pos``: unknown columns and their first position;
+    * ``_record_keys``: the header texts at the valid positions.
+    """
+    found = headers.where(F.col("header_row_no").isNotNull())
     h = F.col("header")
-    columns = F.transform(h, lambda x: header_column(x))
-    known = F.transform(h, lambda x: header_known(x))
-    return headers.withColumns({"_columns": columns, "_known": known})
+    positions = F.sequence(F.lit(1), F.size(h))
+    valid = F.filter(positions, lambda i: F.element_at(h, i).isNotNull()
+                     & (strip_ws(F.element_at(h, i)) != "")
+                     & (F.array_position(h, F.element_at(h, i)) == i))
+    step1 = found.withColumns({
+        "_valid": valid,
+        "_columns": F.transform(h, lambda x: header_column(x)),
+        "_known": F.transform(h, lambda x: header_known(x)),
+    })
+    cols, known = F.col("_columns"), F.col("_known")
+    unknown = F.filter("_valid", lambda i: ~F.element_at(known, i))
+    unknown_cols = F.transform(unknown, lambda i: F.element_at(cols, i))
+    extra_pos = F.filter(unknown, lambda i: F.array_position(unknown_cols, F.element_at(cols, i))
+                         == F.array_position(unknown, i))
+    def positions_of(column: str) -> Column:
+        return F.filter("_valid", lambda i: F.element_at(cols, i) == F.lit(column))
+
+    layout = {f"_pos_{c}": positions_of(c) for c in KNOWN_COLUMNS}
+    layout["_extra_pos"] = extra_pos
+    layout["_record_keys"] = F.transform("_valid", lambda i: F.element_at(h, i))
+    layout["_valid_columns"] = F.transform("_valid", lambda i: F.element_at(cols, i))
+    step2 = step1.withColumns(layout)
+    return step2.withColumn("_extra_keys", F.transform(
+        "_extra_pos", lambda i: F.element_at(cols, i))).drop("_columns", "_known")
 
 
 def data_rows(rows: DataFrame, headers: DataFrame) -> DataFrame:
-    """Rows after each sheet's header holding a non-null cell, with header entries.
-
-    ``entries`` lists, in header order, (pos, header, column, known, value)
-    for every non-blank header cell, a repeated header text keeping its first
-    position; values are the row's cells at the same position.
-    """
-    found = _with_mapping(headers.where(F.col("header_row_no").isNotNull()))
+    """Rows after each sheet's header that hold a non-null cell, with the sheet layout."""
+    layouts = sheet_layouts(headers)
     kept = kept_rows(rows)
-    joined = kept.join(found, ["file_path", "sheet_upper"]).where(
-        (F.col("row_no") > F.col("header_row_no"))
-        & F.exists("cells", lambda c: c.isNotNull()))
-    positions = F.sequence(F.lit(1), F.size("header"))
-    entries = F.transform(positions, lambda i: F.struct(
-        i.alias("pos"),
-        F.element_at(F.col("header"), i).alias("header"),
-        F.element_at(F.col("_columns"), i).alias("column"),
-        F.element_at(F.col("_known"), i).alias("known"),
-        F.try_element_at(F.col("cells"), i).alias("value")))
-    valid = F.filter(entries, lambda e: e["header"].isNotNull()
-                     & (strip_ws(e["header"]) != "")
-                     & (F.array_position(F.col("header"), e["header"]) == e["pos"]))
-    return joined.select(
-        "file_path", F.col("sheet_upper").alias("sheet"), "row_no", "header",
-        valid.alias("entries"))
+    joined = kept.join(layouts, ["file_path", "sheet_upper"]).where(
+        (F.col("row_no") > F.col("header_row_no")) & F.array_max("cells").isNotNull())
+    return joined.withColumnRenamed("sheet_upper", "sheet_name").select(
+        "file_path", F.col("sheet_name").alias("sheet"), "row_no", "cells", "header",
+        "_valid", "_valid_columns", "_record_keys", "_extra_pos", "_extra_keys",
+        *[f"_pos_{c}" for c in KNOWN_COLUMNS])
+
+
+def _cell(i: Column) -> Column:
+    return F.try_element_at(F.col("cells"), i)
+
+
+def _cleared(value: Column) -> Column:
+    return F.when(~value.isin(NULL_TOKENS), value)
 
 
 def raw_records(data: DataFrame) -> DataFrame:
-    record = F.map_from_entries(F.transform(
-        "entries", lambda e: F.struct(e["header"].alias("key"), e["value"].alias("value"))))
+    record = F.map_from_arrays(F.col("_record_keys"), F.transform("_valid", _cell))
     return data.select(
         "file_path", folder_number("file_path", 2).alias("year"),
         folder_number("file_path", 1).alias("month"), "sheet", "row_no",
         record.alias("record"))
 
 
-def _cleared(value: Column) -> Column:
-    return F.when(~value.isin(NULL_TOKENS), value)
-
-
 def _first_value(column: str) -> Column:
-    """First non-null value (null tokens cleared) among entries of a column."""
-    matches = F.filter("entries", lambda e: (e["column"] == column)
-                       & _cleared(e["value"]).isNotNull())
-    return _cleared(F.try_element_at(matches, F.lit(1))["value"])
+    """First non-null value (null tokens cleared) among a column's positions.
+
+    One position is the rule; only sheets whose headers map twice to the
+    same column take the array path.
+    """
+    pos = F.col(f"_pos_{column}")
+    single = _cleared(_cell(F.try_element_at(pos, F.lit(1))))
+    several = F.try_element_at(F.filter(F.transform(pos, lambda i: _cleared(_cell(i))),
+                                        lambda v: v.isNotNull()), F.lit(1))
+    return F.when(F.size(pos) == 1, single).when(F.size(pos) > 1, several)
 
 
 def text_values(data: DataFrame) -> DataFrame:
     """Data rows with one text value per canonical column, before casting."""
-    extras_entries = F.filter("entries", lambda e: ~e["known"])
-    extras = F.map_from_entries(F.transform(
-        F.filter(extras_entries, lambda e: F.array_position(
-            F.transform(extras_entries, lambda x: x["column"]), e["column"]) == F.array_position(
-            F.transform(extras_entries, lambda x: x["pos"]), e["pos"])),
-        lambda e: F.struct(e["column"].alias("key"), _cleared(e["value"]).alias("value"))))
+    extras = F.when(F.size("_extra_pos") == 0, F.create_map().cast("map<string,string>")).otherwise(
+        F.map_from_arrays(F.col("_extra_keys"),
+                          F.transform("_extra_pos", lambda i: _cleared(_cell(i)))))
     return data.select(
         F.col("file_path").alias("source_file"), "sheet", "row_no",
         *[_first_value(c).alias(c) for c in KNOWN_COLUMNS],
@@ -298,8 +321,12 @@ def header_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_counts(data: DataFrame) -> DataFrame:
-    tokens = F.filter("entries", lambda e: e["value"].isin(NULL_TOKENS))
-    cells = data.select(F.explode(tokens).alias("_e"))
+    """Cells equal to a null token, counted per canonical column and token."""
+    entries = F.transform("_valid", lambda i, k: F.struct(
+        F.element_at(F.col("_valid_columns"), k + 1).alias("column"), _cell(i).alias("value")))
+    tokens = F.filter(entries, lambda e: e["value"].isin(NULL_TOKENS))
+    cells = data.where(F.exists("cells", lambda c: c.isin(NULL_TOKENS))).select(
+        F.explode(tokens).alias("_e"))
     return cells.groupBy(F.col("_e.column").alias("column"), F.col("_e.value").alias("token")).agg(
         F.count(F.lit(1)).alias("n_cells"))
 
