@@ -254,9 +254,9 @@ def silver_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = first_landing(read_table(spark, data_dir, "sheet_rows"))
     silver = standardize(rows).withColumns({
         "year": folder_number("source_file", 2), "month": folder_number("source_file", 1),
-        "_sheet": F.col("sheet")})
+        "sheet_folder": F.col("sheet")})
     path = f"{shared_dir(spark)}/silver_standardized/{_store_key(data_dir)}"
-    write_parquet(silver, path, partition_by=["year", "month", "_sheet"])
+    write_parquet(silver, path, partition_by=["year", "month", "sheet_folder"])
     return read_parquet(spark, path, STANDARD_SCHEMA)
 
 
@@ -282,8 +282,8 @@ def workbook_to_raw_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     if path_exists(spark, path):
         done = spark.read.parquet(path).select("file_path", "sheet").distinct()
         records = records.join(done, ["file_path", "sheet"], "left_anti")
-    records.withColumn("_sheet", F.col("sheet")).write.mode("append").partitionBy(
-        "year", "month", "_sheet").parquet(path)
+    records.withColumn("sheet_folder", F.col("sheet")).write.mode("append").partitionBy(
+        "year", "month", "sheet_folder").parquet(path)
     stored = spark.read.parquet(path)
     return stored.select("file_path", F.col("year").cast("long"), F.col("month").cast("long"),
                          "sheet", "row_no", "record")
