@@ -167,12 +167,20 @@ def sheet_layouts(headers: DataFrame) -> DataFrame:
         "_extra_pos", lambda i: F.element_at(cols, i))).drop("_columns", "_known")
 
 
-def data_rows(rows: DataFrame, headers: DataFrame) -> DataFrame:
-    """Rows after each sheet's header that hold a non-null cell, with the sheet layout."""
+def data_rows(rows: DataFrame, headers: DataFrame, survey_only: bool = True,
+              same_width: bool = False) -> DataFrame:
+    """Rows after each sheet's header that hold a non-null cell, with the sheet layout.
+
+    ``survey_only`` keeps the five survey sheets (by upper-cased name); otherwise
+    ``rows`` must already carry ``sheet_upper``. ``same_width`` keeps only rows
+    with exactly as many cells as the header, the rule for CSV records.
+    """
     layouts = sheet_layouts(headers)
-    kept = kept_rows(rows)
-    joined = kept.join(layouts, ["file_path", "sheet_upper"]).where(
-        (F.col("row_no") > F.col("header_row_no")) & F.array_max("cells").isNotNull())
+    kept = kept_rows(rows) if survey_only else rows
+    cond = (F.col("row_no") > F.col("header_row_no")) & F.array_max("cells").isNotNull()
+    if same_width:
+        cond = cond & (F.size("cells") == F.size("header"))
+    joined = kept.join(layouts, ["file_path", "sheet_upper"]).where(cond)
     return joined.withColumnRenamed("sheet_upper", "sheet_name").select(
         "file_path", F.col("sheet_name").alias("sheet"), "row_no", "cells", "header",
         "_valid", "_valid_columns", "_record_keys", "_extra_pos", "_extra_keys",
@@ -435,7 +443,7 @@ def _known_sql(expr: str) -> str:
 
 _SHEETS_SQL = ", ".join(f"'{s}'" for s in SURVEY_SHEETS)
 
-REFINE_CTES_SQL = f"""
+_REFINE_HEAD_SQL = f"""
 WITH firsts AS (SELECT file_path, min(landed_at) AS la FROM sheet_rows GROUP BY file_path),
 r AS (SELECT DISTINCT ON (s.file_path, s.sheet, s.row_no) s.file_path, s.sheet, s.row_no, s.cells
       FROM sheet_rows s JOIN firsts f ON s.file_path = f.file_path AND s.landed_at = f.la),
@@ -447,6 +455,9 @@ hc AS (SELECT hm.*, k.cells AS header FROM hm JOIN k ON k.file_path = hm.file_pa
 d AS (SELECT k.file_path, k.su AS sheet, k.row_no, k.cells, hc.header FROM k
       JOIN hc ON k.file_path = hc.file_path AND k.su = hc.su
       WHERE k.row_no > hc.hr AND list_bool_or(list_transform(k.cells, lambda x: x IS NOT NULL))),
+"""
+
+_REFINE_TAIL_SQL = f"""
 e AS (SELECT d.file_path, d.sheet, d.row_no, i AS pos, d.header[i] AS header,
              CASE WHEN i <= len(d.cells) THEN d.cells[i] END AS value
       FROM d, range(1, len(d.header) + 1) t(i)
@@ -469,6 +480,9 @@ x AS (SELECT file_path, sheet, row_no, map_from_entries(list((col, v) ORDER BY p
             FROM m WHERE NOT known) q WHERE rk = 1 GROUP BY ALL)
 """
 
+REFINE_CTES_SQL = _REFINE_HEAD_SQL + _REFINE_TAIL_SQL
+
+
 
 def _date_sql(c: str) -> str:
     return (f"CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}}( 00:00:00)?') "

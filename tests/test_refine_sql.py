@@ -25,3 +25,20 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, scale, name, query, sql):
     data_dir = f"{data_root}/{scale}"
     assert_same(query(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_csv_silver_load_matches_reference_sql(spark, data_root, scale):
+    from fuelstar.sources import csv_lines
+
+    data_dir = f"{data_root}/{scale}"
+    assert_same(csv_lines.csv_silver_load(spark, data_dir), data_dir,
+                csv_lines.CSV_SILVER_LOAD_SQL)
+
+
+def test_csv_fields_follow_rfc4180(spark):
+    from fuelstar.sources.csv_lines import csv_fields
+
+    df = spark.createDataFrame([('a,"b,c",,d',), ('"x ""y""",',), ('"",z',)], "line string")
+    got = [r[0] for r in df.select(csv_fields("line")).collect()]
+    assert got == [["a", "b,c", "", "d"], ['x "y"', ""], ["", "z"]]
