@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fuelstar.session import local_path
 from fuelstar.sources.tables import read_table
 
 WORKBOOK_TYPE = "application/vnd.openxmlformats"
@@ -60,6 +61,17 @@ def bronze_path(week_start, week_end, suffix: str = "") -> F.Column:
                            F.lit(suffix))
 
 
+def landing_path(url: str, week_end: str) -> F.Column:
+    """Bronze path of a downloaded bulletin: the end week's folders and the URL's name.
+
+    The file name is the URL's last segment without its ``resumo_semanal_``
+    (and ``lpc_``) prefix, so several bulletins of one week keep their own files.
+    """
+    name = F.regexp_extract(F.col(url), r"/(?:resumo_semanal_(?:lpc_)?)?([^/]+)$", 1)
+    we = F.col(week_end)
+    return F.format_string("bronze/%04d/%02d/%s", F.year(we), F.month(we), name)
+
+
 def paths_for_weeks(weeks: DataFrame) -> DataFrame:
     distinct = weeks.select("week_start", "week_end").distinct()
     return distinct.select(
@@ -169,7 +181,9 @@ def http_fetch(url: str, timeout: float) -> tuple[int | None, bytes | None, str
     """GET a URL: (status, body, content_type, error); no exception escapes."""
     try:
         with urllib.request.urlopen(url, timeout=timeout) as resp:
-            status = getattr(resp, "status", 200)
+            code = resp.getcode()
+            # Local (file://) responses carry no HTTP status; reading succeeded.
+            status = code if code is not None else 200
             return status, resp.read(), resp.headers.get("Content-Type"), None
     except urllib.error.HTTPError as exc:
         return exc.code, None, None, str(exc)
@@ -188,7 +202,7 @@ def _looks_like_workbook(body: bytes) -> bool:
 
 def _land(root: str, path: str, body: bytes) -> None:
     """Write to a unique temporary sibling, then rename into place atomically."""
-    target = os.path.join(root, path)
+    target = os.path.join(local_path(root), path)
     os.makedirs(os.path.dirname(target), exist_ok=True)
     tmp = f"{target}.{uuid.uuid4().hex}.part"
     with open(tmp, "wb") as fh:
@@ -242,12 +256,12 @@ def fetch_pending(pending: DataFrame, bronze_root: str, fetcher: Fetcher = http_
                   backoff: float = 2.0) -> DataFrame:
     """Download pending ``(url, week_start, week_end)`` rows in parallel tasks.
 
-    Each good body is landed atomically under ``bronze_root`` at its bronze
-    path; a task retried after a failure rewrites the same file, so retries
+    Each good body is landed atomically under ``bronze_root`` (a folder on a
+    file system every executor mounts) at its bronze path; a task retried after a failure rewrites the same file, so retries
     are safe. Returns one status row per URL; callers should persist or write
     it once, because evaluating it again downloads again.
     """
-    rows = pending.select("url", bronze_path("week_start", "week_end").alias("path"))
+    rows = pending.select("url", landing_path("url", "week_end").alias("path"))
     return rows.repartition(parallelism).mapInArrow(
         fetch_batches(bronze_root, fetcher, timeout, retries, backoff), FETCH_RESULT_SCHEMA)
 
