@@ -20,10 +20,21 @@ from fuelstar.sources.sinks import GoldStore, read_parquet, write_parquet
 from fuelstar.sources.tables import clean_silver, read_silver
 
 
+_MODELS: dict[tuple, Dimensions] = {}
+
+
 def load_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dimensions]:
-    """Clean silver and its materialized dimensions."""
+    """Clean silver and its materialized dimensions.
+
+    Dimensions are built once per application and set of silver files, and
+    reused by every later job of the same session over the same silver.
+    """
     silver = clean_silver(read_silver(spark, data_dir))
-    return silver, build_dimensions(spark, silver)
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"),
+           tuple(sorted(silver.inputFiles())))
+    if key not in _MODELS:
+        _MODELS[key] = build_dimensions(spark, silver)
+    return silver, _MODELS[key]
 
 
 def _gold_path(spark: SparkSession, name: str) -> str:

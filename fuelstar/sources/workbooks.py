@@ -76,13 +76,17 @@ def folder_number(path_col: str, from_end: int) -> Column:
 def first_landing(sheet_rows: DataFrame) -> DataFrame:
     """Rows of each path's earliest landing, with replayed copies removed.
 
-    The earliest landing per path is a grouped minimum (partially aggregated),
-    joined back on (path, landed_at); copies collapse in an aggregation, so a
-    path replayed many times is reduced map-side before any shuffle.
+    The rows are hash-partitioned by ``file_path`` once. Every later step of
+    the refine stage works within one file (its landings, sheets, header and
+    data rows), so this is the stage's only shuffle of row data: the window,
+    the de-duplication and the per-sheet joins all reuse the partitioning.
+    One partition holds whole workbooks, whose size the spreadsheet format
+    bounds; replayed copies of a workbook are removed inside its partition.
     """
-    firsts = sheet_rows.groupBy("file_path").agg(F.min("landed_at").alias("landed_at"))
-    rows = sheet_rows.join(firsts, ["file_path", "landed_at"], "left_semi")
-    return rows.dropDuplicates(["file_path", "sheet", "row_no"])
+    by_file = sheet_rows.repartition("file_path")
+    first = F.min("landed_at").over(Window.partitionBy("file_path"))
+    rows = by_file.withColumn("_first", first).where(F.col("landed_at") == F.col("_first"))
+    return rows.drop("_first").dropDuplicates(["file_path", "sheet", "row_no"])
 
 
 def sheet_decisions(rows: DataFrame) -> DataFrame:
@@ -103,17 +107,23 @@ def kept_rows(rows: DataFrame) -> DataFrame:
     return rows.where(upper.isin(SURVEY_SHEETS)).withColumn("sheet_upper", upper)
 
 
-def header_rows(rows: DataFrame) -> DataFrame:
-    """Header row number, header cells and rows after it, per kept sheet."""
+def find_headers(rows: DataFrame) -> DataFrame:
+    """Header row number and cells of every kept sheet that has a marker row."""
     kept = kept_rows(rows)
     marker = F.try_element_at(F.col("cells"), F.lit(1)) == HEADER_MARKER
-    headers = kept.where(F.coalesce(marker, F.lit(False))).groupBy("file_path", "sheet_upper").agg(
+    found = kept.where(F.coalesce(marker, F.lit(False))).groupBy("file_path", "sheet_upper").agg(
         F.min(F.struct("row_no", "cells")).alias("_h"))
+    return found.select("file_path", "sheet_upper", F.col("_h.row_no").alias("header_row_no"),
+                        F.col("_h.cells").alias("header"))
+
+
+def header_rows(rows: DataFrame) -> DataFrame:
+    """Header row number, header cells and rows after it, per kept sheet."""
+    kept = kept_rows(rows)
+    headers = find_headers(rows)
     sheets = kept.select("file_path", "sheet_upper").distinct()
-    with_header = sheets.join(headers, ["file_path", "sheet_upper"], "left").select(
-        "file_path", "sheet_upper", F.col("_h.row_no").alias("header_row_no"),
-        F.col("_h.cells").alias("header"))
-    after = kept.join(with_header.select("file_path", "sheet_upper", "header_row_no"),
+    with_header = sheets.join(headers, ["file_path", "sheet_upper"], "left")
+    after = kept.join(headers.select("file_path", "sheet_upper", "header_row_no"),
                       ["file_path", "sheet_upper"]).where(
         F.col("row_no") > F.col("header_row_no")).groupBy("file_path", "sheet_upper").agg(
         F.count_distinct("row_no").alias("n_after"))
@@ -250,7 +260,7 @@ def unparseable_cells(texts: DataFrame) -> DataFrame:
 
 def standardize(rows: DataFrame) -> DataFrame:
     """Typed silver from first-landing rows."""
-    return typed_silver(text_values(data_rows(rows, header_rows(rows))))
+    return typed_silver(text_values(data_rows(rows, find_headers(rows))))
 
 
 def _store_key(data_dir: str) -> str:
@@ -271,11 +281,11 @@ def silver_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 def unparseable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every typed cell whose text is not a null token yet does not parse."""
     rows = first_landing(read_table(spark, data_dir, "sheet_rows"))
-    return unparseable_cells(text_values(data_rows(rows, header_rows(rows))))
+    return unparseable_cells(text_values(data_rows(rows, find_headers(rows))))
 
 
 def raw_silver_records(rows: DataFrame) -> DataFrame:
-    return raw_records(data_rows(rows, header_rows(rows)))
+    return raw_records(data_rows(rows, find_headers(rows)))
 
 
 def workbook_to_raw_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,7 +324,7 @@ def header_census(headers: DataFrame) -> DataFrame:
 
 def column_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct header texts of all detected headers, in code-point order."""
-    return header_census(header_rows(first_landing(read_table(spark, data_dir, "sheet_rows"))))
+    return header_census(find_headers(first_landing(read_table(spark, data_dir, "sheet_rows"))))
 
 
 def header_map(census: DataFrame) -> DataFrame:
@@ -342,7 +352,7 @@ def token_counts(data: DataFrame) -> DataFrame:
 def null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null-token cells per silver column and token."""
     rows = first_landing(read_table(spark, data_dir, "sheet_rows"))
-    return token_counts(data_rows(rows, header_rows(rows)))
+    return token_counts(data_rows(rows, find_headers(rows)))
 
 
 # ------------------------------------------------------- rejects, landings
@@ -351,9 +361,9 @@ def rejected_items(rows: DataFrame, fetch_log: DataFrame | None) -> DataFrame:
     decisions = sheet_decisions(rows)
     unknown = decisions.where(~F.col("kept")).select(
         "file_path", "sheet", F.lit("unknown_sheet").alias("reason"))
-    headers = header_rows(rows).where(F.col("header_row_no").isNull())
     no_header = decisions.where(F.col("kept")).join(
-        headers.select("file_path", "sheet_upper"), ["file_path", "sheet_upper"]).select(
+        find_headers(rows).select("file_path", "sheet_upper"), ["file_path", "sheet_upper"],
+        "left_anti").select(
         "file_path", "sheet", F.lit("no_header").alias("reason"))
     out = unknown.unionByName(no_header)
     if fetch_log is not None:
