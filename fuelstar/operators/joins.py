@@ -26,15 +26,18 @@ class Lookup:
         return F.broadcast(self.df) if self.n_rows <= max_rows else self.df
 
 
-def materialize(tables: dict[str, DataFrame]) -> dict[str, Lookup]:
-    """Persist small tables and count them all in one Spark job.
+def materialize(tables: dict[str, DataFrame], persist: bool = True) -> dict[str, Lookup]:
+    """Count small tables in one Spark job, persisting them first by default.
 
     Cached blocks lost with an executor are recomputed from lineage, so the
-    tables stay correct if executors disappear.
+    tables stay correct if executors disappear. ``persist=False`` only
+    measures the tables, for lookups that are cheap to recompute when the
+    join that broadcasts them runs.
     """
     if not tables:
         return {}
-    persisted = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in tables.items()}
+    persisted = ({name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in tables.items()}
+                 if persist else dict(tables))
     counts = None
     for name, df in persisted.items():
         one = df.groupBy().count().select(F.lit(name).alias("name"), "count")

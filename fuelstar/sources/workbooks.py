@@ -19,6 +19,7 @@ column list is joined to that sheet's rows, so no per-row header folding runs.
 from __future__ import annotations
 
 import hashlib
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from pyspark.sql import types as T
 from fuelstar.functions.headers import HEADER_ALIASES, HEADER_MARKER, header_column, header_known
 from fuelstar.functions.text import NULL_TOKENS, ascii_fold, strip_ws
 from fuelstar.functions.values import parse_count, parse_date, parse_price
+from fuelstar.operators.joins import BROADCAST_MAX_ROWS, materialize
 from fuelstar.session import shared_dir
 from fuelstar.sources.sinks import path_exists, read_parquet, write_parquet
 from fuelstar.sources.tables import read_table
@@ -73,20 +75,47 @@ def folder_number(path_col: str, from_end: int) -> Column:
 
 # ------------------------------------------------------------- landings
 
-def first_landing(sheet_rows: DataFrame) -> DataFrame:
-    """Rows of each path's earliest landing, with replayed copies removed.
-
-    The rows are hash-partitioned by ``file_path`` once. Every later step of
-    the refine stage works within one file (its landings, sheets, header and
-    data rows), so this is the stage's only shuffle of row data: the window,
-    the de-duplication and the per-sheet joins all reuse the partitioning.
-    One partition holds whole workbooks, whose size the spreadsheet format
-    bounds; replayed copies of a workbook are removed inside its partition.
+@dataclass
+class Landings:
+    """First-landing rows of decoded workbooks.
+
+    ``rows``: every sheet row of each path's earliest landing, copies removed.
+    ``markers``: the candidate header rows among them (copies may remain, which
+    a minimum ignores), taken straight from the scan so that finding headers
+    never waits for, or repeats, the shuffle that removes copies.
+    """
+
+    rows: DataFrame
+    markers: DataFrame
+
+
+def _is_marker() -> Column:
+    return F.coalesce(F.try_element_at(F.col("cells"), F.lit(1)) == HEADER_MARKER, F.lit(False))
+
+
+def landings(sheet_rows: DataFrame, exclude_paths: DataFrame | None = None) -> Landings:
+    """Keep each path's earliest landing; drop replayed copies.
+
+    The earliest landing per path is a small per-path table, materialized and
+    broadcast when its checked size allows (joined by path and landing time
+    otherwise, which spreads one path's landings). ``exclude_paths`` removes
+    paths already ingested. Copies (rows equal in every column, as equal path,
+    landing time, sheet and row imply) collapse in an aggregation whose map
+    side already drops them, so a workbook replayed any number of times costs
+    one copy in the shuffle.
     """
-    by_file = sheet_rows.repartition("file_path")
-    first = F.min("landed_at").over(Window.partitionBy("file_path"))
-    rows = by_file.withColumn("_first", first).where(F.col("landed_at") == F.col("_first"))
-    return rows.drop("_first").dropDuplicates(["file_path", "sheet", "row_no"])
+    firsts = sheet_rows.groupBy("file_path").agg(F.min("landed_at").alias("landed_at"))
+    if exclude_paths is not None:
+        firsts = firsts.join(exclude_paths.select("file_path"), "file_path", "left_anti")
+    lookup = materialize({"firsts": firsts}, persist=False)["firsts"]
+    first = sheet_rows.select(*[c for c in ("file_path", "landed_at", "sheet", "row_no", "cells")]
+                              ).join(lookup.side(), ["file_path", "landed_at"], "left_semi")
+    return Landings(rows=first.distinct(), markers=first.where(_is_marker()))
+
+
+def first_landing(sheet_rows: DataFrame) -> DataFrame:
+    """Rows of each path's earliest landing, with replayed copies removed."""
+    return landings(sheet_rows).rows
 
 
 def sheet_decisions(rows: DataFrame) -> DataFrame:
@@ -110,8 +139,7 @@ def kept_rows(rows: DataFrame) -> DataFrame:
 def find_headers(rows: DataFrame) -> DataFrame:
     """Header row number and cells of every kept sheet that has a marker row."""
     kept = kept_rows(rows)
-    marker = F.try_element_at(F.col("cells"), F.lit(1)) == HEADER_MARKER
-    found = kept.where(F.coalesce(marker, F.lit(False))).groupBy("file_path", "sheet_upper").agg(
+    found = kept.where(_is_marker()).groupBy("file_path", "sheet_upper").agg(
         F.min(F.struct("row_no", "cells")).alias("_h"))
     return found.select("file_path", "sheet_upper", F.col("_h.row_no").alias("header_row_no"),
                         F.col("_h.cells").alias("header"))
@@ -185,12 +213,19 @@ def data_rows(rows: DataFrame, headers: DataFrame, survey_only: bool = True,
     ``rows`` must already carry ``sheet_upper``. ``same_width`` keeps only rows
     with exactly as many cells as the header, the rule for CSV records.
     """
-    layouts = sheet_layouts(headers)
+    layouts = materialize({"layouts": sheet_layouts(headers)}, persist=False)["layouts"]
     kept = kept_rows(rows) if survey_only else rows
     cond = (F.col("row_no") > F.col("header_row_no")) & F.array_max("cells").isNotNull()
     if same_width:
         cond = cond & (F.size("cells") == F.size("header"))
-    joined = kept.join(layouts, ["file_path", "sheet_upper"]).where(cond)
+    keys = ["file_path", "sheet_upper"]
+    if layouts.n_rows <= BROADCAST_MAX_ROWS:
+        joined = kept.join(layouts.side(), keys)
+    else:
+        # Too many sheets to broadcast: co-partition both sides by file only,
+        # so the large side is shuffled once and never by the sheet name.
+        joined = kept.repartition("file_path").join(layouts.df.repartition("file_path"), keys)
+    joined = joined.where(cond)
     return joined.withColumnRenamed("sheet_upper", "sheet_name").select(
         "file_path", F.col("sheet_name").alias("sheet"), "row_no", "cells", "header",
         "_valid", "_valid_columns", "_record_keys", "_extra_pos", "_extra_keys",
@@ -258,9 +293,9 @@ def unparseable_cells(texts: DataFrame) -> DataFrame:
                       F.col("_b.value").alias("value"))
 
 
-def standardize(rows: DataFrame) -> DataFrame:
+def standardize(landed: Landings) -> DataFrame:
     """Typed silver from first-landing rows."""
-    return typed_silver(text_values(data_rows(rows, find_headers(rows))))
+    return typed_silver(text_values(data_rows(landed.rows, find_headers(landed.markers))))
 
 
 def _store_key(data_dir: str) -> str:
@@ -269,8 +304,8 @@ def _store_key(data_dir: str) -> str:
 
 def silver_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed silver from the decoded workbook rows, stored by year, month and sheet."""
-    rows = first_landing(read_table(spark, data_dir, "sheet_rows"))
-    silver = standardize(rows).withColumns({
+    landed = landings(read_table(spark, data_dir, "sheet_rows"))
+    silver = standardize(landed).withColumns({
         "year": folder_number("source_file", 2), "month": folder_number("source_file", 1),
         "sheet_folder": F.col("sheet")})
     path = f"{shared_dir(spark)}/silver_standardized/{_store_key(data_dir)}"
@@ -280,12 +315,12 @@ def silver_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unparseable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every typed cell whose text is not a null token yet does not parse."""
-    rows = first_landing(read_table(spark, data_dir, "sheet_rows"))
-    return unparseable_cells(text_values(data_rows(rows, find_headers(rows))))
+    landed = landings(read_table(spark, data_dir, "sheet_rows"))
+    return unparseable_cells(text_values(data_rows(landed.rows, find_headers(landed.markers))))
 
 
-def raw_silver_records(rows: DataFrame) -> DataFrame:
-    return raw_records(data_rows(rows, find_headers(rows)))
+def raw_silver_records(landed: Landings) -> DataFrame:
+    return raw_records(data_rows(landed.rows, find_headers(landed.markers)))
 
 
 def workbook_to_raw_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,8 +329,7 @@ def workbook_to_raw_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     (file, sheet) pairs already present in the raw store are skipped, so a
     rerun adds only sheets of newly landed workbooks.
     """
-    rows = first_landing(read_table(spark, data_dir, "sheet_rows"))
-    records = raw_silver_records(rows)
+    records = raw_silver_records(landings(read_table(spark, data_dir, "sheet_rows")))
     path = f"{shared_dir(spark)}/raw_silver/{_store_key(data_dir)}"
     if path_exists(spark, path):
         done = spark.read.parquet(path).select("file_path", "sheet").distinct()
@@ -324,7 +358,7 @@ def header_census(headers: DataFrame) -> DataFrame:
 
 def column_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct header texts of all detected headers, in code-point order."""
-    return header_census(find_headers(first_landing(read_table(spark, data_dir, "sheet_rows"))))
+    return header_census(find_headers(landings(read_table(spark, data_dir, "sheet_rows")).markers))
 
 
 def header_map(census: DataFrame) -> DataFrame:
@@ -351,19 +385,19 @@ def token_counts(data: DataFrame) -> DataFrame:
 
 def null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null-token cells per silver column and token."""
-    rows = first_landing(read_table(spark, data_dir, "sheet_rows"))
-    return token_counts(data_rows(rows, find_headers(rows)))
+    landed = landings(read_table(spark, data_dir, "sheet_rows"))
+    return token_counts(data_rows(landed.rows, find_headers(landed.markers)))
 
 
 # ------------------------------------------------------- rejects, landings
 
-def rejected_items(rows: DataFrame, fetch_log: DataFrame | None) -> DataFrame:
-    decisions = sheet_decisions(rows)
+def rejected_items(landed: Landings, fetch_log: DataFrame | None) -> DataFrame:
+    decisions = sheet_decisions(landed.rows)
     unknown = decisions.where(~F.col("kept")).select(
         "file_path", "sheet", F.lit("unknown_sheet").alias("reason"))
     no_header = decisions.where(F.col("kept")).join(
-        find_headers(rows).select("file_path", "sheet_upper"), ["file_path", "sheet_upper"],
-        "left_anti").select(
+        find_headers(landed.markers).select("file_path", "sheet_upper"),
+        ["file_path", "sheet_upper"], "left_anti").select(
         "file_path", "sheet", F.lit("no_header").alias("reason"))
     out = unknown.unionByName(no_header)
     if fetch_log is not None:
@@ -379,8 +413,8 @@ def rejected_items(rows: DataFrame, fetch_log: DataFrame | None) -> DataFrame:
 
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files and sheets that ingestion skips, with the reason."""
-    rows = first_landing(read_table(spark, data_dir, "sheet_rows"))
-    rejects = rejected_items(rows, read_table(spark, data_dir, "fetch_log"))
+    landed = landings(read_table(spark, data_dir, "sheet_rows"))
+    rejects = rejected_items(landed, read_table(spark, data_dir, "fetch_log"))
     path = f"{shared_dir(spark)}/ingest_rejects/{_store_key(data_dir)}"
     write_parquet(rejects, path)
     return spark.read.parquet(path)
@@ -402,7 +436,7 @@ def completeness(sheet_rows: DataFrame, silver: DataFrame) -> DataFrame:
 def bulletin_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each landed bulletin delivered all five survey sheets with data."""
     sheet_rows = read_table(spark, data_dir, "sheet_rows")
-    return completeness(sheet_rows, standardize(first_landing(sheet_rows)))
+    return completeness(sheet_rows, standardize(landings(sheet_rows)))
 
 
 def landing_delays(sheet_rows: DataFrame, max_delay_days: int = 7) -> DataFrame:

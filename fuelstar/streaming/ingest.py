@@ -34,8 +34,8 @@ from pyspark.sql.streaming import StreamingQuery
 from fuelstar.functions.text import normalize_text
 from fuelstar.sources.sinks import path_exists
 from fuelstar.sources.tables import SHEET_ROWS_SCHEMA
-from fuelstar.sources.workbooks import (STANDARD_COLUMNS, STANDARD_SCHEMA, file_week, folder_number,
-                                        rejected_items, standardize)
+from fuelstar.sources.workbooks import (STANDARD_COLUMNS, STANDARD_SCHEMA, Landings, file_week,
+                                        folder_number, landings, rejected_items, standardize)
 
 REGISTRY_SCHEMA = T.StructType([
     T.StructField("file_path", T.StringType()),
@@ -94,19 +94,16 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: I
                   max_delay_days: int = 7) -> None:
     """Ingest one micro-batch of landed rows; safe to run again for the same id."""
     rows = batch.select(*[f.name for f in SHEET_ROWS_SCHEMA.fields])
-    firsts = rows.groupBy("file_path").agg(F.min("landed_at").alias("landed_at"))
-    known = _known_paths(spark, store, batch_id)
-    if known is not None:
-        firsts = firsts.join(known, "file_path", "left_anti")
-    first_rows = rows.join(firsts, ["file_path", "landed_at"], "left_semi").dropDuplicates(
-        ["file_path", "sheet", "row_no"]).persist(StorageLevel.MEMORY_AND_DISK)
+    landed = landings(rows, _known_paths(spark, store, batch_id))
+    first_rows = landed.rows.persist(StorageLevel.MEMORY_AND_DISK)
+    landed = Landings(rows=first_rows, markers=landed.markers)
     try:
-        silver = standardize(first_rows).withColumns({
+        silver = standardize(landed).withColumns({
             "year": folder_number("source_file", 2), "month": folder_number("source_file", 1),
             "sheet_folder": F.col("sheet")})
         silver.write.mode("overwrite").partitionBy("year", "month", "sheet_folder").parquet(
             f"{store.silver}/batch_id={batch_id}")
-        rejects = rejected_items(first_rows, None)
+        rejects = rejected_items(landed, None)
         rejects.write.mode("overwrite").parquet(f"{store.rejects}/batch_id={batch_id}")
         per_file = first_rows.groupBy("file_path").agg(
             F.min("landed_at").alias("first_landed_at"), F.count(F.lit(1)).alias("n_rows"))

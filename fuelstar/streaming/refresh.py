@@ -37,6 +37,9 @@ def weekly_refresh_run(spark: SparkSession, landing: str, store: ingest.IngestSt
     ingest.run_to_completion(ingest.start_ingest(spark, landing, store))
     silver = clean_silver(as_silver_prices(ingest.read_ingested_silver(spark, store)))
     dims = build_dimensions(spark, silver)
-    counts = build_star_schema(spark, silver, gold, dims)
-    audit_star(spark, dims, audit_dir)
+    try:
+        counts = build_star_schema(spark, silver, gold, dims)
+        audit_star(spark, dims, audit_dir)
+    finally:
+        dims.release()
     return counts
