@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fuelstar.functions.text import capital_flag, normalize_text
-from fuelstar.operators.joins import Lookup, materialize
+from fuelstar.operators.joins import BROADCAST_MAX_ROWS, Lookup, materialize
 
 DIMENSION_NAMES = [
     "dim_produto", "dim_unidade", "dim_tempo", "dim_mes",
@@ -203,6 +203,13 @@ class Dimensions:
     def count(self, name: str) -> int:
         return self.tables[name].n_rows
 
+    def bounded_side(self, df: DataFrame, bound: str) -> DataFrame:
+        """Join side derived from a dimension and no larger than it.
+
+        Broadcast under the same size check as the dimension ``bound``.
+        """
+        return F.broadcast(df) if self.count(bound) <= BROADCAST_MAX_ROWS else df
+
     def release(self) -> None:
         """Drop the cached tables once everything built from them is stored."""
         for lookup in self.tables.values():

@@ -143,7 +143,9 @@ def fato_precos_municipio(silver_clean: DataFrame, dims: Dimensions, grain: str
     elif match == "name_state":
         estado_names = dims.side("dim_estado").select(
             "estado_id", normalize_text("estado_descricao").alias("_estado_key"))
-        muni_keyed = muni.join(estado_names, "estado_id", "inner")
+        # One row per municipality at most (estado_id is unique in dim_estado).
+        muni_keyed = dims.bounded_side(muni.join(estado_names, "estado_id", "inner"),
+                                       "dim_municipio")
         rows = rows.join(muni_keyed, ["_municipio_key", "_estado_key"], "left")
     else:
         raise ValueError(f"unknown match {match!r}; use 'name' or 'name_state'")

@@ -198,10 +198,10 @@ def unmatched_values(silver_raw: DataFrame, dims: Dimensions) -> DataFrame:
         clear_null_tokens("municipio").alias("_municipio"),
         clear_null_tokens("produto").alias("_produto"),
         clear_null_tokens("unidade_medida").alias("_unidade"))
-    estado_keys = dims.side("dim_estado").select(
-        normalize_text("estado_descricao").alias("_k")).distinct()
-    muni_keys = dims.side("dim_municipio").select(
-        normalize_text("municipio_descricao").alias("_k")).distinct()
+    estado_keys = dims.bounded_side(dims["dim_estado"].select(
+        normalize_text("estado_descricao").alias("_k")).distinct(), "dim_estado")
+    muni_keys = dims.bounded_side(dims["dim_municipio"].select(
+        normalize_text("municipio_descricao").alias("_k")).distinct(), "dim_municipio")
     regiao_keys = dims.side("dim_regiao").select(F.col("regiao_descricao").alias("_k"))
     produto_keys = dims.side("dim_produto").select(F.col("produto_descricao").alias("_k"))
     unidade_keys = dims.side("dim_unidade").select(F.col("unidade_descricao").alias("_k"))

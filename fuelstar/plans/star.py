@@ -181,7 +181,8 @@ def build_star_schema(spark: SparkSession, silver_clean: DataFrame, store: GoldS
     store.publish()
     counts = None
     for name in DIMENSION_NAMES + fact_ops.FACT_NAMES:
-        one = store.table(name).groupBy().count().select(
+        schema = DIMENSION_SCHEMAS.get(name) or fact_ops.fact_schema(name)
+        one = store.table(name, schema).groupBy().count().select(
             F.lit(name).alias("table_name"), F.col("count").cast("long").alias("n_rows"))
         counts = one if counts is None else counts.unionByName(one)
     return counts
