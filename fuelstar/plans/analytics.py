@@ -13,9 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fuelstar.functions.text import NULL_TOKENS, normalize_text
 from fuelstar.operators import facts as fact_ops
 from fuelstar.plans.star import (STAR_CTES_SQL, fato_estado_sql, fato_municipio_sql, fato_pais_sql,
-                                 load_model)
+                                 load_model, norm_sql)
+from fuelstar.sources.tables import clean_silver, read_silver
 
 SERIES = ["regiao_id", "estado_id", "produto_id", "unidade_id"]
 WEEK_GROUP = ["data_inicial", "data_final", "produto_id", "unidade_id"]
@@ -209,6 +211,7 @@ def price_index_vs_base(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------- reference SQL
 # DuckDB statements stating each report's result over the stored tables.
 
+_TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
 _STATE = f", fe AS ({fato_estado_sql(None)})\n"
 _STATE_SHEET = f", fe AS ({fato_estado_sql('ESTADOS')})\n"
 _COUNTRY_SHEET = f", fp AS ({fato_pais_sql('BRASIL')})\n"
@@ -296,3 +299,57 @@ PRICE_INDEX_VS_BASE_SQL = STAR_CTES_SQL + _COUNTRY_SHEET + """
 SELECT r.produto_id, r.unidade_id, r.data_inicial, bm.base_week, r.preco_medio_revenda,
        CASE WHEN bm.base_mean <> 0 THEN 100 * r.preco_medio_revenda / bm.base_mean END AS index
 FROM r JOIN bm ON r.produto_id = bm.produto_id AND r.unidade_id = bm.unidade_id"""
+
+
+def weighted_prices(silver_clean: DataFrame) -> DataFrame:
+    """Station-weighted state prices from municipality rows, beside the plain average.
+
+    The survey's state figures average municipality means without weights; a
+    mean over stations weighs each municipality by the stations it surveyed.
+    Sums of decimals keep both means exact and independent of partitioning.
+    """
+    rows = silver_clean.where(
+        (F.col("sheet") == "MUNICIPIOS") & F.col("estado").isNotNull()
+        & F.col("produto").isNotNull() & F.col("unidade_medida").isNotNull()
+        & F.col("data_inicial").isNotNull() & F.col("data_final").isNotNull()
+        & F.col("preco_medio_revenda").isNotNull() & (F.col("num_postos_pesquisados") > 0))
+    keys = [normalize_text("estado").alias("estado"), normalize_text("produto").alias("produto"),
+            "unidade_medida", "data_inicial", "data_final"]
+    weight = F.col("num_postos_pesquisados").cast("decimal(20,0)")
+    out = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_municipalities"),
+        F.sum("num_postos_pesquisados").alias("stations"),
+        F.sum(F.col("preco_medio_revenda") * weight).alias("_weighted_sum"),
+        F.sum("preco_medio_revenda").alias("_sum"))
+    return out.select(
+        "estado", "produto", "unidade_medida", "data_inicial", "data_final", "n_municipalities",
+        "stations",
+        (F.col("_weighted_sum").cast("double") / F.col("stations")).alias("weighted_mean"),
+        (F.col("_sum").cast("double") / F.col("n_municipalities")).alias("simple_mean"))
+
+
+def weighted_state_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station-weighted against plain mean of municipality prices per state and week."""
+    return weighted_prices(clean_silver(read_silver(spark, data_dir)))
+
+
+WEIGHTED_STATE_PRICES_SQL = f"""
+WITH s AS (SELECT * FROM silver_prices WHERE sheet = 'MUNICIPIOS'),
+c AS (SELECT {norm_sql("CASE WHEN estado IN (" + _TOKENS_SQL + ") THEN NULL ELSE estado END")}
+               AS estado,
+             {norm_sql("CASE WHEN produto IN (" + _TOKENS_SQL + ") THEN NULL ELSE produto END")}
+               AS produto,
+             CASE WHEN unidade_medida IN ({_TOKENS_SQL}) THEN NULL ELSE unidade_medida END
+               AS unidade_medida,
+             data_inicial, data_final, num_postos_pesquisados, preco_medio_revenda
+      FROM s)
+SELECT estado, produto, unidade_medida, data_inicial, data_final, count(*) AS n_municipalities,
+       CAST(sum(num_postos_pesquisados) AS BIGINT) AS stations,
+       CAST(sum(preco_medio_revenda * num_postos_pesquisados) AS DOUBLE)
+         / sum(num_postos_pesquisados) AS weighted_mean,
+       CAST(sum(preco_medio_revenda) AS DOUBLE) / count(*) AS simple_mean
+FROM c
+WHERE estado IS NOT NULL AND produto IS NOT NULL AND unidade_medida IS NOT NULL
+  AND data_inicial IS NOT NULL AND data_final IS NOT NULL AND preco_medio_revenda IS NOT NULL
+  AND num_postos_pesquisados > 0
+GROUP BY ALL"""

@@ -310,3 +310,41 @@ SELECT path,
        TRY_CAST(CASE WHEN len(parts) >= 2 THEN parts[len(parts) - 1] END AS BIGINT) AS month,
        TRY_CAST(d[1] AS DATE) AS week_start, TRY_CAST(d[2] AS DATE) AS week_end, first_stored_at
 FROM q"""
+
+
+def publication_delays(log: DataFrame) -> DataFrame:
+    """Per stored bulletin: hours from the week's end to the first stored download."""
+    ok = (F.col("status") == 200) & F.col("file_path").isNotNull()
+    per_url = log.groupBy("url").agg(
+        F.min("week_end").alias("week_end"),
+        F.min(F.when(ok, F.col("requested_at"))).alias("first_stored_at"),
+        F.count(F.lit(1)).alias("n_attempts"))
+    stored = per_url.where(F.col("first_stored_at").isNotNull())
+    before = log.join(stored.select("url", "first_stored_at"), "url").where(
+        F.col("requested_at") < F.col("first_stored_at")).groupBy("url").agg(
+        F.count(F.lit(1)).alias("failed_before"))
+    seconds = (F.unix_micros("first_stored_at") / 1e6
+               - F.unix_date("week_end").cast("long") * 86400)
+    return stored.join(before, "url", "left").select(
+        "url", "week_end", "first_stored_at", "n_attempts",
+        F.coalesce("failed_before", F.lit(0)).cast("long").alias("attempts_before_store"),
+        (seconds / 3600.0).alias("hours_after_week_end"))
+
+
+def bulletin_publication_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after each survey week its bulletin was first stored, and attempts spent."""
+    return publication_delays(read_table(spark, data_dir, "fetch_log"))
+
+
+BULLETIN_PUBLICATION_DELAY_SQL = """
+WITH p AS (SELECT url, min(week_end) AS week_end,
+                  min(requested_at) FILTER (WHERE status = 200 AND file_path IS NOT NULL)
+                    AS first_stored_at,
+                  count(*) AS n_attempts
+           FROM fetch_log GROUP BY url)
+SELECT p.url, p.week_end, p.first_stored_at, p.n_attempts,
+       (SELECT count(*) FROM fetch_log l WHERE l.url = p.url
+          AND l.requested_at < p.first_stored_at) AS attempts_before_store,
+       (epoch(p.first_stored_at) - epoch(CAST(p.week_end AS TIMESTAMP))) / 3600.0
+         AS hours_after_week_end
+FROM p WHERE p.first_stored_at IS NOT NULL"""

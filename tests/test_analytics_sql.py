@@ -30,3 +30,9 @@ def test_cheapest_top10_keeps_the_reference_multiset(spark, data_root, scale):
     data_dir = f"{data_root}/{scale}"
     df = a.cheapest_municipalities_top10(spark, data_dir)
     assert_same(df, data_dir, a.CHEAPEST_MUNICIPALITIES_TOP10_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_weighted_state_prices_matches_reference_sql(spark, data_root, scale):
+    data_dir = f"{data_root}/{scale}"
+    assert_same(a.weighted_state_prices(spark, data_dir), data_dir, a.WEIGHTED_STATE_PRICES_SQL)

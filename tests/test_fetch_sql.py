@@ -30,3 +30,10 @@ def test_manifest_url_uses_end_year(spark):
     rows = f.weekly_manifest(spark, "2026-01-05").where("week_start = '2025-12-28'").collect()
     assert len(rows) == 1
     assert "/2026/resumo_semanal_lpc_2025-12-28_2026-01-03.xlsx" in rows[0]["url"]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_publication_delay_matches_reference_sql(spark, data_root, scale):
+    data_dir = f"{data_root}/{scale}"
+    assert_same(f.bulletin_publication_delay(spark, data_dir), data_dir,
+                f.BULLETIN_PUBLICATION_DELAY_SQL)
