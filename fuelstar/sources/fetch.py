@@ -348,3 +348,25 @@ SELECT p.url, p.week_end, p.first_stored_at, p.n_attempts,
        (epoch(p.first_stored_at) - epoch(CAST(p.week_end AS TIMESTAMP))) / 3600.0
          AS hours_after_week_end
 FROM p WHERE p.first_stored_at IS NOT NULL"""
+
+
+def manifest_for_log(spark: SparkSession, log: DataFrame,
+                     url_template: str = URL_TEMPLATE) -> DataFrame:
+    """The weekly manifest from the log's first requested week up to its last request.
+
+    Only two scalars (first week, last request date) reach the driver; the
+    weeks themselves are generated by ``spark.range``.
+    """
+    span = log.agg(F.min("week_start").alias("first"),
+                   F.max(F.to_date(F.col("requested_at"))).alias("last")).first()
+    if span["first"] is None:
+        return weekly_manifest(spark, FIRST_WEEK, FIRST_WEEK, url_template)
+    # A week is listed once a later Monday has begun, so as of the day after
+    # the last request every week that ended before that request is listed.
+    as_of = span["last"] + dt.timedelta(days=1)
+    return weekly_manifest(spark, as_of.isoformat(), span["first"].isoformat(), url_template)
+
+
+def weekly_manifest_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every survey week that had ended by the last download request, with its URL."""
+    return manifest_for_log(spark, read_table(spark, data_dir, "fetch_log"))

@@ -37,3 +37,13 @@ def test_publication_delay_matches_reference_sql(spark, data_root, scale):
     data_dir = f"{data_root}/{scale}"
     assert_same(f.bulletin_publication_delay(spark, data_dir), data_dir,
                 f.BULLETIN_PUBLICATION_DELAY_SQL)
+
+
+def test_manifest_from_log_covers_requested_weeks(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    manifest = f.weekly_manifest_query(spark, data_dir)
+    weeks = {r.week_start for r in manifest.collect()}
+    requested = spark.read.parquet(f"{data_dir}/fetch_log.parquet").where(
+        "week_end < to_date(requested_at)").select("week_start").distinct().collect()
+    assert {r.week_start for r in requested} <= weeks
+    assert all(w.weekday() == 6 for w in weeks)
