@@ -17,7 +17,7 @@ from fuelstar.functions.text import (CAPITALS, NULL_TOKENS, capital_flag, clear_
                                      normalize_text)
 from fuelstar.operators import facts as fact_ops
 from fuelstar.operators.dimensions import (DIMENSION_DESCRIPTIONS, DIMENSION_IDS, DIMENSION_NAMES,
-                                           DIMENSION_SCHEMAS, Dimensions)
+                                           Dimensions)
 from fuelstar.plans.star import (STAR_CTES_SQL, fato_estado_sql, fato_municipio_sql, fato_pais_sql,
                                  fato_regiao_sql, load_model, norm_sql)
 from fuelstar.sources.tables import clean_silver, read_silver

@@ -16,11 +16,22 @@ from pyspark.sql import types as T
 BOM = "﻿"
 
 
+def rebalanced(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Rows grouped by output folder, in evenly sized tasks.
+
+    The rebalance hint lets adaptive execution split a large folder's rows over
+    several tasks and merge small folders, so a partitioned write produces few
+    files per folder without one task writing a whole hot folder.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   mode: str = "overwrite") -> None:
-    writer = df.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = rebalanced(df, partition_by).write.mode(mode).partitionBy(*partition_by)
+    else:
+        writer = df.write.mode(mode)
     writer.parquet(path)
 
 
@@ -48,7 +59,8 @@ def write_bom_csv(df: DataFrame, path: str, partition_by: list[str] | None = Non
     column's name puts the mark at the start of every file's header line.
     """
     first = [c for c in df.columns if c not in (partition_by or [])][0]
-    out = df.withColumnRenamed(first, BOM + first)
+    out = rebalanced(df, partition_by) if partition_by else df
+    out = out.withColumnRenamed(first, BOM + first)
     writer = out.write.mode("overwrite").options(**_CSV_WRITE)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -334,8 +334,8 @@ def workbook_to_raw_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     if path_exists(spark, path):
         done = spark.read.parquet(path).select("file_path", "sheet").distinct()
         records = records.join(done, ["file_path", "sheet"], "left_anti")
-    records.withColumn("sheet_folder", F.col("sheet")).write.mode("append").partitionBy(
-        "year", "month", "sheet_folder").parquet(path)
+    write_parquet(records.withColumn("sheet_folder", F.col("sheet")), path,
+                  partition_by=["year", "month", "sheet_folder"], mode="append")
     stored = spark.read.parquet(path)
     return stored.select("file_path", F.col("year").cast("long"), F.col("month").cast("long"),
                          "sheet", "row_no", "record")
