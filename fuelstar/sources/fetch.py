@@ -53,6 +53,11 @@ def weekly_manifest(spark: SparkSession, as_of: str, start: str = FIRST_WEEK,
     return weeks.select(url.alias("url"), "week_start", "week_end")
 
 
+def utc_date(ts: str) -> F.Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
+
+
 def bronze_path(week_start, week_end, suffix: str = "") -> F.Column:
     """``bronze/{end year}/{end month MM}/{start}_{end}{suffix}.xlsx``."""
     ws, we = F.col(week_start), F.col(week_end)
@@ -358,7 +363,7 @@ def manifest_for_log(spark: SparkSession, log: DataFrame,
     weeks themselves are generated by ``spark.range``.
     """
     span = log.agg(F.min("week_start").alias("first"),
-                   F.max(F.to_date(F.col("requested_at"))).alias("last")).first()
+                   F.max(utc_date("requested_at")).alias("last")).first()
     if span["first"] is None:
         return weekly_manifest(spark, FIRST_WEEK, FIRST_WEEK, url_template)
     # A week is listed once a later Monday has begun, so as of the day after
