@@ -16,7 +16,7 @@ from fuelstar.operators import facts as fact_ops
 from fuelstar.operators.dimensions import (DIMENSION_NAMES, DIMENSION_SCHEMAS, Dimensions,
                                            build_dimensions)
 from fuelstar.session import shared_dir
-from fuelstar.sources.sinks import GoldStore, read_parquet, write_parquet
+from fuelstar.sources.sinks import GoldStore, read_parquet, write_all, write_parquet
 from fuelstar.sources.tables import clean_silver, read_silver
 
 
@@ -174,10 +174,10 @@ def build_star_schema(spark: SparkSession, silver_clean: DataFrame, store: GoldS
     """
     dims = dims or build_dimensions(spark, silver_clean)
     store.begin()
-    for name in DIMENSION_NAMES:
-        store.write(name, dims[name])
-    for name, builder in fact_ops.FACT_BUILDERS.items():
-        store.write(name, builder(silver_clean, dims), partition_by=["ano"])
+    writes = [lambda n=name: store.write(n, dims[n]) for name in DIMENSION_NAMES]
+    writes += [lambda n=name, b=builder: store.write(n, b(silver_clean, dims), partition_by=["ano"])
+               for name, builder in fact_ops.FACT_BUILDERS.items()]
+    write_all(writes)
     store.publish()
     counts = None
     for name in DIMENSION_NAMES + fact_ops.FACT_NAMES:

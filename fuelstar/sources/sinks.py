@@ -8,6 +8,8 @@ either the previous star schema or the new one, never a mix.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +37,21 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
+def write_all(writes: list[Callable[[], None]], parallel: int = 4) -> None:
+    """Run independent table writes as concurrent Spark jobs.
+
+    Small tables leave most cores idle in a job of their own; submitting them
+    together lets the scheduler fill the cluster. Any failure is raised.
+    """
+    if len(writes) <= 1 or parallel <= 1:
+        for write in writes:
+            write()
+        return
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        for future in [pool.submit(w) for w in writes]:
+            future.result()
+
+
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a stored table; with a schema, columns come back in schema order."""
     if schema is None:

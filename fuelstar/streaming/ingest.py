@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fuelstar.functions.text import normalize_text
-from fuelstar.sources.sinks import path_exists, write_parquet
+from fuelstar.sources.sinks import path_exists, write_all, write_parquet
 from fuelstar.sources.tables import SHEET_ROWS_SCHEMA
 from fuelstar.sources.workbooks import (STANDARD_COLUMNS, STANDARD_SCHEMA, Landings, file_week,
                                         folder_number, landings, rejected_items, standardize)
@@ -101,10 +101,11 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: I
         silver = standardize(landed).withColumns({
             "year": folder_number("source_file", 2), "month": folder_number("source_file", 1),
             "sheet_folder": F.col("sheet")})
-        write_parquet(silver, f"{store.silver}/batch_id={batch_id}",
-                      partition_by=["year", "month", "sheet_folder"])
         rejects = rejected_items(landed, None)
-        rejects.write.mode("overwrite").parquet(f"{store.rejects}/batch_id={batch_id}")
+        write_all([
+            lambda: write_parquet(silver, f"{store.silver}/batch_id={batch_id}",
+                                  partition_by=["year", "month", "sheet_folder"]),
+            lambda: write_parquet(rejects, f"{store.rejects}/batch_id={batch_id}")])
         per_file = first_rows.groupBy("file_path").agg(
             F.min("landed_at").alias("first_landed_at"), F.count(F.lit(1)).alias("n_rows"))
         rejected = rejects.where(F.col("sheet").isNotNull()).groupBy("file_path").agg(
