@@ -6,10 +6,11 @@ never shuffled for a lookup. The state, region and country facts then
 aggregate with partial (map-side) aggregation before their single shuffle, so
 a state holding a large share of all rows is pre-reduced in every task.
 
-Defaults follow the survey's original model: facts read the rows of every
-sheet and municipalities match by name alone. ``grain="sheet"`` reads only
-the fact's own sheet and ``match="name_state"`` also requires the state to
-match, so namesake municipalities keep their own prices.
+By default facts read the rows of every sheet and municipalities match by
+name alone, which keeps figures comparable with earlier builds of the star
+schema. ``grain="sheet"`` reads only the fact's own sheet and
+``match="name_state"`` also requires the state to match, so stations are
+counted once and namesake municipalities keep their own prices.
 """
 
 from __future__ import annotations
