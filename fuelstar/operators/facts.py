@@ -183,3 +183,53 @@ FACT_BUILDERS = {
     "fato_precos_regiao": fato_precos_regiao,
     "fato_precos_pais": fato_precos_pais,
 }
+
+
+def combined_facts(silver_clean: DataFrame, dims: Dimensions) -> DataFrame:
+    """The state, region and country facts from one scan and one shuffle of silver.
+
+    Each silver row is tagged once per grain it feeds: the country always,
+    its own region when that is a dimension member, and every state row of
+    its normalized state name (looked up as one array per name, so the lookup
+    table has one row per key). The tagged rows are aggregated together with
+    partial aggregation, and each fact is a filter on the tag (``split_facts``).
+    The splits equal ``fato_precos_estado``, ``fato_precos_regiao`` and
+    ``fato_precos_pais``.
+    """
+    rows = with_common_lookups(silver_clean, dims).withColumn(
+        "_estado_key", normalize_text("estado"))
+    states = dims.bounded_side(
+        dims["dim_estado"].groupBy(normalize_text("estado_descricao").alias("_estado_key")).agg(
+            F.collect_list(F.struct("regiao_id", "estado_id")).alias("_states")),
+        "dim_estado")
+    regions = dims.side("dim_regiao").select(
+        F.col("regiao_descricao").alias("regiao"), F.col("regiao_id").alias("_own_regiao"))
+    rows = rows.join(states, "_estado_key", "left").join(regions, "regiao", "left")
+    null_id = F.lit(None).cast("long")
+    grains = F.concat(
+        F.array(F.struct(F.lit("pais").alias("grain"), null_id.alias("regiao_id"),
+                         null_id.alias("estado_id"))),
+        F.when(F.col("_own_regiao").isNotNull(), F.array(F.struct(
+            F.lit("regiao").alias("grain"), F.col("_own_regiao").alias("regiao_id"),
+            null_id.alias("estado_id")))).otherwise(F.array().cast(
+                "array<struct<grain:string,regiao_id:bigint,estado_id:bigint>>")),
+        F.coalesce(F.transform("_states", lambda s: F.struct(
+            F.lit("estado").alias("grain"), s["regiao_id"].alias("regiao_id"),
+            s["estado_id"].alias("estado_id"))), F.array().cast(
+                "array<struct<grain:string,regiao_id:bigint,estado_id:bigint>>")))
+    tagged = rows.select(*KEY_COLUMNS, *MEASURE_COLUMNS, F.inline(grains))
+    complete = tagged.na.drop(subset=[k for k in KEY_COLUMNS if k != "pais_id"])
+    return complete.groupBy("grain", *KEY_COLUMNS, "regiao_id", "estado_id").agg(
+        *price_measures())
+
+
+def split_facts(combined: DataFrame) -> dict[str, DataFrame]:
+    """The three aggregated facts out of ``combined_facts``."""
+    return {
+        "fato_precos_estado": combined.where(F.col("grain") == "estado").select(
+            *fact_columns("fato_precos_estado")),
+        "fato_precos_regiao": combined.where(F.col("grain") == "regiao").select(
+            *fact_columns("fato_precos_regiao")),
+        "fato_precos_pais": combined.where(F.col("grain") == "pais").select(
+            *fact_columns("fato_precos_pais")),
+    }

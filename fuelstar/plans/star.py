@@ -8,6 +8,7 @@ returned as stored.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -174,10 +175,17 @@ def build_star_schema(spark: SparkSession, silver_clean: DataFrame, store: GoldS
     """
     dims = dims or build_dimensions(spark, silver_clean)
     store.begin()
+    # The three aggregated facts share one scan and one shuffle of silver.
+    combined = fact_ops.combined_facts(silver_clean, dims).persist(StorageLevel.MEMORY_AND_DISK)
+    facts = fact_ops.split_facts(combined)
+    facts["fato_precos_municipio"] = fact_ops.fato_precos_municipio(silver_clean, dims)
     writes = [lambda n=name: store.write(n, dims[n]) for name in DIMENSION_NAMES]
-    writes += [lambda n=name, b=builder: store.write(n, b(silver_clean, dims), partition_by=["ano"])
-               for name, builder in fact_ops.FACT_BUILDERS.items()]
-    write_all(writes)
+    writes += [lambda n=name: store.write(n, facts[n], partition_by=["ano"])
+               for name in fact_ops.FACT_NAMES]
+    try:
+        write_all(writes)
+    finally:
+        combined.unpersist()
     store.publish()
     counts = None
     for name in DIMENSION_NAMES + fact_ops.FACT_NAMES:

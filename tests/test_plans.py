@@ -52,3 +52,22 @@ def test_cheapest_rows_never_rank_a_whole_group_in_one_step(spark, sf01, tmp_pat
     plan = _plan(analytics.top_cheapest(fact.where("preco_medio_revenda IS NOT NULL"), 10))
     assert "_salt" in plan
     assert "SinglePartition" not in plan
+
+
+def test_combined_facts_equal_the_separate_builders(spark, data_root):
+    for scale in ["sf0.01", "odd"]:
+        silver, dims = star.load_model(spark, f"{data_root}/{scale}")
+        combined = fact_ops.split_facts(fact_ops.combined_facts(silver, dims))
+        for name, df in combined.items():
+            ref = fact_ops.FACT_BUILDERS[name](silver, dims)
+            assert df.columns == ref.columns
+            assert df.exceptAll(ref).count() == 0 and ref.exceptAll(df).count() == 0, name
+
+
+def test_combined_facts_scan_silver_once(spark, sf01, tmp_path):
+    silver, dims = _stored_model(spark, sf01, tmp_path)
+    plan = _plan(fact_ops.combined_facts(silver, dims))
+    assert plan.count("silver_prices.parquet") == 1
+    # One shuffle of silver rows (the grouped tags); the other exchange, if
+    # any, groups the small state lookup.
+    assert plan.count("Exchange hashpartitioning(grain") == 1
