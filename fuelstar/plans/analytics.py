@@ -353,3 +353,36 @@ WHERE estado IS NOT NULL AND produto IS NOT NULL AND unidade_medida IS NOT NULL
   AND data_inicial IS NOT NULL AND data_final IS NOT NULL AND preco_medio_revenda IS NOT NULL
   AND num_postos_pesquisados > 0
 GROUP BY ALL"""
+
+
+def outliers_against_state(fact_municipio: DataFrame, fact_estado: DataFrame,
+                           threshold: float = 0.25) -> DataFrame:
+    """Municipality observations whose mean is far from their state's weekly mean."""
+    keys = ["data_inicial", "data_final", "produto_id", "unidade_id", "estado_id"]
+    state = fact_estado.where(F.col("preco_medio_revenda").isNotNull()).select(
+        *keys, F.col("preco_medio_revenda").alias("state_mean"))
+    rows = fact_municipio.where(F.col("preco_medio_revenda").isNotNull()).select(
+        *keys, "municipio_id", F.col("preco_medio_revenda").alias("municipality_mean"))
+    joined = rows.join(state, keys, "inner").where(F.col("state_mean") > 0)
+    deviation = (F.col("municipality_mean") - F.col("state_mean")) / F.col("state_mean")
+    return joined.withColumn("deviation", deviation).where(F.abs("deviation") > threshold)
+
+
+def price_outliers(spark: SparkSession, data_dir: str, threshold: float = 0.25) -> DataFrame:
+    """Municipality prices more than ``threshold`` (relative) away from the state's mean."""
+    silver, dims = load_model(spark, data_dir)
+    return outliers_against_state(
+        fact_ops.fato_precos_municipio(silver, dims, grain="sheet", match="name_state"),
+        fact_ops.fato_precos_estado(silver, dims, grain="sheet"), threshold)
+
+
+PRICE_OUTLIERS_SQL = STAR_CTES_SQL + _MUNI_SHEET + _STATE_SHEET + """
+SELECT fm.data_inicial, fm.data_final, fm.produto_id, fm.unidade_id, fm.estado_id,
+       fm.municipio_id, fm.preco_medio_revenda AS municipality_mean,
+       fe.preco_medio_revenda AS state_mean,
+       (fm.preco_medio_revenda - fe.preco_medio_revenda) / fe.preco_medio_revenda AS deviation
+FROM fm JOIN fe ON fm.data_inicial = fe.data_inicial AND fm.data_final = fe.data_final
+  AND fm.produto_id = fe.produto_id AND fm.unidade_id = fe.unidade_id
+  AND fm.estado_id = fe.estado_id
+WHERE fm.preco_medio_revenda IS NOT NULL AND fe.preco_medio_revenda > 0
+  AND abs((fm.preco_medio_revenda - fe.preco_medio_revenda) / fe.preco_medio_revenda) > 0.25"""

@@ -36,3 +36,9 @@ def test_cheapest_top10_keeps_the_reference_multiset(spark, data_root, scale):
 def test_weighted_state_prices_matches_reference_sql(spark, data_root, scale):
     data_dir = f"{data_root}/{scale}"
     assert_same(a.weighted_state_prices(spark, data_dir), data_dir, a.WEIGHTED_STATE_PRICES_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_price_outliers_match_reference_sql(spark, data_root, scale):
+    data_dir = f"{data_root}/{scale}"
+    assert_same(a.price_outliers(spark, data_dir), data_dir, a.PRICE_OUTLIERS_SQL)
