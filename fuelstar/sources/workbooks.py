@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from fuelstar.functions.headers import HEADER_ALIASES, HEADER_MARKER, header_column, header_known
 from fuelstar.functions.text import NULL_TOKENS, ascii_fold, strip_ws
 from fuelstar.functions.values import parse_count, parse_date, parse_price
-from fuelstar.operators.joins import BROADCAST_MAX_ROWS, materialize
+from fuelstar.operators.joins import BROADCAST_MAX_ROWS, Lookup, materialize
 from fuelstar.session import shared_dir
 from fuelstar.sources.sinks import path_exists, read_parquet, write_parquet
 from fuelstar.sources.tables import read_table
@@ -87,6 +87,12 @@ class Landings:
 
     rows: DataFrame
     markers: DataFrame
+    n_files: int | None = None
+
+    @property
+    def max_sheets(self) -> int | None:
+        """Upper bound on kept sheets: five survey sheet names per file."""
+        return None if self.n_files is None else len(SURVEY_SHEETS) * self.n_files
 
 
 def _is_marker() -> Column:
@@ -110,7 +116,8 @@ def landings(sheet_rows: DataFrame, exclude_paths: DataFrame | None = None) -> L
     lookup = materialize({"firsts": firsts}, persist=False)["firsts"]
     first = sheet_rows.select(*[c for c in ("file_path", "landed_at", "sheet", "row_no", "cells")]
                               ).join(lookup.side(), ["file_path", "landed_at"], "left_semi")
-    return Landings(rows=first.distinct(), markers=first.where(_is_marker()))
+    return Landings(rows=first.distinct(), markers=first.where(_is_marker()),
+                    n_files=lookup.n_rows)
 
 
 def first_landing(sheet_rows: DataFrame) -> DataFrame:
@@ -206,14 +213,19 @@ def sheet_layouts(headers: DataFrame) -> DataFrame:
 
 
 def data_rows(rows: DataFrame, headers: DataFrame, survey_only: bool = True,
-              same_width: bool = False) -> DataFrame:
+              same_width: bool = False, max_sheets: int | None = None) -> DataFrame:
     """Rows after each sheet's header that hold a non-null cell, with the sheet layout.
 
     ``survey_only`` keeps the five survey sheets (by upper-cased name); otherwise
     ``rows`` must already carry ``sheet_upper``. ``same_width`` keeps only rows
     with exactly as many cells as the header, the rule for CSV records.
+    ``max_sheets`` is a known upper bound on the number of sheets; without it
+    the layouts are counted before deciding how to join them.
     """
-    layouts = materialize({"layouts": sheet_layouts(headers)}, persist=False)["layouts"]
+    if max_sheets is not None:
+        layouts = Lookup(sheet_layouts(headers), max_sheets)
+    else:
+        layouts = materialize({"layouts": sheet_layouts(headers)}, persist=False)["layouts"]
     kept = kept_rows(rows) if survey_only else rows
     cond = (F.col("row_no") > F.col("header_row_no")) & F.array_max("cells").isNotNull()
     if same_width:
@@ -232,6 +244,11 @@ def data_rows(rows: DataFrame, headers: DataFrame, survey_only: bool = True,
         *[f"_pos_{c}" for c in KNOWN_COLUMNS])
 
 
+def landed_data(landed: Landings) -> DataFrame:
+    """Data rows of first landings, with their sheets' layouts."""
+    return data_rows(landed.rows, find_headers(landed.markers), max_sheets=landed.max_sheets)
+
+
 def _cell(i: Column) -> Column:
     return F.try_element_at(F.col("cells"), i)
 
@@ -295,7 +312,7 @@ def unparseable_cells(texts: DataFrame) -> DataFrame:
 
 def standardize(landed: Landings) -> DataFrame:
     """Typed silver from first-landing rows."""
-    return typed_silver(text_values(data_rows(landed.rows, find_headers(landed.markers))))
+    return typed_silver(text_values(landed_data(landed)))
 
 
 def _store_key(data_dir: str) -> str:
@@ -316,11 +333,11 @@ def silver_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 def unparseable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every typed cell whose text is not a null token yet does not parse."""
     landed = landings(read_table(spark, data_dir, "sheet_rows"))
-    return unparseable_cells(text_values(data_rows(landed.rows, find_headers(landed.markers))))
+    return unparseable_cells(text_values(landed_data(landed)))
 
 
 def raw_silver_records(landed: Landings) -> DataFrame:
-    return raw_records(data_rows(landed.rows, find_headers(landed.markers)))
+    return raw_records(landed_data(landed))
 
 
 def workbook_to_raw_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -386,7 +403,7 @@ def token_counts(data: DataFrame) -> DataFrame:
 def null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null-token cells per silver column and token."""
     landed = landings(read_table(spark, data_dir, "sheet_rows"))
-    return token_counts(data_rows(landed.rows, find_headers(landed.markers)))
+    return token_counts(landed_data(landed))
 
 
 # ------------------------------------------------------- rejects, landings

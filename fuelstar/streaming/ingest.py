@@ -96,7 +96,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: I
     rows = batch.select(*[f.name for f in SHEET_ROWS_SCHEMA.fields])
     landed = landings(rows, _known_paths(spark, store, batch_id))
     first_rows = landed.rows.persist(StorageLevel.MEMORY_AND_DISK)
-    landed = Landings(rows=first_rows, markers=landed.markers)
+    landed = Landings(rows=first_rows, markers=landed.markers, n_files=landed.n_files)
     try:
         silver = standardize(landed).withColumns({
             "year": folder_number("source_file", 2), "month": folder_number("source_file", 1),
