@@ -113,7 +113,8 @@ def dense_ids(df: DataFrame, id_col: str, *order) -> DataFrame:
 
 
 def _simple(members: DataFrame, kind: str, id_col: str, desc_col: str) -> DataFrame:
-    rows = members.where((F.col("kind") == kind) & F.col("a").isNotNull()).select(F.col("a").alias(desc_col))
+    rows = members.where((F.col("kind") == kind) & F.col("a").isNotNull()).select(
+        F.col("a").alias(desc_col))
     return dense_ids(rows, id_col, F.col(desc_col).asc()).select(id_col, desc_col)
 
 

@@ -198,7 +198,8 @@ def index_to_base(fact_pais: DataFrame) -> DataFrame:
         F.col("_base.data_inicial").alias("base_week"),
         "preco_medio_revenda",
         F.when(F.col("_base.preco_medio_revenda") != 0,
-               100 * F.col("preco_medio_revenda") / F.col("_base.preco_medio_revenda")).alias("index"),
+               100 * F.col("preco_medio_revenda") / F.col("_base.preco_medio_revenda")
+               ).alias("index"),
     )
 
 

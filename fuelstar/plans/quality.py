@@ -429,7 +429,8 @@ def sheet_station_reconciliation(silver_clean: DataFrame) -> DataFrame:
             "muni_stations"),
         F.sum(F.when(F.col("sheet") == "ESTADOS", F.col("num_postos_pesquisados"))).alias(
             "state_stations"))
-    return out.select(*keys, F.col("muni_stations").cast("long"), F.col("state_stations").cast("long"),
+    return out.select(*keys, F.col("muni_stations").cast("long"),
+                      F.col("state_stations").cast("long"),
                       (F.col("state_stations") - F.col("muni_stations")).cast("long").alias("diff"))
 
 
