@@ -8,7 +8,6 @@ created when the session runs in local mode and none was configured.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -81,12 +80,3 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_parent(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(os.path.dirname(local_path(path)), exist_ok=True)
