@@ -14,10 +14,10 @@ from fuelstar.functions.text import NULL_TOKENS
 
 # Spreadsheet day serials count from 1899-12-30 (serial 45662 is 2025-01-05).
 SERIAL_EPOCH = "1899-12-30"
-_ISO_DATE_RE = r"^\d{4}-\d{2}-\d{2}( 00:00:00)?$"
-_SERIAL_RE = r"^\d{1,7}$"
-_COUNT_RE = r"^[+-]?\d{1,18}(\.0+)?$"
-_PRICE_RE = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+_ISO_DATE_RE = r"^\d{4}-\d{2}-\d{2}( 00:00:00)?\z"
+_SERIAL_RE = r"^\d{1,7}\z"
+_COUNT_RE = r"^[+-]?\d+(\.0+)?\z"
+_PRICE_RE = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 
 PRICE_TYPE = "decimal(18,6)"
 
@@ -53,8 +53,3 @@ def parse_price(c) -> Column:
     col = cleared(c)
     return F.when(col.rlike(_PRICE_RE), col.try_cast("decimal(38,18)").try_cast(PRICE_TYPE))
 
-
-def unparseable(raw, parsed) -> Column:
-    """True when a cell holds text that is not a null token yet failed to parse."""
-    col = cleared(raw)
-    return col.isNotNull() & parsed.isNull()

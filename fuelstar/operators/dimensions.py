@@ -211,11 +211,6 @@ class Dimensions:
         """
         return F.broadcast(df) if self.count(bound) <= BROADCAST_MAX_ROWS else df
 
-    def release(self) -> None:
-        """Drop the cached tables once everything built from them is stored."""
-        for lookup in self.tables.values():
-            lookup.df.unpersist()
-
     def estado_by_name(self) -> DataFrame:
         """dim_estado rows keyed by the normalized state name."""
         return self.side("dim_estado").select(

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fuelstar.session import run_dir
+from fuelstar.sources.sinks import write_all
+
 # Largest lookup table (in rows) that is shipped to every executor. A survey
 # dimension holds products, units, weeks, regions, states or municipalities,
 # far below this; anything larger is joined with a shuffle instead.
@@ -27,20 +30,24 @@ class Lookup:
 
 
 def materialize(tables: dict[str, DataFrame], persist: bool = True) -> dict[str, Lookup]:
-    """Count small tables in one Spark job, persisting them first by default.
+    """Count small tables, by default after storing each in a new folder.
 
-    Cached blocks lost with an executor are recomputed from lineage, so the
-    tables stay correct if executors disappear. ``persist=False`` only
-    measures the tables, for lookups that are cheap to recompute when the
-    join that broadcasts them runs.
+    Stored tables outlive a lost executor, hold no executor memory and show
+    the input as it was when they were built. ``persist=False`` only measures
+    the tables, for lookups that are cheap to recompute when the join that
+    broadcasts them runs.
     """
     if not tables:
         return {}
-    persisted = ({name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in tables.items()}
-                 if persist else dict(tables))
-    counts = None
-    for name, df in persisted.items():
-        one = df.groupBy().count().select(F.lit(name).alias("name"), "count")
-        counts = one if counts is None else counts.unionByName(one)
-    n_by_name = {row["name"]: row["count"] for row in counts.collect()}
-    return {name: Lookup(df, int(n_by_name[name])) for name, df in persisted.items()}
+    held = dict(tables)
+    if persist:
+        spark = next(iter(tables.values())).sparkSession
+        folder = run_dir(spark, "lookups")
+        write_all([lambda n=name, df=df: df.write.parquet(f"{folder}/{n}")
+                   for name, df in tables.items()])
+        held = {name: spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+                for name, df in tables.items()}
+    counts = reduce(DataFrame.unionAll, (df.agg(F.lit(name).alias("name"), F.count(F.lit(1)))
+                                         for name, df in held.items()))
+    n_by_name = dict(map(tuple, counts.collect()))
+    return {name: Lookup(df, n_by_name[name]) for name, df in held.items()}

@@ -2,7 +2,7 @@
 
 Every function here takes ``(spark, data_dir)``, where ``data_dir`` holds the
 survey's stored tables, and returns a lazy DataFrame. Dimensions and facts are
-written to the shared gold folder (see ``fuelstar.session.shared_dir``) and
+written to the shared gold folder (see ``fuelstar.session``) and
 returned as stored.
 """
 
@@ -16,30 +16,20 @@ from fuelstar.functions.text import CAPITALS, NULL_TOKENS
 from fuelstar.operators import facts as fact_ops
 from fuelstar.operators.dimensions import (DIMENSION_NAMES, DIMENSION_SCHEMAS, Dimensions,
                                            build_dimensions)
-from fuelstar.session import shared_dir
+from fuelstar.session import data_set_dir, run_dir
 from fuelstar.sources.sinks import GoldStore, read_parquet, write_all, write_parquet
 from fuelstar.sources.tables import clean_silver, read_silver
 
 
-_MODELS: dict[tuple, Dimensions] = {}
-
-
 def load_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dimensions]:
-    """Clean silver and its materialized dimensions.
-
-    Dimensions are built once per application and set of silver files, and
-    reused by every later job of the same session over the same silver.
-    """
+    """Clean silver and its dimensions, built and stored anew."""
     silver = clean_silver(read_silver(spark, data_dir))
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"),
-           tuple(sorted(silver.inputFiles())))
-    if key not in _MODELS:
-        _MODELS[key] = build_dimensions(spark, silver)
-    return silver, _MODELS[key]
+    return silver, build_dimensions(spark, silver)
 
 
 def _gold_path(spark: SparkSession, name: str) -> str:
-    return f"{shared_dir(spark)}/gold/{name}"
+    """A new folder for each result, so that no job overwrites what another one reads."""
+    return run_dir(spark, f"gold/{name}")
 
 
 def _stored_dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -199,7 +189,7 @@ def build_star_schema(spark: SparkSession, silver_clean: DataFrame, store: GoldS
 def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model job: store the eight dimensions and four facts together; row counts."""
     silver, dims = load_model(spark, data_dir)
-    store = GoldStore(spark, f"{shared_dir(spark)}/star")
+    store = GoldStore(spark, data_set_dir(spark, "star", data_dir))
     return build_star_schema(spark, silver, store, dims)
 
 

@@ -8,6 +8,7 @@ created when the session runs in local mode and none was configured.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -56,15 +57,16 @@ def shared_dir(spark: SparkSession) -> str:
     invisible to the other executors of a cluster.
     """
     sc = spark.sparkContext
-    conf_dir = sc.getCheckpointDir() or sc.getConf().get(CHECKPOINT_CONF, None)
+    # Spark adds a random folder to the configured one for its own checkpoints; tables that
+    # later applications look for belong in the configured folder itself.
+    conf_dir = sc.getConf().get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not conf_dir:
         if not (sc.master or "").startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; configure a shared folder for this cluster")
         conf_dir = tempfile.mkdtemp(prefix="fuelstar-")
-    if not sc.getCheckpointDir():
         sc.setCheckpointDir(conf_dir)
-        conf_dir = sc.getCheckpointDir() or conf_dir
+        conf_dir = sc.getCheckpointDir()
     return conf_dir.rstrip("/")
 
 
@@ -73,6 +75,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
 
 
+def data_set_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder in which every run of a job over the tables of ``data_dir`` stores them."""
+    key = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{shared_dir(spark)}/{job}/{key}"
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python code can open a local path."""
     if path.startswith("file://"):

@@ -19,9 +19,10 @@ from fuelstar.sources.tables import read_table
 from fuelstar.sources.workbooks import data_rows, text_values, typed_silver
 
 BOM = "﻿"
-# One field after the start of the line or a comma: a quoted field (any text,
-# doubled quotes inside) or an unquoted run without commas.
-_FIELD_RE = '(?:^|,)("[^"]*(?:""[^"]*)*"|[^,]*)'
+# A quoted field (any text, doubled quotes inside) or a run without commas, which may be
+# empty. It starts where the line starts or after a comma.
+_FIELD = '("[^"]*(?:""[^"]*)*"|[^,]*)'
+_FIELD_RE = f"(?<![^,]){_FIELD}"
 
 
 def csv_fields(line) -> Column:
@@ -39,7 +40,6 @@ def csv_fields(line) -> Column:
 
 def csv_silver(lines: DataFrame) -> DataFrame:
     """Typed silver from CSV lines ``(path, line_no, line)``."""
-    lines = lines.dropDuplicates(["path", "line_no"])
     folder = F.element_at(F.split("path", "/"), -2)
     text = F.when(F.col("line_no") == 1, F.regexp_replace("line", f"^{BOM}", "")).otherwise(
         F.col("line"))
@@ -63,12 +63,12 @@ def csv_silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
 # DuckDB statement stating the typed silver loaded from csv_lines.
 
 _CSV_HEAD_SQL = f"""
-WITH l AS (SELECT DISTINCT ON (path, line_no) path, line_no, line FROM csv_lines),
+WITH l AS (SELECT path, line_no, line FROM csv_lines),
 rows AS (
   SELECT path AS file_path, string_split(path, '/')[-2] AS sheet, line_no AS row_no,
          list_transform(regexp_extract_all(
-             CASE WHEN line_no = 1 THEN regexp_replace(line, '^{BOM}', '') ELSE line END,
-             '{_FIELD_RE}', 1),
+             ',' || CASE WHEN line_no = 1 THEN regexp_replace(line, '^{BOM}', '') ELSE line END,
+             ',{_FIELD}', 1),
            lambda f: CASE WHEN len(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
                           THEN replace(f[2:len(f) - 1], '""', '"') ELSE f END) AS cells
   FROM l),

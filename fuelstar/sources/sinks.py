@@ -98,15 +98,21 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 
 def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
-    """Replace a small text file by writing a sibling and renaming it over."""
+    """Replace a small text file by writing a sibling and renaming it over.
+
+    Readers see the old text or the new one, at no time none.
+    """
     fs, target, jvm = _hadoop_fs(spark, path)
     tmp = jvm.org.apache.hadoop.fs.Path(path + "." + uuid.uuid4().hex + ".tmp")
     stream = fs.create(tmp, True)
     stream.write(bytearray(text.encode("utf-8")))
     stream.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    full = fs.makeQualified(target)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(full.toUri(), fs.getConf())
+    context.rename(fs.makeQualified(tmp), full, options)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

@@ -18,7 +18,6 @@ column list is joined to that sheet's rows, so no per-row header folding runs.
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -29,7 +28,7 @@ from fuelstar.functions.headers import HEADER_ALIASES, HEADER_MARKER, header_col
 from fuelstar.functions.text import NULL_TOKENS, ascii_fold, strip_ws
 from fuelstar.functions.values import parse_count, parse_date, parse_price
 from fuelstar.operators.joins import BROADCAST_MAX_ROWS, Lookup, materialize
-from fuelstar.session import shared_dir
+from fuelstar.session import data_set_dir, run_dir
 from fuelstar.sources.sinks import path_exists, read_parquet, write_parquet
 from fuelstar.sources.tables import read_table
 
@@ -315,17 +314,13 @@ def standardize(landed: Landings) -> DataFrame:
     return typed_silver(text_values(landed_data(landed)))
 
 
-def _store_key(data_dir: str) -> str:
-    return hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
-
-
 def silver_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed silver from the decoded workbook rows, stored by year, month and sheet."""
     landed = landings(read_table(spark, data_dir, "sheet_rows"))
     silver = standardize(landed).withColumns({
         "year": folder_number("source_file", 2), "month": folder_number("source_file", 1),
         "sheet_folder": F.col("sheet")})
-    path = f"{shared_dir(spark)}/silver_standardized/{_store_key(data_dir)}"
+    path = run_dir(spark, "silver_standardized")
     write_parquet(silver, path, partition_by=["year", "month", "sheet_folder"])
     return read_parquet(spark, path, STANDARD_SCHEMA)
 
@@ -347,7 +342,7 @@ def workbook_to_raw_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     rerun adds only sheets of newly landed workbooks.
     """
     records = raw_silver_records(landings(read_table(spark, data_dir, "sheet_rows")))
-    path = f"{shared_dir(spark)}/raw_silver/{_store_key(data_dir)}"
+    path = data_set_dir(spark, "raw_silver", data_dir)
     if path_exists(spark, path):
         done = spark.read.parquet(path).select("file_path", "sheet").distinct()
         records = records.join(done, ["file_path", "sheet"], "left_anti")
@@ -432,7 +427,7 @@ def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files and sheets that ingestion skips, with the reason."""
     landed = landings(read_table(spark, data_dir, "sheet_rows"))
     rejects = rejected_items(landed, read_table(spark, data_dir, "fetch_log"))
-    path = f"{shared_dir(spark)}/ingest_rejects/{_store_key(data_dir)}"
+    path = run_dir(spark, "ingest_rejects")
     write_parquet(rejects, path)
     return spark.read.parquet(path)
 
@@ -553,7 +548,7 @@ def _date_sql(c: str) -> str:
 
 
 def _count_sql(c: str) -> str:
-    return (f"CASE WHEN regexp_full_match({c}, '[+-]?\\d{{1,18}}(\\.0+)?') "
+    return (f"CASE WHEN regexp_full_match({c}, '[+-]?\\d+(\\.0+)?') "
             f"THEN TRY_CAST(TRY_CAST({c} AS DECIMAL(38, 18)) AS BIGINT) END")
 
 

@@ -4,25 +4,25 @@ Decoded workbook rows ``(file_path, landed_at, sheet, row_no, cells)`` arrive
 as Parquet files in a landing folder, in landing order. A file-source stream
 with a checkpoint feeds ``foreachBatch``, which for each micro-batch:
 
-1. keeps the first landing of every path not ingested by an earlier batch
-   (a later landing of a known path, or a replay, adds nothing);
-2. standardizes those rows into typed silver (see ``fuelstar.sources.workbooks``);
-3. writes silver, rejected sheets and one registry row per new file into
-   folders named by the batch id, overwriting them.
-
-Because every output of batch ``n`` lives under ``batch_id=n`` and is
-overwritten when the batch is replayed after a failure, a restart never
-duplicates rows; the registry written last tells later batches which paths
-are already in silver. No watermark is used: a workbook for an old week is
-ingested whenever it lands.
-
-Two stateful aggregations run downstream as their own checkpointed streams
-over the silver and registry folders: weekly state prices by name, and
-landings per day.
+1. adds its rows to the raw rows kept so far, without later landings of a known path;
+2. standardizes every file that got new rows from all of its raw rows (see
+   ``fuelstar.sources.workbooks``), so a landing may be split over any batches;
+3. writes silver, rejected sheets and one registry row per such file into folders
+   named by the batch id, overwriting them.
+
+The registry, written last, names the newest batch of each file, and readers take
+a file's rows from that batch alone. A batch replayed after a failure overwrites
+its own folders, so it changes nothing. No watermark is used: a workbook for an
+old week is ingested whenever it lands.
+
+Weekly state prices and landings per day follow as checkpointed streams over the
+registry. Each trigger computes them from the current rows, so replays of either
+stream give the same figures.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -62,6 +62,10 @@ class IngestStore:
 
     base: str
 
+    @property
+    def raw(self) -> str:
+        return f"{self.base}/raw"
+
     @property
     def silver(self) -> str:
         return f"{self.base}/silver"
@@ -83,18 +87,40 @@ def utc_day(ts: str) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
 
 
-def _known_paths(spark: SparkSession, store: IngestStore, batch_id: int) -> DataFrame | None:
+def registered_files(spark: SparkSession, store: IngestStore,
+                     before_batch: int | None = None) -> DataFrame:
+    """The newest registry row of every ingested file."""
     if not path_exists(spark, store.registry):
-        return None
-    registry = spark.read.schema(REGISTRY_SCHEMA).parquet(store.registry)
-    return registry.where(F.col("batch_id") < batch_id).select("file_path")
+        return spark.createDataFrame([], REGISTRY_SCHEMA)
+    rows = spark.read.schema(REGISTRY_SCHEMA).parquet(store.registry)
+    if before_batch is not None:
+        rows = rows.where(F.col("batch_id") < before_batch)
+    fields = [f.name for f in REGISTRY_SCHEMA.fields]
+    return rows.groupBy("file_path").agg(F.max_by(F.struct(*fields), "batch_id").alias("newest")) \
+        .select("newest.*")
+
+
+def _period(path_col: str) -> F.Column:
+    """Year and month folders of a path as one number, to find its raw rows quickly."""
+    return F.coalesce(folder_number(path_col, 2) * 100 + folder_number(path_col, 1), F.lit(0))
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: IngestStore,
                   max_delay_days: int = 7) -> None:
     """Ingest one micro-batch of landed rows; safe to run again for the same id."""
-    rows = batch.select(*[f.name for f in SHEET_ROWS_SCHEMA.fields])
-    landed = landings(rows, _known_paths(spark, store, batch_id))
+    columns = [f.name for f in SHEET_ROWS_SCHEMA.fields]
+    known = registered_files(spark, store, batch_id).select("file_path", "first_landed_at")
+    new_rows = batch.select(*columns).join(known, "file_path", "left") \
+        .where(F.col("first_landed_at").isNull() | (F.col("landed_at") <= F.col("first_landed_at")))
+    write_parquet(new_rows.select(*columns, _period("file_path").alias("period")),
+                  f"{store.raw}/batch_id={batch_id}", partition_by=["period"])
+    raw_schema = T.StructType(list(SHEET_ROWS_SCHEMA.fields) + [
+        T.StructField("batch_id", T.LongType()), T.StructField("period", T.LongType())])
+    raw = spark.read.schema(raw_schema).parquet(store.raw)
+    changed = raw.where(F.col("batch_id") == batch_id).select("period", "file_path").distinct()
+    rows = raw.where(F.col("batch_id") <= batch_id).join(changed, ["period", "file_path"],
+                                                         "left_semi")
+    landed = landings(rows.select(*columns))
     first_rows = landed.rows.persist(StorageLevel.MEMORY_AND_DISK)
     landed = Landings(rows=first_rows, markers=landed.markers, n_files=landed.n_files)
     try:
@@ -140,18 +166,29 @@ def start_ingest(spark: SparkSession, landing_path: str, store: IngestStore,
             .start())
 
 
-def read_ingested_silver(spark: SparkSession, store: IngestStore) -> DataFrame:
-    """Silver as ingested so far, in the typed silver layout."""
+def _current(spark: SparkSession, store: IngestStore, rows: DataFrame, path: str) -> DataFrame:
+    """Rows of each file's newest batch."""
+    newest = registered_files(spark, store).select(F.col("file_path").alias(path), "batch_id")
+    return rows.join(newest, [path, "batch_id"], "left_semi")
+
+
+def read_ingested_silver(spark: SparkSession, store: IngestStore,
+                         sheet: str | None = None) -> DataFrame:
+    """Silver as ingested so far (of one sheet, if given), in the typed silver layout."""
     if not path_exists(spark, store.silver):
         return spark.createDataFrame([], STANDARD_SCHEMA)
     stored = spark.read.schema(SILVER_STORE_SCHEMA).parquet(store.silver)
-    return stored.select(*[n for n, _ in STANDARD_COLUMNS])
+    if sheet:
+        stored = stored.where(F.col("sheet_folder") == sheet)
+    return _current(spark, store, stored, "source_file").select(*[n for n, _ in STANDARD_COLUMNS])
 
 
 def read_rejects(spark: SparkSession, store: IngestStore) -> DataFrame:
+    """Rejected sheets and files as ingested so far."""
     if not path_exists(spark, store.rejects):
         return spark.createDataFrame([], REJECTS_SCHEMA)
-    return spark.read.schema(REJECTS_SCHEMA).parquet(store.rejects)
+    return _current(spark, store, spark.read.schema(REJECTS_SCHEMA).parquet(store.rejects),
+                    "file_path").select(*REJECTS_SCHEMA.fieldNames())
 
 
 # -------------------------------------------------------- downstream streams
@@ -159,66 +196,50 @@ def read_rejects(spark: SparkSession, store: IngestStore) -> DataFrame:
 STATE_PRICE_KEYS = ["estado", "produto", "unidade_medida", "data_inicial", "data_final"]
 
 
-def _overwrite_sink(path: str, final):
-    def write(df: DataFrame, batch_id: int) -> None:
-        final(df).write.mode("overwrite").parquet(path)
-    return write
-
-
-def start_state_prices(spark: SparkSession, store: IngestStore, out_path: str) -> StreamingQuery:
-    """Streaming weekly state prices by normalized name over ingested ESTADOS rows.
-
-    The aggregation keeps running sums, counts and extremes in the state
-    store; each trigger rewrites the complete result. No watermark: late
-    weeks update their group whenever their workbook lands.
-    """
-    silver = spark.readStream.schema(SILVER_STORE_SCHEMA).parquet(store.silver)
+def state_prices(silver: DataFrame) -> DataFrame:
+    """Weekly state prices by normalized name over ESTADOS rows of typed silver."""
     rows = silver.where(F.col("sheet") == "ESTADOS").select(
         normalize_text("estado").alias("estado"), normalize_text("produto").alias("produto"),
         "unidade_medida", "data_inicial", "data_final", "num_postos_pesquisados",
         "preco_medio_revenda", "preco_minimo_revenda", "preco_maximo_revenda")
-    rows = rows.na.drop(subset=STATE_PRICE_KEYS)
-    agg = rows.groupBy(*STATE_PRICE_KEYS).agg(
-        F.sum("num_postos_pesquisados").alias("_stations"),
-        F.sum("preco_medio_revenda").alias("_mean_sum"),
-        F.count("preco_medio_revenda").alias("_mean_n"),
-        F.min("preco_minimo_revenda").alias("_min"),
-        F.max("preco_maximo_revenda").alias("_max"),
-        F.count(F.lit(1)).alias("n_rows"))
-
-    def final(df: DataFrame) -> DataFrame:
-        return df.select(
-            *STATE_PRICE_KEYS,
-            F.coalesce("_stations", F.lit(0)).cast("long").alias("stations"),
-            (F.col("_mean_sum").cast("double") / F.nullif("_mean_n", F.lit(0))).alias("mean"),
-            F.col("_min").cast("double").alias("min_price"),
-            F.col("_max").cast("double").alias("max_price"),
-            F.col("n_rows").cast("long"))
-
-    return (agg.writeStream.outputMode("complete")
-            .foreachBatch(_overwrite_sink(out_path, final))
-            .option("checkpointLocation", store.checkpoint("state_prices"))
+    mean_sum, mean_n = F.sum("preco_medio_revenda"), F.count("preco_medio_revenda")
+    return rows.na.drop(subset=STATE_PRICE_KEYS).groupBy(*STATE_PRICE_KEYS).agg(
+        F.coalesce(F.sum("num_postos_pesquisados"), F.lit(0)).cast("long").alias("stations"),
+        (mean_sum.cast("double") / F.nullif(mean_n, F.lit(0))).alias("mean"),
+        F.min("preco_minimo_revenda").cast("double").alias("min_price"),
+        F.max("preco_maximo_revenda").cast("double").alias("max_price"),
+        F.count(F.lit(1)).cast("long").alias("n_rows"))
+
+
+def landings_per_day(files: DataFrame) -> DataFrame:
+    """First landings per UTC day: files, late files, rows and rejected sheets."""
+    return files.groupBy("landing_day").agg(
+        F.count(F.lit(1)).cast("long").alias("n_files"),
+        F.count_if("late").cast("long").alias("n_late"),
+        F.sum("n_rows").cast("long").alias("n_rows"),
+        F.sum("n_rejected_sheets").cast("long").alias("n_rejected_sheets"))
+
+
+def _refresh_after_ingest(spark: SparkSession, store: IngestStore, name: str, out_path: str,
+                          result: Callable[[], DataFrame]) -> StreamingQuery:
+    """Rewrite ``result`` whenever the ingest has registered files."""
+    registry = spark.readStream.schema(REGISTRY_SCHEMA).parquet(store.registry)
+    return (registry.writeStream
+            .foreachBatch(lambda df, batch_id: result().write.mode("overwrite").parquet(out_path))
+            .option("checkpointLocation", store.checkpoint(name))
             .trigger(availableNow=True).start())
 
 
+def start_state_prices(spark: SparkSession, store: IngestStore, out_path: str) -> StreamingQuery:
+    """Keep weekly state prices up to date at ``out_path``; reads the ESTADOS folders only."""
+    return _refresh_after_ingest(spark, store, "state_prices", out_path, lambda: state_prices(
+        read_ingested_silver(spark, store, sheet="ESTADOS")))
+
+
 def start_landing_monitor(spark: SparkSession, store: IngestStore, out_path: str) -> StreamingQuery:
-    """Streaming count of first landings per UTC day: files, late files, rows, rejects."""
-    registry = spark.readStream.schema(REGISTRY_SCHEMA).parquet(store.registry)
-    agg = registry.groupBy("landing_day").agg(
-        F.count(F.lit(1)).alias("n_files"),
-        F.count_if("late").alias("n_late"),
-        F.sum("n_rows").alias("n_rows"),
-        F.sum("n_rejected_sheets").alias("n_rejected_sheets"))
-
-    def final(df: DataFrame) -> DataFrame:
-        return df.select("landing_day", F.col("n_files").cast("long"),
-                         F.col("n_late").cast("long"), F.col("n_rows").cast("long"),
-                         F.col("n_rejected_sheets").cast("long"))
-
-    return (agg.writeStream.outputMode("complete")
-            .foreachBatch(_overwrite_sink(out_path, final))
-            .option("checkpointLocation", store.checkpoint("landing_monitor"))
-            .trigger(availableNow=True).start())
+    """Keep the first landings per day up to date at ``out_path``."""
+    return _refresh_after_ingest(spark, store, "landing_monitor", out_path,
+                                 lambda: landings_per_day(registered_files(spark, store)))
 
 
 def run_to_completion(query: StreamingQuery) -> None:

@@ -57,6 +57,32 @@ def test_replays_revisions_and_restarts_add_nothing_twice(spark, tmp_path):
     assert [tuple(r) for r in rejects] == [(a, "NOTAS", "unknown_sheet")]
 
 
+def test_a_landing_split_over_batches_and_replays_change_no_figure(spark, tmp_path):
+    landing, store = str(tmp_path / "landing"), ingest.IngestStore(str(tmp_path / "store"))
+    a = "bronze/2025/01/2025-01-05_2025-01-11_b1.xlsx"
+    rows = [(path, t, "ESTADOS", n, cells and ["ESTADO" if c == "BRASIL" and n == 2 else c
+                                               for c in cells])
+            for path, t, _, n, cells in _landing(a, 0, "6.10")]
+    out = {name: str(tmp_path / name) for name in ("prices", "days")}
+
+    def refresh():
+        ingest.run_to_completion(ingest.start_state_prices(spark, store, out["prices"]))
+        ingest.run_to_completion(ingest.start_landing_monitor(spark, store, out["days"]))
+
+    for part in (rows[2:], rows[:2]):                          # the data before its header
+        _write(spark, part, landing)
+        ingest.run_to_completion(ingest.start_ingest(spark, landing, store))
+        refresh()
+    for _ in range(2):
+        price = spark.read.parquet(out["prices"]).collect()
+        assert [(r.estado, r.stations, r.mean, r.n_rows) for r in price] == [("BRASIL", 12, 6.1, 1)]
+        day = spark.read.parquet(out["days"]).collect()
+        assert [(r.n_files, r.n_rows) for r in day] == [(1, 4)]
+        # The last batch once more, as after a failure before its commit.
+        ingest.process_batch(spark, spark.createDataFrame(rows[:2], SHEET_ROWS_SCHEMA), 1, store)
+        refresh()
+
+
 def test_dimension_ids_do_not_depend_on_partitioning(spark, sf01):
     from fuelstar.operators.dimensions import build_dimensions
     from fuelstar.sources.tables import clean_silver, read_silver
