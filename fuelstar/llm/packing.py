@@ -26,7 +26,7 @@ from fuelstar.llm.storage import read_table, stored, text_or_empty
 SEQUENCE_TOKENS = 2048
 LENGTH_STEP = 16
 END_OF_DOCUMENT = 1
-PRICING_ROUNDS = 5000
+PRICING_ROUNDS = 1000  # the patterns found by then are used as they are
 GAP = 0.001  # of the relaxed program to its lower bound
 
 
@@ -109,7 +109,7 @@ def cutting_patterns(demand: dict[int, int], capacity: int) -> list[tuple[dict[i
     widths = np.array(sorted(demand))
     counts = np.array([demand[w] for w in widths.tolist()], float)
     columns = np.diag((capacity // widths).astype(float))
-    inverse = np.linalg.inv(columns)
+    inverse = np.diag(1.0 / (capacity // widths))
     # Prices are drawn towards the best ones seen, at first the share of a sequence that a
     # width takes; without that they swing and the program needs many more rounds.
     centre, bound = widths / capacity, 0.0
@@ -123,7 +123,7 @@ def cutting_patterns(demand: dict[int, int], capacity: int) -> list[tuple[dict[i
                 bound, centre = counts @ drawn / value, drawn / value
             if prices @ pattern > 1 + 1e-6:
                 break
-        if prices @ pattern <= 1 + 1e-6 or uses.sum() <= bound * (1 + GAP):
+        if prices @ pattern <= 1 + 1e-6 or uses.sum() <= max(bound * (1 + GAP), np.ceil(bound)):
             break
         change = inverse @ pattern
         ratios = np.where(change > 1e-9, uses / np.where(change > 1e-9, change, 1), np.inf)
@@ -133,7 +133,7 @@ def cutting_patterns(demand: dict[int, int], capacity: int) -> list[tuple[dict[i
         inverse = inverse - np.outer(change, row)
         inverse[leaving] = row
     found, left = [], counts.astype(int)
-    for column, uses in zip(columns.T.astype(int), np.linalg.inv(columns) @ counts):
+    for column, uses in zip(columns.T.astype(int), inverse @ counts):
         held = column > 0
         whole = min(int(uses + 1e-6), int((left[held] // column[held]).min()))
         if whole > 0:
