@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -25,7 +26,8 @@ from fuelstar.llm.storage import read_table, text_or_empty
 
 NO_MERGE = 1 << 40
 # Frequent words come early, so a full memory is kept as it is.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
+ROWS_AT_ONCE = 1000
 ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
 
 
@@ -45,7 +47,10 @@ class WordBpe:
         self.ranks = {tuple(pair): rank for rank, pair in enumerate(model["merges"])}
         self.word_end: str = model["end_of_word_suffix"] or ""
         self.special = {t["content"]: t["id"] for t in content["added_tokens"]}
-        self.tokens = {i: token for token, i in (self.ids | self.special).items()}
+        tokens = {i: token for token, i in (self.ids | self.special).items()}
+        self.token_ids = np.array(sorted(tokens))
+        self.token_table = pa.array([tokens[i] for i in self.token_ids.tolist()],
+                                    pa.large_string())
         library = Tokenizer.from_file(path)
         self.normalizer, self.pre_tokenizer = library.normalizer, library.pre_tokenizer
         self.symbols = {byte: symbol for symbol, byte in byte_symbols().items()}
@@ -107,11 +112,16 @@ class WordBpe:
             parts.append(ids)
         return np.frombuffer(b"".join(parts), "<i4")
 
-    def decode(self, ids: list[int]) -> str:
-        """Tokens joined by spaces, as the vocabulary names no other decoder; unknown ids
-        are left out."""
-        tokens = self.tokens
-        return " ".join([tokens[i] for i in ids if i in tokens])
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list of ids: tokens joined by spaces, as the vocabulary names no
+        other decoder. Unknown and null ids are left out."""
+        flat = ids.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
+        known = np.isin(flat, self.token_ids)
+        lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+        kept = np.concatenate([[0], np.cumsum(known)])[np.concatenate([[0], np.cumsum(lengths)])]
+        tokens = self.token_table.take(pa.array(np.searchsorted(self.token_ids, flat[known])))
+        lists = pa.LargeListArray.from_arrays(pa.array(kept, pa.int64()), tokens)
+        return pc.binary_join(lists, pa.scalar(" ", pa.large_string())).cast(pa.string())
 
 
 @lru_cache(maxsize=2)
@@ -120,43 +130,60 @@ def load_vocabulary(path: str) -> WordBpe:
     return WordBpe(path)
 
 
+def encoded(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[pa.RecordBatch]:
+    """Batches of ``doc_id, text`` as ``doc_id, ids``, a few rows at a time."""
+    bpe = load_vocabulary(vocabulary)
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            rows = batch.slice(start, ROWS_AT_ONCE)
+            ids = [bpe.encode(text) for text in rows.column("text").to_pylist()]
+            ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("doc_id"), pa.ListArray.from_arrays(ends, np.concatenate(ids))],
+                names=["doc_id", "ids"])
+
+
+def decoded(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[pa.RecordBatch]:
+    """Batches of ``doc_id, ids`` with the text of the ids as ``decoded``."""
+    bpe = load_vocabulary(vocabulary)
+    for batch in batches:
+        ids = batch.column("ids")
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, bpe.decode(ids)],
+                                         names=["doc_id", "ids", "decoded"])
+
+
 def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     """``doc_id`` and the token ``ids`` (array of int) of each text.
 
     A null or empty text has no ids. Rows with equal or null ids of documents each keep
     their row, further columns are ignored, and an empty table gives an empty result.
     """
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = load_vocabulary(vocabulary)
-        for batch in batches:
-            ids = [bpe.encode(text) for text in batch.column("text").to_pylist()]
-            ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-            flat = np.concatenate(ids) if ids else np.array([], np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.ListArray.from_arrays(ends, flat)],
-                names=["doc_id", "ids"])
-
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(encode, f"doc_id {id_type}, ids array<int>")
+    return texts.mapInArrow(lambda batches: encoded(batches, vocabulary),
+                            f"doc_id {id_type}, ids array<int>")
 
 
-def decode_ids(encoded: DataFrame, vocabulary: str) -> DataFrame:
-    """``encoded`` (``doc_id, ids``) with the text that its ids stand for as ``decoded``.
+def decode_ids(rows: DataFrame, vocabulary: str) -> DataFrame:
+    """``rows`` (``doc_id, ids``) with the text that their ids stand for as ``decoded``.
 
     Null ids decode to the empty text.
     """
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = load_vocabulary(vocabulary)
-        for batch in batches:
-            texts = [bpe.decode(ids or []) for ids in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("ids"), pa.array(texts, pa.string())],
-                names=["doc_id", "ids", "decoded"])
-
-    rows = encoded.select("doc_id", "ids")
+    rows = rows.select("doc_id", "ids")
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(decode, f"doc_id {id_type}, ids array<int>, decoded string")
+    return rows.mapInArrow(lambda batches: decoded(batches, vocabulary),
+                           f"doc_id {id_type}, ids array<int>, decoded string")
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """``doc_id, ids, decoded`` of each text, as ``decode_ids`` of ``encode_texts`` gives them.
+
+    Both steps share one Python worker, and so one copy of the vocabulary.
+    """
+    texts = docs.select("doc_id", text_or_empty().alias("text"))
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    return texts.mapInArrow(lambda batches: decoded(encoded(batches, vocabulary), vocabulary),
+                            f"doc_id {id_type}, ids array<int>, decoded string")
 
 
 def ids_digest(ids: Column) -> Column:
@@ -169,8 +196,7 @@ def document_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     to compare encodings without storing them."""
     vocabulary = default_word_vocabulary()
     docs = read_table(spark, data_dir, "documents")
-    decoded = decode_ids(encode_texts(docs, vocabulary), vocabulary)
-    return decoded.select(
+    return encode_and_decode(docs, vocabulary).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         ids_digest(F.col("ids")).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -49,7 +50,15 @@ def test_word_ids_and_decoding_equal_the_librarys(texts):
     for text in texts:
         expected = tokenizer.encode(text, add_special_tokens=False).ids
         assert bpe.encode(text).tolist() == expected
-        assert bpe.decode(expected) == tokenizer.decode(expected, skip_special_tokens=False)
+        decoded = bpe.decode(pa.array([expected], pa.list_(pa.int32())))
+        assert decoded.to_pylist() == [tokenizer.decode(expected, skip_special_tokens=False)]
+
+
+def test_decoding_leaves_out_null_and_unknown_ids():
+    bpe = word_bpe.load_vocabulary(word_bpe.default_word_vocabulary())
+    ids = [None, [], [5, None, 10**7, 5], [5]]
+    nothing, empty, twice, once = bpe.decode(pa.array(ids, pa.list_(pa.int32()))).to_pylist()
+    assert nothing == empty == "" and twice == f"{once} {once}"
 
 
 def test_packing_places_every_id_once(spark):
@@ -74,4 +83,7 @@ def test_token_queries_keep_null_and_repeated_rows(spark):
     docs = spark.createDataFrame([(1, None), (1, None), (None, "a b")], "doc_id long, text string")
     counts = token_counts.token_counts(docs, byte_tokens.default_vocabulary()).collect()
     assert sorted(r.n_tokens for r in counts) == [0, 0, 2]
-    assert word_bpe.encode_texts(docs, word_bpe.default_word_vocabulary()).count() == 3
+    vocabulary = word_bpe.default_word_vocabulary()
+    apart = word_bpe.decode_ids(word_bpe.encode_texts(docs, vocabulary), vocabulary).collect()
+    assert len(apart) == 3
+    assert apart == word_bpe.encode_and_decode(docs, vocabulary).collect()
