@@ -279,9 +279,16 @@ def _first_value(column: str) -> Column:
 
 def text_values(data: DataFrame) -> DataFrame:
     """Data rows with one text value per canonical column, before casting."""
+    def first_given(column: Column) -> Column:
+        own = F.filter("_valid", lambda i, at: F.get("_valid_columns", at) == column)
+        values = F.transform(own, lambda i: _cleared(_cell(i)))
+        return F.try_element_at(F.filter(values, lambda v: v.isNotNull()), F.lit(1))
+
+    # Only a null makes the later positions of the same column matter.
+    values = F.zip_with("_extra_pos", "_extra_keys",
+                        lambda i, column: F.coalesce(_cleared(_cell(i)), first_given(column)))
     extras = F.when(F.size("_extra_pos") == 0, F.create_map().cast("map<string,string>")).otherwise(
-        F.map_from_arrays(F.col("_extra_keys"),
-                          F.transform("_extra_pos", lambda i: _cleared(_cell(i)))))
+        F.map_from_arrays(F.col("_extra_keys"), values))
     return data.select(
         F.col("file_path").alias("source_file"), "sheet", "row_no",
         *[_first_value(c).alias(c) for c in KNOWN_COLUMNS],
@@ -532,7 +539,7 @@ t AS (SELECT file_path, sheet, row_no,
   FROM m GROUP BY file_path, sheet, row_no),
 x AS (SELECT file_path, sheet, row_no, map_from_entries(list((col, v) ORDER BY pos)) AS extras
       FROM (SELECT *, row_number() OVER (PARTITION BY file_path, sheet, row_no, col
-                                         ORDER BY pos) AS rk
+                                         ORDER BY v IS NULL, pos) AS rk
             FROM m WHERE NOT known) q WHERE rk = 1 GROUP BY ALL)
 """
 
