@@ -58,37 +58,30 @@ def utc_date(ts: str) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
 
 
-def bronze_path(week_start, week_end, suffix: str = "") -> F.Column:
-    """``bronze/{end year}/{end month MM}/{start}_{end}{suffix}.xlsx``."""
-    ws, we = F.col(week_start), F.col(week_end)
-    return F.format_string("bronze/%04d/%02d/%s_%s%s.xlsx", F.year(we), F.month(we),
-                           F.date_format(ws, "yyyy-MM-dd"), F.date_format(we, "yyyy-MM-dd"),
-                           F.lit(suffix))
-
-
 def landing_path(url: str, week_end: str) -> F.Column:
     """Bronze path of a downloaded bulletin: the end week's folders and the URL's name.
 
-    The file name is the URL's last segment without its ``resumo_semanal_``
-    (and ``lpc_``) prefix, so several bulletins of one week keep their own files.
+    The file name is the URL's last segment without a leading ``resumo_semanal_``,
+    so several bulletins of one week keep their own files.
     """
-    name = F.regexp_extract(F.col(url), r"/(?:resumo_semanal_(?:lpc_)?)?([^/]+)$", 1)
+    name = F.regexp_extract(F.col(url), r"([^/]*)\z", 1)
     we = F.col(week_end)
-    return F.format_string("bronze/%04d/%02d/%s", F.year(we), F.month(we), name)
+    return F.format_string("bronze/%04d/%02d/%s", F.year(we), F.month(we),
+                           F.regexp_replace(name, "^resumo_semanal_", ""))
 
 
-def paths_for_weeks(weeks: DataFrame) -> DataFrame:
-    distinct = weeks.select("week_start", "week_end").distinct()
-    return distinct.select(
-        "week_start", "week_end",
+def paths_for_bulletins(bulletins: DataFrame) -> DataFrame:
+    """Landing path of each distinct URL of ``url, week_start, week_end``."""
+    return bulletins.select("url", "week_start", "week_end").distinct().select(
+        "url", "week_start", "week_end",
         F.year("week_end").cast("long").alias("year"),
         F.month("week_end").cast("long").alias("month"),
-        bronze_path("week_start", "week_end").alias("path"))
+        landing_path("url", "week_end").alias("path"))
 
 
 def bronze_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landing path of every requested survey week, foldered by the week end."""
-    return paths_for_weeks(read_table(spark, data_dir, "fetch_log"))
+    """Landing path of every requested bulletin, foldered by the week end."""
+    return paths_for_bulletins(read_table(spark, data_dir, "fetch_log"))
 
 
 def _is_workbook(content_type) -> F.Column:
@@ -275,10 +268,9 @@ def fetch_pending(pending: DataFrame, bronze_root: str, fetcher: Fetcher = http_
 # DuckDB statements stating each download report's result over fetch_log.
 
 BRONZE_PATHS_SQL = """
-SELECT DISTINCT week_start, week_end, year(week_end) AS year, month(week_end) AS month,
-       'bronze/' || strftime(week_end, '%Y') || '/' || strftime(week_end, '%m') || '/'
-       || strftime(week_start, '%Y-%m-%d') || '_' || strftime(week_end, '%Y-%m-%d') || '.xlsx'
-       AS path
+SELECT DISTINCT url, week_start, week_end, year(week_end) AS year, month(week_end) AS month,
+       'bronze/' || strftime(week_end, '%Y/%m') || '/'
+       || regexp_replace(split_part(url, '/', -1), '^resumo_semanal_', '') AS path
 FROM fetch_log"""
 
 _LATEST_STATUS = "arg_max_null(status, (requested_at, attempt_id))"
