@@ -318,7 +318,8 @@ def weighted_prices(silver_clean: DataFrame) -> DataFrame:
             "unidade_medida", "data_inicial", "data_final"]
     weight = F.col("num_postos_pesquisados").cast("decimal(20,0)")
     out = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_municipalities"),
+        F.count_distinct(normalize_text("municipio")).alias("n_municipalities"),
+        F.count(F.lit(1)).alias("_n"),
         F.sum("num_postos_pesquisados").alias("stations"),
         F.sum(F.col("preco_medio_revenda") * weight).alias("_weighted_sum"),
         F.sum("preco_medio_revenda").alias("_sum"))
@@ -326,7 +327,7 @@ def weighted_prices(silver_clean: DataFrame) -> DataFrame:
         "estado", "produto", "unidade_medida", "data_inicial", "data_final", "n_municipalities",
         "stations",
         (F.col("_weighted_sum").cast("double") / F.col("stations")).alias("weighted_mean"),
-        (F.col("_sum").cast("double") / F.col("n_municipalities")).alias("simple_mean"))
+        (F.col("_sum").cast("double") / F.col("_n")).alias("simple_mean"))
 
 
 def weighted_state_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,9 +343,12 @@ c AS (SELECT {norm_sql("CASE WHEN estado IN (" + _TOKENS_SQL + ") THEN NULL ELSE
                AS produto,
              CASE WHEN unidade_medida IN ({_TOKENS_SQL}) THEN NULL ELSE unidade_medida END
                AS unidade_medida,
+             {norm_sql("CASE WHEN municipio NOT IN (" + _TOKENS_SQL + ") THEN municipio END")}
+               AS municipio,
              data_inicial, data_final, num_postos_pesquisados, preco_medio_revenda
       FROM s)
-SELECT estado, produto, unidade_medida, data_inicial, data_final, count(*) AS n_municipalities,
+SELECT estado, produto, unidade_medida, data_inicial, data_final,
+       count(DISTINCT municipio) AS n_municipalities,
        CAST(sum(num_postos_pesquisados) AS BIGINT) AS stations,
        CAST(sum(preco_medio_revenda * num_postos_pesquisados) AS DOUBLE)
          / sum(num_postos_pesquisados) AS weighted_mean,

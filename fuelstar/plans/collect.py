@@ -21,7 +21,7 @@ def landed_paths(spark: SparkSession, bronze_root: str) -> DataFrame:
         return spark.createDataFrame([], "path string")
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
              .option("recursiveFileLookup", "true").load(bronze_root).select("path"))
-    return files.select(F.regexp_extract("path", r"(bronze/.*)$", 1).alias("path"))
+    return files.select(F.regexp_extract("path", r"(bronze/\d{4}/\d{2}/[^/]+)$", 1).alias("path"))
 
 
 def collect_bulletins(spark: SparkSession, manifest: DataFrame, bronze_root: str, log_path: str,

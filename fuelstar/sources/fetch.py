@@ -310,8 +310,11 @@ FROM q"""
 
 
 def publication_delays(log: DataFrame) -> DataFrame:
-    """Per stored bulletin: hours from the week's end to the first stored download."""
-    ok = (F.col("status") == 200) & F.col("file_path").isNotNull()
+    """Per stored bulletin: hours from the week's end to the first stored workbook.
+
+    The week ends with the last survey day, at midnight.
+    """
+    ok = (F.col("status") == 200) & F.col("file_path").isNotNull() & _is_workbook("content_type")
     per_url = log.groupBy("url").agg(
         F.min("week_end").alias("week_end"),
         F.min(F.when(ok, F.col("requested_at"))).alias("first_stored_at"),
@@ -321,7 +324,7 @@ def publication_delays(log: DataFrame) -> DataFrame:
         F.col("requested_at") < F.col("first_stored_at")).groupBy("url").agg(
         F.count(F.lit(1)).alias("failed_before"))
     seconds = (F.unix_micros("first_stored_at") / 1e6
-               - F.unix_date("week_end").cast("long") * 86400)
+               - (F.unix_date("week_end").cast("long") + 1) * 86400)
     return stored.join(before, "url", "left").select(
         "url", "week_end", "first_stored_at", "n_attempts",
         F.coalesce("failed_before", F.lit(0)).cast("long").alias("attempts_before_store"),
@@ -333,16 +336,17 @@ def bulletin_publication_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return publication_delays(read_table(spark, data_dir, "fetch_log"))
 
 
-BULLETIN_PUBLICATION_DELAY_SQL = """
+BULLETIN_PUBLICATION_DELAY_SQL = f"""
 WITH p AS (SELECT url, min(week_end) AS week_end,
-                  min(requested_at) FILTER (WHERE status = 200 AND file_path IS NOT NULL)
+                  min(requested_at) FILTER (WHERE status = 200 AND file_path IS NOT NULL
+                    AND starts_with(lower(content_type), '{WORKBOOK_TYPE}'))
                     AS first_stored_at,
                   count(*) AS n_attempts
            FROM fetch_log GROUP BY url)
 SELECT p.url, p.week_end, p.first_stored_at, p.n_attempts,
        (SELECT count(*) FROM fetch_log l WHERE l.url = p.url
           AND l.requested_at < p.first_stored_at) AS attempts_before_store,
-       (epoch(p.first_stored_at) - epoch(CAST(p.week_end AS TIMESTAMP))) / 3600.0
+       (epoch(p.first_stored_at) - epoch(CAST(p.week_end + 1 AS TIMESTAMP))) / 3600.0
          AS hours_after_week_end
 FROM p WHERE p.first_stored_at IS NOT NULL"""
 
