@@ -6,12 +6,12 @@ documents. Texts are folded first: lower case, look-alike letters of other
 scripts and digits or signs that stand for letters become Latin letters. An
 Aho-Corasick automaton then finds all entries in one pass, and leaves out those
 inside an exception, a whole word that clean documents use. The sum of weights
-is set against the length of the text.
+is set against the number of words, as a long text meets an entry by chance
+more often than a short one.
 """
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from collections.abc import Callable, Iterator
 
@@ -33,6 +33,7 @@ PREFIXES = range(4, 9)
 LEAST_WEIGHT = 3.0
 LEAST_SHARE = 0.004  # of the toxic documents, which an entry has to add to those found
 TOXIC_FROM = 0.3
+WORDS_PER_POINT = 50  # words that offset one point of weight
 
 
 def fold(text: str) -> str:
@@ -126,7 +127,7 @@ def scorer(lexicon: dict[str, float], exceptions: set[str]) -> Callable[[str], f
             else:
                 hits[start] = max(weight, hits.get(start, 0.0))
         total = sum(weight for start, weight in hits.items() if start not in excused)
-        return total / (total + 1 + math.log1p(len(text) / 1000))
+        return total / (total + 1 + len(folded.split()) / WORDS_PER_POINT)
 
     return score
 

@@ -93,3 +93,11 @@ def test_toxicity_on_held_out_rows(spark):
     held_out = [r for r in found if r.held_out]
     assert len(held_out) > 100 and all(r.predicted == labels[r.doc_id] for r in held_out)
     assert toxicity.without_toxic(df, df).count() == len([t for t in labels.values() if not t])
+
+
+def test_one_hit_condemns_only_a_short_text():
+    # "blarg" stands for an insult in this test
+    score = toxicity.scorer({" blarg ": 9.0}, set())
+    clean = "lorem ipsum dolor amet " * 1000
+    assert score("lorem blarg ipsum") >= toxicity.TOXIC_FROM > score(clean + "blarg")
+    assert score(clean + "blarg " * 40) >= toxicity.TOXIC_FROM
