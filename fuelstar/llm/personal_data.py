@@ -22,7 +22,6 @@ from fuelstar.llm.spans import (by_position, count_kind, digits, find_spans, spa
 from fuelstar.llm.storage import read_table, text_or_empty
 
 KINDS = ["email", "ip", "card", "phone"]
-TRAINING_DOCUMENTS = 20_000
 LEAST_PRECISION = 0.9
 CONTEXT_CHARACTERS = 24
 
@@ -79,11 +78,9 @@ def proposals(text: Column, strict: Column) -> Column:
 def learn_codes(docs: DataFrame) -> list[int]:
     """Feature codes whose proposals are to be reported.
 
-    The trees learn from a sample of about ``TRAINING_DOCUMENTS`` documents; the threshold
-    is the lowest at which ``LEAST_PRECISION`` of the selected proposals hold a strict span.
+    The trees learn from the counts of the codes over all documents; the threshold is the lowest at which ``LEAST_PRECISION`` of the selected proposals hold a strict span.
     """
-    share = min(1.0, TRAINING_DOCUMENTS / max(1, docs.count()))
-    texts = docs.select(text_or_empty().alias("text")).sample(share, seed=7)
+    texts = docs.select(text_or_empty().alias("text"))
     found = texts.select("text", strict_spans(F.col("text")).alias("strict")) \
         .select(F.explode(proposals(F.col("text"), F.col("strict"))).alias("p"))
     counts = found.groupBy("p.code", F.col("p.hit").cast("double").alias("label")) \

@@ -69,6 +69,15 @@ def test_personal_data_spans(spark):
     assert "4111" not in redacted[1] and "[CARD]" in redacted[1] and redacted[2] is None
 
 
+def test_personal_data_of_a_rare_form_in_a_large_table(spark):
+    # Invented addresses.
+    docs = spark.range(60_000).selectExpr(
+        "id as doc_id",
+        "if(id = 777, 'call jane [at] example.org', 'a' || id || '@example.com') as text")
+    found = personal_data.find_personal_data(docs).where("doc_id = 777").first()
+    assert found.spans == "email:5:26"
+
+
 def test_weak_secrets_need_company(spark):
     # Invented credentials.
     key = "abcDEF123456789012345678"
