@@ -2,16 +2,19 @@
 
 Strict formats are always reported. Beyond them, loose generators propose
 further spans, which may overlap. Boosted trees judge each proposal by its
-format and by the words around it. They learn from which proposals hold a
-strict match, and a threshold calibrated on those labels selects what is
-reported. All features are yes-or-no questions, so a proposal's features form
-one small number, and the trees score each such number once instead of each
-proposal. Everything runs as Spark expressions.
+format and by the words around it. Their examples of personal data are the
+strict matches, rewritten in place in the looser ways people use; the counter-
+examples are the proposals that nothing marks as personal. A threshold
+calibrated on those labels selects what is reported. All features are yes-or-no
+questions, so a proposal's features form one small number. The trees learn from
+the counts of these numbers over all documents, and score each number once
+instead of each proposal. Everything runs as Spark expressions.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from itertools import groupby
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -19,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelstar.llm.spans import (by_position, count_kind, digits, find_spans, span_list)
-from fuelstar.llm.storage import read_table, text_or_empty
+from fuelstar.llm.storage import read_table, stored, text_or_empty
 
 KINDS = ["email", "ip", "card", "phone"]
 LEAST_PRECISION = 0.9
@@ -35,6 +38,10 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 LOOSE_EMAIL = r"(?<![^\s<>(),;])[^\s@<>(),;]++(?:@|\x20?[\[(]at[\])]\x20?)[^\s@<>(),;]++"
 LOOSE_NUMBER = r"(?<![0-9A-Za-z])[+(]?[0-9](?:[\x20().-]{0,2}[0-9]){6,}+(?![0-9A-Za-z])"
+DOMAIN = r"(?:@|[\[(]at[\])]\x20?)[A-Za-z0-9-]+\.[A-Za-z]{2,}"
+# Kind of a strict match, what to replace in it, and by what.
+LOOSE_FORMS = [(0, "@", " [at] "), (3, r"\A\+", ""),
+               (3, r"\A\+(?:[0-9]{1,3}[\x20().-]+)?|[()]", "")]
 
 
 def strict_spans(text: Column) -> Column:
@@ -56,74 +63,97 @@ def features(text: Column, span: Column) -> list[Column]:
     first = F.greatest(span["start"] - CONTEXT_CHARACTERS, F.lit(0))
     before = F.lower(F.substring(text, first + 1, span["start"] - first))
     number = F.length(digits(found))
-    return [span["kind"] == 0, found.rlike(r"@[A-Za-z0-9-]+\.[A-Za-z]{2,}"),
+    return [span["kind"] == 0, found.rlike(DOMAIN),
             found.startswith("+"), found.rlike(r"[().]"), found.rlike(r"[0-9]{4}[ -]?[0-9]{4}"),
             number >= 9, number >= 12, number > 15, number > 19,
             before.rlike("mail|phone|tel|call|contact|card|address|kontakt|correo")]
 
 
+def code(text: Column, span: Column) -> Column:
+    """The features of a proposal as binary digits."""
+    return reduce(lambda a, b: a + b, (F.coalesce(asked, F.lit(False)).cast("int") * (1 << i)
+                                       for i, asked in enumerate(features(text, span))))
+
+
 def proposals(text: Column, strict: Column) -> Column:
-    """Loose spans with ``code`` (their features as binary digits) and ``hit`` (whether a
-    strict span lies inside)."""
-    loose = F.concat(find_spans(text, LOOSE_EMAIL, 0), find_spans(text, LOOSE_NUMBER, 3))
+    """Loose spans that overlap no strict one, with their ``code``."""
+    loose = F.filter(
+        F.concat(find_spans(text, LOOSE_EMAIL, 0), find_spans(text, LOOSE_NUMBER, 3)),
+        lambda span: ~F.exists(strict, lambda s: (s["start"] < span["end"])
+                               & (s["end"] > span["start"])))
     return F.transform(loose, lambda span: F.struct(
-        span["start"], span["end"], span["kind"], span["found"],
-        reduce(lambda a, b: a + b, (F.coalesce(asked, F.lit(False)).cast("int") * (1 << i)
-                                    for i, asked in enumerate(features(text, span))))
-        .alias("code"),
-        F.exists(strict, lambda s: (s["start"] < span["end"]) & (s["end"] > span["start"]))
-        .alias("hit")))
+        span["start"], span["end"], span["kind"], span["found"], code(text, span).alias("code")))
+
+
+def example_codes(text: Column, strict: Column) -> Column:
+    """Codes that the strict spans would have if they were written loosely."""
+    def rewritten(kind: int, pattern: str, into: str) -> Column:
+        return F.transform(F.filter(strict, lambda s: s["kind"] == kind), lambda s: F.struct(
+            s["start"], s["kind"], F.regexp_replace(s["found"], pattern, into).alias("found")))
+
+    return F.transform(F.concat(*(rewritten(*form) for form in LOOSE_FORMS)),
+                       lambda span: code(text, span))
 
 
-def learn_codes(docs: DataFrame) -> list[int]:
+def learn_codes(found: DataFrame) -> list[int]:
     """Feature codes whose proposals are to be reported.
 
-    The trees learn from the counts of the codes over all documents; the threshold is the lowest at which ``LEAST_PRECISION`` of the selected proposals hold a strict span.
+    ``found`` has the ``proposals`` and ``example_codes`` of all documents. Proposals with a
+    domain or a telling word before them may well be personal data: they are scored, but
+    are no counterexamples. The threshold is the lowest at which ``LEAST_PRECISION`` of the
+    labelled codes are examples.
     """
-    texts = docs.select(text_or_empty().alias("text"))
-    found = texts.select("text", strict_spans(F.col("text")).alias("strict")) \
-        .select(F.explode(proposals(F.col("text"), F.col("strict"))).alias("p"))
-    counts = found.groupBy("p.code", F.col("p.hit").cast("double").alias("label")) \
-        .agg(F.count("*").cast("double").alias("weight"))
+    codes = found.select(F.explode("example_codes").alias("code"), F.lit(1.0).alias("label")) \
+        .unionAll(found.select(F.explode("proposals.code").alias("code"), F.lit(0.0)))
     width = len(features(F.lit(""), F.struct(F.lit(0).alias("start"), F.lit(0).alias("kind"),
                                              F.lit("").alias("found"))))
     answers = F.array(*(F.expr(f"cast((code >> {i}) & 1 as double)") for i in range(width)))
-    table = counts.withColumn("features", array_to_vector(answers)).cache()
-    if table.select("label").distinct().count() < 2:
-        codes = [row.code for row in table.where("label = 1").collect()]
-    else:
-        model = GBTClassifier(maxIter=8, maxDepth=3, weightCol="weight", seed=7).fit(table)
-        scored = model.transform(table).select(
-            "code", "label", "weight", vector_to_array("probability")[1].alias("score")) \
-            .orderBy(F.desc("score"), "code").collect()
-        codes = _calibrated(scored)
+    telling = F.col("code").bitwiseAND(1 << 1 | 1 << width - 1) != 0
+    table = codes.groupBy("code", "label").agg(F.count("*").cast("double").alias("weight")) \
+        .withColumn("weight", F.when((F.col("label") == 0) & telling, 0.0)
+                    .otherwise(F.col("weight"))) \
+        .withColumn("features", array_to_vector(answers)).cache()
+    labelled = table.where("weight > 0")
+    labels = {row.label for row in labelled.select("label").distinct().collect()}
+    if labels == {0.0, 1.0}:
+        model = GBTClassifier(maxIter=8, maxDepth=3, weightCol="weight", seed=7).fit(labelled)
+        chosen = _calibrated(model.transform(table).select(
+            "code", "label", "weight", vector_to_array("probability")[1].alias("score"))
+            .orderBy(F.desc("score"), "code").collect())
+    else:  # nothing speaks against the examples and telling proposals, or nothing for any
+        chosen = sorted({row.code for row in table.collect()}) if 1.0 in labels else []
     table.unpersist()
-    return codes
+    return chosen
 
 
 def _calibrated(scored: list) -> list[int]:
-    """Codes above the lowest score at which the selection is still precise enough."""
+    """Codes from the lowest score at which both the selection and what this score adds to
+    it are precise enough."""
     hits = total = 0.0
     threshold = float("inf")
-    for at, row in enumerate(scored):
-        hits, total = hits + row.label * row.weight, total + row.weight
-        last_of_score = at + 1 == len(scored) or scored[at + 1].score < row.score
-        if last_of_score and hits >= LEAST_PRECISION * total:
-            threshold = row.score
+    for score, rows in groupby(scored, key=lambda row: row.score):
+        level = [(row.label * row.weight, row.weight) for row in rows]
+        new_hits, new = (sum(column) for column in zip(*level))
+        hits, total = hits + new_hits, total + new
+        if new and new_hits >= LEAST_PRECISION * new and hits >= LEAST_PRECISION * total:
+            threshold = score
     return sorted({row.code for row in scored if row.score >= threshold})
 
 
-def with_personal_data(docs: DataFrame, codes: list[int]) -> DataFrame:
-    """``docs`` with ``strict_spans`` and ``personal_spans``: all strict spans, and the
-    selected proposals that overlap none of them."""
-    text = text_or_empty()
-    chosen = F.array(*map(F.lit, codes)).cast("array<int>")
+def with_personal_data(docs: DataFrame, kept: list[str]) -> DataFrame:
+    """The ``kept`` columns of ``docs`` with ``strict_spans`` and ``personal_spans``: all strict
+    spans, and the selected proposals, which overlap none of them."""
+    text, strict = F.col("_text"), F.col("strict_spans")
+    found = stored(
+        docs.withColumn("_text", text_or_empty()).withColumn("strict_spans", strict_spans(text))
+        .select(*kept, "strict_spans", proposals(text, strict).alias("proposals"),
+                example_codes(text, strict).alias("example_codes")), "personal_parts")
+    chosen = F.array(*map(F.lit, learn_codes(found))).cast("array<int>")
     added = F.transform(
-        F.filter(proposals(text, F.col("strict_spans")),
-                 lambda p: ~p["hit"] & F.array_contains(chosen, p["code"])),
+        F.filter("proposals", lambda p: F.array_contains(chosen, p["code"])),
         lambda p: F.struct(p["start"], p["end"], p["kind"], p["found"]))
-    return docs.withColumn("strict_spans", strict_spans(text)) \
-        .withColumn("personal_spans", by_position(F.concat("strict_spans", added)))
+    return found.withColumn("personal_spans", by_position(F.concat("strict_spans", added))) \
+        .drop("proposals", "example_codes")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -132,7 +162,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     Null texts count as empty and have no spans; rows with equal ids each keep their row;
     further columns are ignored.
     """
-    found = with_personal_data(docs.select("doc_id", "text"), learn_codes(docs))
+    found = with_personal_data(docs, ["doc_id"])
     strict = F.col("strict_spans")
     return found.select(
         "doc_id", *(count_kind(strict, i).alias(f"n_{kind}") for i, kind in enumerate(KINDS)),
@@ -161,7 +191,7 @@ def redact(docs: DataFrame) -> DataFrame:
         return F.concat(F.array_join(done["parts"], ""),
                         F.substring(text, done["at"] + 1, F.length(text)))
 
-    found = with_personal_data(docs, learn_codes(docs))
+    found = with_personal_data(docs, docs.columns)
     cleaned = F.when(F.size("personal_spans") > 0,
                      F.aggregate("personal_spans", start, replace, join)).otherwise(text)
     changed = {"text": cleaned}

@@ -78,6 +78,17 @@ def test_personal_data_of_a_rare_form_in_a_large_table(spark):
     assert found.spans == "email:5:26"
 
 
+def test_personal_data_in_loose_formats(spark):
+    # Invented addresses and numbers; the long ones are no card numbers.
+    plain = [(i, f"lorem a{i}@example.com ipsum +1 (222) 555-{1000 + i} dolor") for i in range(60)]
+    junk = [(100 + i, f"lorem {5000677111630122 + 10 * i} ipsum") for i in range(40)]
+    loose = [(200, "call 555-123-4567"), (201, "jane [at] example.org"), (202, "lorem a@b")]
+    docs = spark.createDataFrame(plain + junk + loose, "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in personal_data.find_personal_data(docs).collect()}
+    assert found[200] == "phone:5:17" and found[201] == "email:0:21"
+    assert sum(found[i] == "" for i, _ in junk) >= 30
+
+
 def test_weak_secrets_need_company(spark):
     # Invented credentials.
     key = "abcDEF123456789012345678"
