@@ -47,11 +47,11 @@ def weak_spans(text: Column) -> Column:
 def linked_parts(found: DataFrame) -> DataFrame:
     """``row, linked``: the weak spans of each row that stand near a part of another role.
 
-    Access keys count as identifiers here.
+    Strict spans take part too: access keys as identifiers, the others as keys.
     """
-    keys = F.filter("strict_spans", lambda s: s["kind"] == 1)
-    parts = found.select("row", F.explode(F.concat("weak_spans", keys)).alias("span")) \
-        .withColumn("role", F.when(F.col("span.kind") == 1, 3).otherwise(F.col("span.kind"))) \
+    parts = found.select("row", F.explode(F.concat("weak_spans", "strict_spans")).alias("span")) \
+        .withColumn("role", F.when(F.col("span.kind") == 1, 3)
+                    .when(F.col("span.kind") < 3, 4).otherwise(F.col("span.kind"))) \
         .withColumn("cell", F.expr(f"span.start div {SCOPE}"))
     others = parts.select(
         F.col("row").alias("other_row"), F.col("role").alias("other_role"),

@@ -98,6 +98,15 @@ def test_weak_secrets_need_company(spark):
     assert found == {1: "identifier:0:8,key:9:33,assign:34:53", 2: "", 3: "", 4: ""}
 
 
+def test_weak_secrets_beside_strict_ones(spark):
+    # Invented credentials.
+    docs = spark.createDataFrame(
+        [(1, "user=bob password=hunter2hunter2"), (2, "http://db.example token = " + "0a" * 20),
+         (3, "user=bob " + "0a" * 20)], "doc_id long, text string")
+    found = {r.doc_id: r.spans.split(",")[0] for r in secrets.find_secrets(docs).collect()}
+    assert found == {1: "identifier:0:8", 2: "endpoint:0:17", 3: "identifier:0:8"}
+
+
 def test_toxicity_on_held_out_rows(spark):
     rng = random.Random(1)
     rows = []
