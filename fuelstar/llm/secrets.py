@@ -4,7 +4,7 @@ These strict formats are always reported. Weaker parts of a credential are an
 account identifier, a random-looking key and an endpoint. Alone each is mostly
 harmless, so they are reported only where parts of different roles stand
 within ``SCOPE`` characters of each other, which an interval join finds: parts
-meet by document and by cell of the text, then by distance. Everything runs as
+meet by document and by cell of the text, then by the gap between them. Everything runs as
 Spark expressions.
 """
 
@@ -47,24 +47,34 @@ def weak_spans(text: Column) -> Column:
 def linked_parts(found: DataFrame) -> DataFrame:
     """``row, linked``: the weak spans of each row that stand near a part of another role.
 
-    Strict spans take part too: access keys as identifiers, the others as keys.
+    Strict spans take part too: access keys as identifiers, the others as keys. Near means
+    that the gap between the end of one span and the start of the next is small, so only
+    the two edges of a span enter the join, however long it is.
     """
     parts = found.select("row", F.explode(F.concat("weak_spans", "strict_spans")).alias("span")) \
         .withColumn("role", F.when(F.col("span.kind") == 1, 3)
-                    .when(F.col("span.kind") < 3, 4).otherwise(F.col("span.kind"))) \
-        .withColumn("cell", F.expr(f"span.start div {SCOPE}"))
-    others = parts.select(
+                    .when(F.col("span.kind") < 3, 4).otherwise(F.col("span.kind")))
+
+    def edge(at: str, is_end: bool) -> Column:
+        return F.struct(F.col(at).alias("at"), F.lit(is_end).alias("is_end"))
+
+    edges = parts.withColumn("edge", F.explode(F.array(edge("span.start", False),
+                                                       edge("span.end", True)))) \
+        .select("row", "role", "span", "edge.*").withColumn("cell", F.expr(f"at div {SCOPE}"))
+    # A span's end meets the starts in its own cell and the next one, its start the ends in
+    # its own and the one before.
+    others = edges.select(
         F.col("row").alias("other_row"), F.col("role").alias("other_role"),
-        F.col("span.start").alias("other_start"), F.col("span.end").alias("other_end"),
-        F.explode(F.array(F.col("cell") - 1, F.col("cell"), F.col("cell") + 1))
+        F.col("at").alias("other_at"), F.col("is_end").alias("other_is_end"),
+        F.explode(F.array("cell", F.col("cell") + F.when(F.col("is_end"), 1).otherwise(-1)))
         .alias("other_cell")).distinct()
+    gap = F.when(F.col("is_end"), F.col("other_at") - F.col("at")) \
+        .otherwise(F.col("at") - F.col("other_at"))
     near = (F.col("row") == F.col("other_row")) & (F.col("cell") == F.col("other_cell")) \
-        & (F.col("role") != F.col("other_role")) \
-        & (F.abs(F.col("span.start") - F.col("other_start")) <= SCOPE) \
-        & ((F.col("span.end") <= F.col("other_start"))
-           | (F.col("other_end") <= F.col("span.start")))
-    return parts.where("span.kind > 2").join(others, near, "left_semi") \
-        .groupBy("row").agg(F.collect_list("span").alias("linked"))
+        & (F.col("is_end") == ~F.col("other_is_end")) \
+        & (F.col("role") != F.col("other_role")) & gap.between(0, SCOPE)
+    return edges.where("span.kind > 2").join(others, near, "left_semi") \
+        .groupBy("row").agg(F.collect_set("span").alias("linked"))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:

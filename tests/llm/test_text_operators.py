@@ -107,6 +107,18 @@ def test_weak_secrets_beside_strict_ones(spark):
     assert found == {1: "identifier:0:8", 2: "endpoint:0:17", 3: "identifier:0:8"}
 
 
+def test_weak_secrets_beside_long_ones(spark):
+    # Invented credentials; the gap between the parts counts, not their length.
+    key, url = "aB1" * 300, "http://db.example/" + "x" * 700
+    docs = spark.createDataFrame(
+        [(1, f"{key} user=bob"), (2, f"{url} user=bob"), (3, f"user=bob {url}"),
+         (4, "user=bob" + " " * 200 + key), (5, "user=bob" + " " * 201 + key)],
+        "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in secrets.find_secrets(docs).collect()}
+    assert found == {1: "key:0:900,identifier:901:909", 2: "endpoint:0:718,identifier:719:727",
+                     3: "identifier:0:8,endpoint:9:727", 4: "identifier:0:8,key:208:1108", 5: ""}
+
+
 def test_toxicity_on_held_out_rows(spark):
     rng = random.Random(1)
     rows = []
