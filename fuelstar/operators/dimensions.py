@@ -14,8 +14,6 @@ products, units, weeks or places, never price observations.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -188,55 +186,128 @@ def build_dim_municipio(members: DataFrame, dim_estado: DataFrame,
     )
 
 
-@dataclass
+def _names(members: DataFrame, kind: str) -> DataFrame:
+    """Each spelling of a kind of place once, with its parent's, and their normalized forms."""
+    return members.where((F.col("kind") == kind) & F.col("a").isNotNull()).select(
+        "a", "b", normalize_text("a").alias("a_key"), normalize_text("b").alias("b_key"))
+
+
+def _states_by_key(dim_estado: DataFrame) -> DataFrame:
+    return dim_estado.select(normalize_text("estado_descricao").alias("a_key"), "estado_id",
+                             "regiao_id")
+
+
+def build_state_names(members: DataFrame, dim_estado: DataFrame) -> DataFrame:
+    """``estado, estado_id, regiao_id``: the states that each spelling in silver stands for.
+
+    Names are normalized here, once per spelling, so the facts join on the text as it is.
+    """
+    spellings = _names(members, "estado").select(F.col("a").alias("estado"), "a_key").distinct()
+    return spellings.join(_states_by_key(dim_estado), "a_key").drop("a_key")
+
+
+def build_municipality_names(members: DataFrame, dim_municipio: DataFrame) -> DataFrame:
+    """``municipio`` and the ids of every municipality of that name, whatever its state."""
+    spellings = _names(members, "municipio").select(F.col("a").alias("municipio"), "a_key")
+    places = dim_municipio.select(normalize_text("municipio_descricao").alias("a_key"),
+                                  "municipio_id", "estado_id", "regiao_id", "is_capital")
+    return spellings.distinct().join(places, "a_key").drop("a_key")
+
+
+def build_municipality_state_names(members: DataFrame, dim_municipio: DataFrame,
+                                   dim_estado: DataFrame) -> DataFrame:
+    """``municipio, estado`` and the ids of the municipalities of that name in that state."""
+    spellings = _names(members, "municipio").where(F.col("b").isNotNull()).select(
+        F.col("a").alias("municipio"), F.col("b").alias("estado"), "a_key", "b_key")
+    states = _states_by_key(dim_estado).select("estado_id", F.col("a_key").alias("b_key"))
+    places = dim_municipio.select(normalize_text("municipio_descricao").alias("a_key"),
+                                  "municipio_id", "estado_id", "regiao_id", "is_capital")
+    return spellings.join(places.join(states, "estado_id"), ["a_key", "b_key"]) \
+        .drop("a_key", "b_key")
+
+
+NAME_TABLES = ["state_names", "municipality_names", "municipality_state_names"]
+
+# Tables that have to exist before another one is built.
+_PARENTS = {
+    "dim_estado": ["dim_regiao"], "dim_municipio": ["dim_estado"], "state_names": ["dim_estado"],
+    "municipality_names": ["dim_municipio"],
+    "municipality_state_names": ["dim_municipio", "dim_estado"],
+}
+# Each takes the members of silver and the parents.
+_BUILDERS = {
+    "dim_produto": build_dim_produto, "dim_unidade": build_dim_unidade,
+    "dim_tempo": build_dim_tempo, "dim_pais": build_dim_pais, "dim_regiao": build_dim_regiao,
+    "dim_estado": build_dim_estado, "dim_municipio": build_dim_municipio,
+    "state_names": build_state_names, "municipality_names": build_municipality_names,
+    "municipality_state_names": build_municipality_state_names,
+}
+
+
 class Dimensions:
-    """The eight dimensions, materialized, with their row counts."""
+    """The eight dimensions and the dictionaries of place names, with their row counts.
 
-    tables: dict[str, Lookup]
+    A table is built and stored when it is first used, so a job pays only for those it
+    needs. All are built from the same stored members of silver.
+    """
+
+    def __init__(self, tables: dict[str, Lookup], members: DataFrame | None = None,
+                 capitals: list[str] | None = None):
+        self._tables = dict(tables)
+        self._members = members
+        self._capitals = capitals
+
+    @property
+    def tables(self) -> dict[str, Lookup]:
+        self.prepare(*DIMENSION_NAMES, *NAME_TABLES)
+        return self._tables
+
+    def prepare(self, *names: str) -> None:
+        """Build those of the named tables that are missing, together where they can be."""
+        for name in names:
+            if name not in self._tables:
+                self.prepare(*_PARENTS.get(name, []))
+        missing = [name for name in dict.fromkeys(names) if name not in self._tables]
+        self._tables.update(materialize({name: self._build(name) for name in missing}))
+
+    def _build(self, name: str) -> DataFrame:
+        if name == "dim_mes":
+            return build_dim_mes(self._members.sparkSession)
+        parents = [self.side(parent) for parent in _PARENTS.get(name, [])]
+        options = [self._capitals] if name == "dim_municipio" else []
+        return _BUILDERS[name](self._members, *parents, *options)
+
+    def replaced(self, tables: dict[str, DataFrame]) -> Dimensions:
+        """These dimensions with some tables read from elsewhere, such as from where they
+        were stored; they must hold the same rows."""
+        return Dimensions({**self._tables, **{name: Lookup(df, self.count(name))
+                                              for name, df in tables.items()}},
+                          self._members, self._capitals)
+
+    def _lookup(self, name: str) -> Lookup:
+        self.prepare(name)
+        return self._tables[name]
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.tables[name].df
+        return self._lookup(name).df
 
     def side(self, name: str) -> DataFrame:
         """Join side for a lookup: broadcast when its checked size allows."""
-        return self.tables[name].side()
+        return self._lookup(name).side()
 
     def count(self, name: str) -> int:
-        return self.tables[name].n_rows
+        return self._lookup(name).n_rows
 
     def bounded_side(self, df: DataFrame, bound: str) -> DataFrame:
-        """Join side derived from a dimension and no larger than it.
+        """Join side derived from a table and no larger than it.
 
-        Broadcast under the same size check as the dimension ``bound``.
+        Broadcast under the same size check as the table ``bound``.
         """
         return F.broadcast(df) if self.count(bound) <= BROADCAST_MAX_ROWS else df
 
-    def estado_by_name(self) -> DataFrame:
-        """dim_estado rows keyed by the normalized state name."""
-        return self.side("dim_estado").select(
-            normalize_text("estado_descricao").alias("_estado_key"),
-            "estado_id", "regiao_id")
-
 
 def build_dimensions(spark: SparkSession, silver_clean: DataFrame,
                      capitals: list[str] | None = None) -> Dimensions:
-    """Build and materialize all eight dimensions from clean silver."""
+    """The dimensions of clean silver, whose members are found and stored now."""
     members = materialize({"members": dimension_members(silver_clean)})["members"].df
-    first = materialize({
-        "dim_produto": build_dim_produto(members),
-        "dim_unidade": build_dim_unidade(members),
-        "dim_tempo": build_dim_tempo(members),
-        "dim_mes": build_dim_mes(spark),
-        "dim_pais": build_dim_pais(members),
-        "dim_regiao": build_dim_regiao(members),
-    })
-    estado = materialize({"dim_estado": build_dim_estado(members, first["dim_regiao"].side())})
-    municipio = materialize({"dim_municipio": build_dim_municipio(
-        members, estado["dim_estado"].side(), capitals)})
-    tables = {**first, **estado, **municipio}
-    return Dimensions({name: tables[name] for name in DIMENSION_NAMES})
-
-
-def dimensions_from_tables(tables: dict[str, DataFrame]) -> Dimensions:
-    """Wrap already stored (reloaded) dimensions as lookups."""
-    return Dimensions({name: lk for name, lk in materialize(tables).items()})
+    return Dimensions({}, members, capitals)

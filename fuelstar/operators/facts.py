@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fuelstar.functions.text import normalize_text
 from fuelstar.operators.dimensions import Dimensions
 
 KEY_COLUMNS = ["data_inicial", "data_final", "ano", "mes_id", "semana",
@@ -75,6 +74,7 @@ def with_common_lookups(silver: DataFrame, dims: Dimensions) -> DataFrame:
     Unmatched lookups leave nulls. The week matches null to null, because the
     week dimension keeps null date pairs as members.
     """
+    dims.prepare("dim_produto", "dim_unidade", "dim_tempo")
     produto = dims.side("dim_produto").select(
         F.col("produto_descricao").alias("_produto"), "produto_id")
     unidade = dims.side("dim_unidade").select(
@@ -130,24 +130,13 @@ def fato_precos_municipio(silver_clean: DataFrame, dims: Dimensions, grain: str
     region and capital flag.
     """
     rows = _by_grain(silver_clean, "fato_precos_municipio", grain)
-    rows = with_common_lookups(rows, dims).withColumns({
-        "_estado_key": normalize_text("estado"),
-        "_municipio_key": normalize_text("municipio"),
-    })
-    states = dims.estado_by_name().select("_estado_key")
-    rows = rows.join(states, "_estado_key", "left")
-    muni = dims.side("dim_municipio").select(
-        normalize_text("municipio_descricao").alias("_municipio_key"),
-        "municipio_id", "estado_id", "regiao_id", "is_capital")
+    rows = with_common_lookups(rows, dims)
+    states = dims.side("state_names").select("estado")
+    rows = rows.join(states, "estado", "left")
     if match == "name":
-        rows = rows.join(muni, "_municipio_key", "left")
+        rows = rows.join(dims.side("municipality_names"), "municipio", "left")
     elif match == "name_state":
-        estado_names = dims.side("dim_estado").select(
-            "estado_id", normalize_text("estado_descricao").alias("_estado_key"))
-        # One row per municipality at most (estado_id is unique in dim_estado).
-        muni_keyed = dims.bounded_side(muni.join(estado_names, "estado_id", "inner"),
-                                       "dim_municipio")
-        rows = rows.join(muni_keyed, ["_municipio_key", "_estado_key"], "left")
+        rows = rows.join(dims.side("municipality_state_names"), ["municipio", "estado"], "left")
     else:
         raise ValueError(f"unknown match {match!r}; use 'name' or 'name_state'")
     rows = rows.na.drop(subset=["regiao_id", "estado_id", "municipio_id"])
@@ -158,8 +147,7 @@ def fato_precos_municipio(silver_clean: DataFrame, dims: Dimensions, grain: str
 def fato_precos_estado(silver_clean: DataFrame, dims: Dimensions, grain: str = "all") -> DataFrame:
     """Weekly prices per state: rows whose normalized state name is a dimension member."""
     rows = _by_grain(silver_clean, "fato_precos_estado", grain)
-    rows = with_common_lookups(rows, dims).withColumn("_estado_key", normalize_text("estado"))
-    rows = rows.join(dims.estado_by_name(), "_estado_key", "inner")
+    rows = with_common_lookups(rows, dims).join(dims.side("state_names"), "estado", "inner")
     return _aggregate(rows, "fato_precos_estado")
 
 
@@ -196,15 +184,14 @@ def combined_facts(silver_clean: DataFrame, dims: Dimensions) -> DataFrame:
     The splits equal ``fato_precos_estado``, ``fato_precos_regiao`` and
     ``fato_precos_pais``.
     """
-    rows = with_common_lookups(silver_clean, dims).withColumn(
-        "_estado_key", normalize_text("estado"))
+    rows = with_common_lookups(silver_clean, dims)
     states = dims.bounded_side(
-        dims["dim_estado"].groupBy(normalize_text("estado_descricao").alias("_estado_key")).agg(
+        dims["state_names"].groupBy("estado").agg(
             F.collect_list(F.struct("regiao_id", "estado_id")).alias("_states")),
-        "dim_estado")
+        "state_names")
     regions = dims.side("dim_regiao").select(
         F.col("regiao_descricao").alias("regiao"), F.col("regiao_id").alias("_own_regiao"))
-    rows = rows.join(states, "_estado_key", "left").join(regions, "regiao", "left")
+    rows = rows.join(states, "estado", "left").join(regions, "regiao", "left")
     null_id = F.lit(None).cast("long")
     grains = F.concat(
         F.array(F.struct(F.lit("pais").alias("grain"), null_id.alias("regiao_id"),

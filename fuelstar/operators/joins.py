@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fuelstar.session import run_dir
-from fuelstar.sources.sinks import write_all
+from fuelstar.sources.sinks import write_all, write_measured
 
 # Largest lookup table (in rows) that is shipped to every executor. A survey
 # dimension holds products, units, weeks, regions, states or municipalities,
@@ -30,7 +30,7 @@ class Lookup:
 
 
 def materialize(tables: dict[str, DataFrame], persist: bool = True) -> dict[str, Lookup]:
-    """Count small tables, by default after storing each in a new folder.
+    """Count small tables, by default while storing each in a new folder.
 
     Stored tables outlive a lost executor, hold no executor memory and show
     the input as it was when they were built. ``persist=False`` only measures
@@ -39,15 +39,14 @@ def materialize(tables: dict[str, DataFrame], persist: bool = True) -> dict[str,
     """
     if not tables:
         return {}
-    held = dict(tables)
-    if persist:
-        spark = next(iter(tables.values())).sparkSession
-        folder = run_dir(spark, "lookups")
-        write_all([lambda n=name, df=df: df.write.parquet(f"{folder}/{n}")
-                   for name, df in tables.items()])
-        held = {name: spark.read.schema(df.schema).parquet(f"{folder}/{name}")
-                for name, df in tables.items()}
-    counts = reduce(DataFrame.unionAll, (df.agg(F.lit(name).alias("name"), F.count(F.lit(1)))
-                                         for name, df in held.items()))
-    n_by_name = dict(map(tuple, counts.collect()))
-    return {name: Lookup(df, n_by_name[name]) for name, df in held.items()}
+    if not persist:
+        counts = reduce(DataFrame.unionAll, (df.agg(F.lit(name), F.count(F.lit(1)))
+                                             for name, df in tables.items()))
+        n_by_name = dict(map(tuple, counts.collect()))
+        return {name: Lookup(df, n_by_name[name]) for name, df in tables.items()}
+    spark = next(iter(tables.values())).sparkSession
+    folder = run_dir(spark, "lookups")
+    written = write_all([lambda n=name, df=df: write_measured(df, f"{folder}/{n}")
+                         for name, df in tables.items()])
+    return {name: Lookup(spark.read.schema(df.schema).parquet(f"{folder}/{name}"), seen["n_rows"])
+            for (name, df), seen in zip(tables.items(), written)}

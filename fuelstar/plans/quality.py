@@ -19,7 +19,9 @@ from fuelstar.operators import facts as fact_ops
 from fuelstar.operators.dimensions import (DIMENSION_DESCRIPTIONS, DIMENSION_IDS, DIMENSION_NAMES,
                                            Dimensions)
 from fuelstar.plans.star import (STAR_CTES_SQL, fato_estado_sql, fato_municipio_sql, fato_pais_sql,
-                                 fato_regiao_sql, load_model, norm_sql)
+                                 fato_regiao_sql, load_model, norm_sql, write_star_schema)
+from fuelstar.session import run_dir
+from fuelstar.sources.sinks import GoldStore
 from fuelstar.sources.tables import clean_silver, read_silver
 
 SURVEY_SHEETS = ["CAPITAIS", "MUNICIPIOS", "ESTADOS", "REGIOES", "BRASIL"]
@@ -139,35 +141,22 @@ def gold_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_star(spark, dims)
 
 
-def table_counts(spark: SparkSession, silver_raw: DataFrame, dims: Dimensions,
-                 facts: dict[str, DataFrame]) -> DataFrame:
-    frames = [silver_raw.agg(F.count(F.lit(1)).alias("value")).select(
-        F.lit("rows:silver_prices").alias("metric"), "value")]
-    frames.append(spark.range(1).select(F.lit("columns:silver_prices").alias("metric"),
-                                        F.lit(len(silver_raw.columns)).cast("long").alias("value")))
-    for name in DIMENSION_NAMES:
-        frames.append(dims[name].agg(F.count(F.lit(1)).alias("value")).select(
-            F.lit("rows:" + name).alias("metric"), "value"))
-    for name, fact in facts.items():
-        frames.append(fact.agg(F.count(F.lit(1)).alias("value")).select(
-            F.lit("rows:" + name).alias("metric"), "value"))
-    frames.append(facts["fato_precos_regiao"].agg(
-        F.count_distinct("regiao_id").alias("value")).select(
-        F.lit("distinct_regions:fato_precos_regiao").alias("metric"), "value"))
-    frames.append(facts["fato_precos_pais"].agg(
-        F.count_distinct("pais_id").alias("value")).select(
-        F.lit("distinct_countries:fato_precos_pais").alias("metric"), "value"))
-    frames.append(dims["dim_municipio"].agg(
-        F.coalesce(F.sum("is_capital"), F.lit(0)).cast("long").alias("value")).select(
-        F.lit("capitals:dim_municipio").alias("metric"), "value"))
-    return _union(frames).select("metric", F.col("value").cast("long").alias("value"))
+def star_counts(spark: SparkSession, silver: DataFrame,
+                measures: dict[str, dict[str, int]]) -> DataFrame:
+    """``metric, value`` of silver and of the measures taken while the star schema was written."""
+    rows = [("columns:silver_prices", len(silver.columns)), ("rows:silver_prices", silver.count())]
+    rows += [(f"rows:{name}", seen["n_rows"]) for name, seen in measures.items()]
+    rows += [("distinct_regions:fato_precos_regiao", measures["fato_precos_regiao"]["regions"]),
+             ("distinct_countries:fato_precos_pais", measures["fato_precos_pais"]["countries"]),
+             ("capitals:dim_municipio", measures["dim_municipio"]["capitals"])]
+    return spark.createDataFrame(rows, "metric string, value bigint")
 
 
 def gold_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts per table and the other summary figures of the model job."""
     silver, dims = load_model(spark, data_dir)
-    facts = {name: b(silver, dims) for name, b in fact_ops.FACT_BUILDERS.items()}
-    return table_counts(spark, read_silver(spark, data_dir), dims, facts)
+    store = GoldStore(spark, run_dir(spark, "counted_star"))
+    return star_counts(spark, read_silver(spark, data_dir), write_star_schema(silver, store, dims))
 
 
 def fact_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -191,37 +180,30 @@ LOOKUP_SHEETS = {
 
 
 def unmatched_values(silver_raw: DataFrame, dims: Dimensions) -> DataFrame:
-    silver = silver_raw.select(
-        "sheet", "estado", "municipio", "produto", "unidade_medida",
-        F.col("regiao").alias("regiao_raw"), clear_null_tokens("regiao").alias("regiao"),
-        clear_null_tokens("estado").alias("_estado"),
-        clear_null_tokens("municipio").alias("_municipio"),
-        clear_null_tokens("produto").alias("_produto"),
-        clear_null_tokens("unidade_medida").alias("_unidade"))
-    estado_keys = dims.bounded_side(dims["dim_estado"].select(
-        normalize_text("estado_descricao").alias("_k")).distinct(), "dim_estado")
-    muni_keys = dims.bounded_side(dims["dim_municipio"].select(
-        normalize_text("municipio_descricao").alias("_k")).distinct(), "dim_municipio")
-    regiao_keys = dims.side("dim_regiao").select(F.col("regiao_descricao").alias("_k"))
-    produto_keys = dims.side("dim_produto").select(F.col("produto_descricao").alias("_k"))
-    unidade_keys = dims.side("dim_unidade").select(F.col("unidade_descricao").alias("_k"))
-    specs = [
-        ("estado", "estado", normalize_text("_estado"), estado_keys),
-        ("municipio", "municipio", normalize_text("_municipio"), muni_keys),
-        ("regiao", "regiao_raw", F.col("regiao"), regiao_keys),
-        ("produto", "produto", F.col("_produto"), produto_keys),
-        ("unidade", "unidade_medida", F.col("_unidade"), unidade_keys),
-    ]
-    frames = []
-    for lookup, raw, key, keys in specs:
-        rows = silver
-        if LOOKUP_SHEETS[lookup]:
-            rows = rows.where(F.col("sheet").isin(LOOKUP_SHEETS[lookup]))
-        rows = rows.select(F.col(raw).alias("value"), key.alias("_key"))
-        missing = rows.join(keys, rows["_key"] == keys["_k"], "left_anti")
-        frames.append(missing.groupBy("value").agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(lookup).alias("lookup"), "value", "n_rows"))
-    return _union(frames)
+    """``lookup, value, n_rows`` of the values without a dimension row, from one scan.
+
+    Rows are counted per distinct value first, so names are normalized once per spelling.
+    """
+    columns = {"estado": "estado", "municipio": "municipio", "regiao": "regiao",
+               "produto": "produto", "unidade": "unidade_medida"}
+    looked_up = [F.when(F.col("sheet").isin(LOOKUP_SHEETS[lookup]) if LOOKUP_SHEETS[lookup]
+                        else F.lit(True), F.struct(F.lit(lookup).alias("lookup"),
+                                                   F.col(column).alias("value")))
+                 for lookup, column in columns.items()]
+    counted = silver_raw.select(F.explode(F.array_compact(F.array(*looked_up))).alias("v")) \
+        .groupBy("v.lookup", "v.value").agg(F.count(F.lit(1)).alias("n_rows"))
+    cleared = clear_null_tokens("value")
+    key = F.when(F.col("lookup").isin("estado", "municipio"), normalize_text(cleared)) \
+        .otherwise(cleared)
+    names = {"estado": normalize_text("estado_descricao"),
+             "municipio": normalize_text("municipio_descricao"),
+             "regiao": F.col("regiao_descricao"), "produto": F.col("produto_descricao"),
+             "unidade": F.col("unidade_descricao")}
+    dims.prepare(*(f"dim_{lookup}" for lookup in names))
+    known = _union([dims[f"dim_{lookup}"].select(F.lit(lookup).alias("lookup"), name.alias("_key"))
+                    for lookup, name in names.items()])
+    return counted.withColumn("_key", key).join(known, ["lookup", "_key"], "left_anti") \
+        .select("lookup", "value", "n_rows")
 
 
 def unmatched_lookups(spark: SparkSession, data_dir: str) -> DataFrame:

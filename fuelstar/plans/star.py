@@ -22,7 +22,7 @@ from fuelstar.sources.tables import clean_silver, read_silver
 
 
 def load_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dimensions]:
-    """Clean silver and its dimensions, built and stored anew."""
+    """Clean silver and its dimensions, which are built anew as the job uses them."""
     silver = clean_silver(read_silver(spark, data_dir))
     return silver, build_dimensions(spark, silver)
 
@@ -157,33 +157,53 @@ def named_state_prices(fact: DataFrame, dims: Dimensions) -> DataFrame:
                         *fact_ops.MEASURE_COLUMNS)
 
 
-def build_star_schema(spark: SparkSession, silver_clean: DataFrame, store: GoldStore,
-                      dims: Dimensions | None = None) -> DataFrame:
-    """Build all twelve tables into a new gold version and publish them together.
+def write_star_schema(silver_clean: DataFrame, store: GoldStore, dims: Dimensions,
+                      version: str | None = None,
+                      further: dict[str, DataFrame] | None = None) -> dict[str, dict[str, int]]:
+    """Write the twelve tables into a new gold version and publish them together.
 
-    Returns (table_name, n_rows) for each table, counted from what was stored.
+    The facts look their ids up in the dimensions as stored. ``further`` tables become part
+    of the same version. Returns each table's measures, taken while it was written.
     """
-    dims = dims or build_dimensions(spark, silver_clean)
-    store.begin()
+    store.begin(version)
+    dims.prepare(*DIMENSION_NAMES)
+    capitals = {"dim_municipio": {"capitals": F.sum("is_capital")}}
+    measures = dict(zip(DIMENSION_NAMES, write_all(
+        [lambda n=name: store.write(n, dims[n], **capitals.get(n, {}))
+         for name in DIMENSION_NAMES])))
+    dims = dims.replaced({name: store.table(name, DIMENSION_SCHEMAS[name])
+                          for name in DIMENSION_NAMES})
     # The three aggregated facts share one scan and one shuffle of silver.
     combined = fact_ops.combined_facts(silver_clean, dims).persist(StorageLevel.MEMORY_AND_DISK)
     facts = fact_ops.split_facts(combined)
     facts["fato_precos_municipio"] = fact_ops.fato_precos_municipio(silver_clean, dims)
-    writes = [lambda n=name: store.write(n, dims[n]) for name in DIMENSION_NAMES]
-    writes += [lambda n=name: store.write(n, facts[n], partition_by=["ano"])
-               for name in fact_ops.FACT_NAMES]
+    # Regions and countries are few, so a set of their ids stays small.
+    members = {"fato_precos_regiao": {"regions": F.size(F.collect_set("regiao_id"))},
+               "fato_precos_pais": {"countries": F.size(F.collect_set("pais_id"))}}
+    names = [*fact_ops.FACT_NAMES, *(further or {})]
     try:
-        write_all(writes)
+        measures |= dict(zip(names, write_all(
+            [lambda n=name: store.write(n, facts[n], partition_by=["ano"], **members.get(n, {}))
+             for name in fact_ops.FACT_NAMES]
+            + [lambda n=name: store.write(n, further[n]) for name in further or {}])))
     finally:
         combined.unpersist()
     store.publish()
-    counts = None
-    for name in DIMENSION_NAMES + fact_ops.FACT_NAMES:
-        schema = DIMENSION_SCHEMAS.get(name) or fact_ops.fact_schema(name)
-        one = store.table(name, schema).groupBy().count().select(
-            F.lit(name).alias("table_name"), F.col("count").cast("long").alias("n_rows"))
-        counts = one if counts is None else counts.unionByName(one)
-    return counts
+    return measures
+
+
+def build_star_schema(spark: SparkSession, silver_clean: DataFrame, store: GoldStore,
+                      dims: Dimensions | None = None) -> DataFrame:
+    """Build and publish the star schema; ``table_name, n_rows`` of its twelve tables."""
+    measures = write_star_schema(silver_clean, store, dims or build_dimensions(spark, silver_clean))
+    return row_counts(spark, measures)
+
+
+def row_counts(spark: SparkSession, measures: dict[str, dict[str, int]]) -> DataFrame:
+    """``table_name, n_rows`` out of the measures of a written star schema."""
+    return spark.createDataFrame([(name, measures[name]["n_rows"])
+                                  for name in DIMENSION_NAMES + fact_ops.FACT_NAMES],
+                                 "table_name string, n_rows bigint")
 
 
 def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,19 +9,17 @@ Reports over the log are grouped aggregations keyed by URL or path.
 from __future__ import annotations
 
 import datetime as dt
-import os
-import time
+import io
 import urllib.request
-import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import BooleanType
 
-from fuelstar.session import local_path
 from fuelstar.sources.tables import read_table
 
 WORKBOOK_TYPE = "application/vnd.openxmlformats"
@@ -53,6 +51,26 @@ def weekly_manifest(spark: SparkSession, as_of: str, start: str = FIRST_WEEK,
     return weeks.select(url.alias("url"), "week_start", "week_end")
 
 
+def series_bulletins(series: DataFrame, as_of: str, url_template: str) -> DataFrame:
+    """``url, week_start, week_end`` of each series' bulletins whose week ended before ``as_of``.
+
+    ``series`` has ``series``, ``first_week`` and ``last_week``, which is null while the series
+    goes on. The template names ``{year}`` (of the week's end), ``{start}``, ``{end}`` and
+    ``{series}``.
+    """
+    last = F.least("last_week", F.date_sub(F.lit(as_of).cast("date"), 7))
+    weeks = series.where(F.col("first_week") <= last).select("series", F.explode(F.sequence(
+        "first_week", last, F.expr("INTERVAL 7 DAYS"))).alias("week_start")) \
+        .withColumn("week_end", F.date_add("week_start", 6))
+    values = {"year": F.year("week_end").cast("string"), "start": F.col("week_start").cast("string"),
+              "end": F.col("week_end").cast("string"), "series": F.col("series")}
+    template = url_template
+    for place, name in enumerate(values, 1):
+        template = template.replace("{%s}" % name, f"%{place}$s")
+    return weeks.select(F.format_string(template, *values.values()).alias("url"),
+                        "week_start", "week_end")
+
+
 def utc_date(ts: str) -> F.Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
@@ -161,17 +179,10 @@ def bronze_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ fetching
 
-FETCH_RESULT_SCHEMA = T.StructType([
-    T.StructField("url", T.StringType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("requested_at", T.TimestampType()),
-    T.StructField("status", T.IntegerType()),
-    T.StructField("n_bytes", T.LongType()),
-    T.StructField("content_type", T.StringType()),
-    T.StructField("error", T.StringType()),
-    T.StructField("stored", T.BooleanType()),
-])
-
+# A publisher answers requests ``url, path, request_no`` with one row each of ANSWER_COLUMNS.
+Answers = Callable[[DataFrame], DataFrame]
+ANSWER_COLUMNS = ("url string, path string, request_no long, requested_at timestamp, status int, "
+                  "content_type string, error string, body binary")
 Fetcher = Callable[[str, float], tuple[int | None, bytes | None, str | None, str | None]]
 
 
@@ -189,79 +200,64 @@ def http_fetch(url: str, timeout: float) -> tuple[int | None, bytes | None, str
         return None, None, None, f"{type(exc).__name__}: {exc}"
 
 
-def _looks_like_workbook(body: bytes) -> bool:
-    import io
-    try:
-        with zipfile.ZipFile(io.BytesIO(body)) as zf:
-            return "[Content_Types].xml" in zf.namelist()
-    except zipfile.BadZipFile:
-        return False
-
+def web_answers(fetcher: Fetcher = http_fetch, timeout: float = 60.0,
+                parallelism: int = 8) -> Answers:
+    """Answers that ``parallelism`` tasks at a time get from the network."""
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # One answer at a time, so that a task never holds the bodies of several.
+            for row in batch.to_pylist():
+                asked = dt.datetime.now(dt.timezone.utc)
+                status, body, content_type, error = fetcher(row["url"], timeout)
+                yield pa.RecordBatch.from_pylist([row | {
+                    "requested_at": asked, "status": status, "content_type": content_type,
+                    "error": error, "body": body}], schema=pa.schema([
+                        ("url", pa.string()), ("path", pa.string()), ("request_no", pa.int64()),
+                        ("requested_at", pa.timestamp("us", tz="UTC")), ("status", pa.int32()),
+                        ("content_type", pa.string()), ("error", pa.string()),
+                        ("body", pa.binary())]))
 
-def _land(root: str, path: str, body: bytes) -> None:
-    """Write to a unique temporary sibling, then rename into place atomically."""
-    target = os.path.join(local_path(root), path)
-    os.makedirs(os.path.dirname(target), exist_ok=True)
-    tmp = f"{target}.{uuid.uuid4().hex}.part"
-    with open(tmp, "wb") as fh:
-        fh.write(body)
-    os.replace(tmp, target)
+    return lambda requests: requests.repartition(parallelism).mapInArrow(send, ANSWER_COLUMNS)
 
 
-def fetch_batches(root: str, fetcher: Fetcher, timeout: float, retries: int,
-                  backoff: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """mapInArrow function: download each (url, path) row and land good bodies."""
+def recorded_answers(publisher: DataFrame) -> Answers:
+    """Answers from a record of them: ``url, request_no, status, content_type, body``.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = {f.name: [] for f in FETCH_RESULT_SCHEMA.fields}
-            for url, path in zip(batch.column("url").to_pylist(), batch.column("path").to_pylist()):
-                attempt = 0
-                while True:
-                    requested = dt.datetime.now(dt.timezone.utc)
-                    status, body, ctype, error = fetcher(url, timeout)
-                    transient = status is None or (status is not None and status >= 500)
-                    if not transient or attempt >= retries:
-                        break
-                    attempt += 1
-                    time.sleep(backoff * attempt)
-                stored = False
-                if status == 200 and body is not None:
-                    if _looks_like_workbook(body):
-                        _land(root, path, body)
-                        stored = True
-                    else:
-                        error = error or "body is not a workbook"
-                out["url"].append(url)
-                out["path"].append(path)
-                out["requested_at"].append(requested)
-                out["status"].append(status)
-                out["n_bytes"].append(len(body) if body is not None else None)
-                out["content_type"].append(ctype)
-                out["error"].append(error)
-                out["stored"].append(stored)
-            yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-                ("url", pa.string()), ("path", pa.string()),
-                ("requested_at", pa.timestamp("us", tz="UTC")), ("status", pa.int32()),
-                ("n_bytes", pa.int64()), ("content_type", pa.string()),
-                ("error", pa.string()), ("stored", pa.bool_())]))
-
-    return run
-
-
-def fetch_pending(pending: DataFrame, bronze_root: str, fetcher: Fetcher = http_fetch,
-                  parallelism: int = 8, timeout: float = 60.0, retries: int = 3,
-                  backoff: float = 2.0) -> DataFrame:
-    """Download pending ``(url, week_start, week_end)`` rows in parallel tasks.
-
-    Each good body is landed atomically under ``bronze_root`` (a folder on a
-    file system every executor mounts) at its bronze path; a task retried after a failure rewrites the same file, so retries
-    are safe. Returns one status row per URL; callers should persist or write
-    it once, because evaluating it again downloads again.
+    The nth request of a URL gets the row with ``request_no`` n, or 404 if there is none.
     """
-    rows = pending.select("url", landing_path("url", "week_end").alias("path"))
-    return rows.repartition(parallelism).mapInArrow(
-        fetch_batches(bronze_root, fetcher, timeout, retries, backoff), FETCH_RESULT_SCHEMA)
+    def look_up(requests: DataFrame) -> DataFrame:
+        known = publisher.select("url", "request_no", "status", "content_type", "body",
+                                 F.lit(True).alias("known"))
+        return requests.join(known, ["url", "request_no"], "left").select(
+            "url", "path", "request_no", F.current_timestamp().alias("requested_at"),
+            F.when(F.col("known"), F.col("status")).otherwise(404).cast("int").alias("status"),
+            "content_type", F.lit(None).cast("string").alias("error"), "body")
+
+    return look_up
+
+
+@F.pandas_udf(BooleanType())
+def _is_archive(bodies: pd.Series) -> pd.Series:
+    """Whether each body is a complete ZIP archive, as every workbook is."""
+    def opens(body: bytes | None) -> bool:
+        try:
+            return body is not None and bool(zipfile.ZipFile(io.BytesIO(body)))
+        except (zipfile.BadZipFile, ValueError, NotImplementedError):
+            return False
+
+    return bodies.map(opens).astype(bool)
+
+
+def screened(answers: DataFrame) -> DataFrame:
+    """Answers with ``n_bytes`` and ``stored``; only bodies that can be workbooks are kept."""
+    wanted = F.coalesce(F.col("status") == 200, F.lit(False)) & _is_archive("body")
+    checked = answers.withColumn("n_bytes", F.octet_length("body").cast("long")) \
+        .withColumn("stored", wanted)
+    refused = (F.col("status") == 200) & ~F.col("stored")
+    return checked.withColumns({
+        "error": F.when(refused, F.coalesce("error", F.lit("body is not a workbook")))
+        .otherwise(F.col("error")),
+        "body": F.when(F.col("stored"), F.col("body"))})
 
 
 # ----------------------------------------------------------- reference SQL

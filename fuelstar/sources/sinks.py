@@ -10,8 +10,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,19 +38,30 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
-def write_all(writes: list[Callable[[], None]], parallel: int = 4) -> None:
-    """Run independent table writes as concurrent Spark jobs.
+def write_measured(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                   **measures: Column) -> dict[str, int]:
+    """Write a table as ``write_parquet`` does and return its ``n_rows`` and the given aggregates.
+
+    They are taken from the rows on their way to the files, so the table is not read again.
+    The rows are measured after the last shuffle: Spark counts a task of the writing stage
+    once, however often it is repeated, which does not hold for earlier stages.
+    """
+    seen = Observation()
+    rows = rebalanced(df, partition_by) if partition_by else df
+    writer = rows.observe(seen, F.count(F.lit(1)).alias("n_rows"), *(
+        measure.alias(name) for name, measure in measures.items())).write.mode("overwrite")
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
+    return {name: seen.get.get(name) or 0 for name in ("n_rows", *measures)}
+
+
+def write_all(writes: list[Callable[[], Any]], parallel: int = 4) -> list:
+    """Run independent table writes as concurrent Spark jobs and return their results.
 
     Small tables leave most cores idle in a job of their own; submitting them
     together lets the scheduler fill the cluster. Any failure is raised.
     """
-    if len(writes) <= 1 or parallel <= 1:
-        for write in writes:
-            write()
-        return
     with ThreadPoolExecutor(max_workers=parallel) as pool:
-        for future in [pool.submit(w) for w in writes]:
-            future.result()
+        return [future.result() for future in [pool.submit(w) for w in writes]]
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -148,8 +160,9 @@ class GoldStore:
         self.base = base.rstrip("/")
         self.version: str | None = None
 
-    def begin(self) -> str:
-        self.version = uuid.uuid4().hex
+    def begin(self, version: str | None = None) -> str:
+        """Open a new version, or one of the given name that a stopped run left unpublished."""
+        self.version = version or uuid.uuid4().hex
         return self.version
 
     def path(self, name: str, version: str | None = None) -> str:
@@ -167,10 +180,10 @@ class GoldStore:
         text = read_text(self.spark, f"{self.base}/CURRENT")
         return text.strip() if text else None
 
-    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        path = self.path(name)
-        write_parquet(df, path, partition_by)
-        return path
+    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
+              **measures: Column) -> dict[str, int]:
+        """Write one table of the open version; returns its row count and the given measures."""
+        return write_measured(df, self.path(name), partition_by, **measures)
 
     def table(self, name: str, schema: T.StructType | None = None,
               version: str | None = None) -> DataFrame:

@@ -9,28 +9,15 @@ so dimensions and facts always agree even when a late workbook renumbers ids.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fuelstar.operators.dimensions import build_dimensions
 from fuelstar.plans.jobs import audit_star
 from fuelstar.plans.star import build_star_schema
 from fuelstar.sources.sinks import GoldStore
-from fuelstar.sources.tables import SILVER_SCHEMA, clean_silver
+from fuelstar.sources.tables import as_silver_prices, clean_silver
 from fuelstar.streaming import ingest
 
 
-def as_silver_prices(standard: DataFrame) -> DataFrame:
-    """Typed silver from ingestion in the stored silver layout (extras folded away)."""
-    columns = []
-    for field in SILVER_SCHEMA.fields:
-        if field.name == "margem_media_revenda":
-            value = F.try_element_at(F.col("extras"), F.lit("margem_media_revenda"))
-        else:
-            value = F.col(field.name)
-        columns.append(value.cast(field.dataType).alias(field.name))
-    return standard.select(*columns)
-
-
 def weekly_refresh_run(spark: SparkSession, landing: str, store: ingest.IngestStore,
                        gold: GoldStore, audit_dir: str) -> DataFrame:
     """One run of the weekly job; returns (table_name, n_rows) of the published star."""

@@ -6,8 +6,10 @@ import zipfile
 
 from pyspark.sql import functions as F
 
-from fuelstar.plans.refine import bronze_to_silver, read_refined, refine_workbooks
+from fuelstar.plans.refine import (bronze_to_silver, read_refine_rejects, read_refined,
+                                   refine_workbooks)
 from fuelstar.session import run_dir
+from fuelstar.sources import xlsx
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -51,6 +53,7 @@ def test_good_sheets_load_and_the_rest_is_rejected_once(spark):
             "b/2025/01/1904.xlsx": workbook({"BRASIL": data(serial(44200))}, from_1904=True)}
     bad = {"b/2025/01/part.xlsx": workbook({"ESTADOS": "<row", "NOTAS": HEADER,
                                             "REGIOES": f'<row r="1">{text("x")}</row>',
+                                            "MUNICIPIOS": "",
                                             "BRASIL": data(text("2025-01-05"))}),
            "b/2025/01/page.xlsx": b"<html></html>"}
     files = spark.createDataFrame([(path, bytearray(body)) for path, body in (good | bad).items()],
@@ -63,12 +66,37 @@ def test_good_sheets_load_and_the_rest_is_rejected_once(spark):
         assert sorted(row.source_file for row in rows) == sorted([*good, "b/2025/01/part.xlsx"])
         assert {(r.sheet, r.row_no, r.data_inicial, r.produto, int(r.preco_medio_revenda))
                 for r in rows} == {("BRASIL", 4, dt.date(2025, 1, 5), "GLP", 45000)}
-    rejects = spark.read.parquet(f"{store}/rejects").select("file_path", "sheet", "reason")
-    assert {tuple(row) for row in rejects.collect()} == {
+    rejects = read_refine_rejects(spark, store).select("file_path", "sheet", "reason")
+    assert sorted(map(tuple, rejects.collect()), key=str) == [
         ("b/2025/01/page.xlsx", None, "unreadable_file"),
         ("b/2025/01/part.xlsx", "ESTADOS", "unreadable_sheet"),
+        ("b/2025/01/part.xlsx", "MUNICIPIOS", "no_header"),
         ("b/2025/01/part.xlsx", "NOTAS", "unknown_sheet"),
-        ("b/2025/01/part.xlsx", "REGIOES", "no_header")}
+        ("b/2025/01/part.xlsx", "REGIOES", "no_header")]
+
+    # The page is replaced by a workbook: its reject goes and its rows come.
+    later = files.where("path LIKE '%page%'").withColumns({
+        "content": F.lit(good["b/2025/01/text.xlsx"]),
+        "modificationTime": F.timestamp_seconds(F.lit(9))})
+    refine_workbooks(spark, later, store)
+    assert read_refined(spark, store).count() == len(good) + 2
+    assert read_refine_rejects(spark, store).count() == 4
+
+
+def test_a_long_sheet_is_never_held_as_a_whole(monkeypatch):
+    monkeypatch.setattr(xlsx, "ROWS_HELD", 3)
+    rows = "".join(f'<row r="{i}">{text(str(i))}</row>' for i in range(1, 9))
+    whole = xlsx.decode_workbook(workbook({"BRASIL": rows, "ESTADOS": rows + "<row", "NOTAS": ""}))
+    found = list(whole)
+    assert found[:8] == [("BRASIL", i, [str(i)], None) for i in range(1, 9)]
+    assert [(sheet, row, error is None) for sheet, row, _, error in found[8:]] == [
+        ("ESTADOS", None, False), ("NOTAS", None, True)]
+
+
+def test_dates_of_cells_in_iso_form():
+    cell = '<row r="1"><c t="d"><v>2025-01-05T00:00:00</v></c></row>'
+    assert list(xlsx.decode_workbook(workbook({"BRASIL": cell}))) == [
+        ("BRASIL", 1, ["2025-01-05"], None)]
 
 
 def test_stored_workbooks_hold_the_week_of_their_name(spark, sf01):
