@@ -16,8 +16,9 @@ its own folders, so it changes nothing. No watermark is used: a workbook for an
 old week is ingested whenever it lands.
 
 Weekly state prices and landings per day follow as checkpointed streams over the
-registry. Each trigger computes them from the current rows, so replays of either
-stream give the same figures.
+registry. State prices are merged from partial ones of each file, so a trigger reads
+only the files that changed. Replays of either stream give the same figures, and readers
+see the last published version until the next one is complete.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fuelstar.functions.text import normalize_text
-from fuelstar.sources.sinks import path_exists, write_all, write_parquet
+from fuelstar.sources.sinks import GoldStore, path_exists, write_all, write_parquet
 from fuelstar.sources.tables import SHEET_ROWS_SCHEMA
 from fuelstar.sources.workbooks import (STANDARD_COLUMNS, STANDARD_SCHEMA, Landings, file_week,
                                         folder_number, landings, rejected_items, standardize)
@@ -194,21 +195,73 @@ def read_rejects(spark: SparkSession, store: IngestStore) -> DataFrame:
 # -------------------------------------------------------- downstream streams
 
 STATE_PRICE_KEYS = ["estado", "produto", "unidade_medida", "data_inicial", "data_final"]
-
-
-def state_prices(silver: DataFrame) -> DataFrame:
-    """Weekly state prices by normalized name over ESTADOS rows of typed silver."""
-    rows = silver.where(F.col("sheet") == "ESTADOS").select(
-        normalize_text("estado").alias("estado"), normalize_text("produto").alias("produto"),
-        "unidade_medida", "data_inicial", "data_final", "num_postos_pesquisados",
-        "preco_medio_revenda", "preco_minimo_revenda", "preco_maximo_revenda")
-    mean_sum, mean_n = F.sum("preco_medio_revenda"), F.count("preco_medio_revenda")
-    return rows.na.drop(subset=STATE_PRICE_KEYS).groupBy(*STATE_PRICE_KEYS).agg(
-        F.coalesce(F.sum("num_postos_pesquisados"), F.lit(0)).cast("long").alias("stations"),
-        (mean_sum.cast("double") / F.nullif(mean_n, F.lit(0))).alias("mean"),
-        F.min("preco_minimo_revenda").cast("double").alias("min_price"),
-        F.max("preco_maximo_revenda").cast("double").alias("max_price"),
-        F.count(F.lit(1)).cast("long").alias("n_rows"))
+PARTIAL_SCHEMA = ("estado string, produto string, unidade_medida string, data_inicial date, "
+                  "data_final date, source_file string, ingest_batch long, stations long, "
+                  "price_sum decimal(38,6), n_prices long, min_price decimal(18,6), "
+                  "max_price decimal(18,6), n_rows long, trigger long, period long")
+
+
+def partial_prices(silver: DataFrame, *further_keys: str) -> DataFrame:
+    """Sums and extremes of ESTADOS rows by week and normalized name, to be merged later."""
+    rows = silver.where(F.col("sheet") == "ESTADOS").withColumns({
+        "estado": normalize_text("estado"), "produto": normalize_text("produto")})
+    return rows.na.drop(subset=STATE_PRICE_KEYS).groupBy(*STATE_PRICE_KEYS, *further_keys).agg(
+        F.sum("num_postos_pesquisados").alias("stations"),
+        F.sum("preco_medio_revenda").cast("decimal(38,6)").alias("price_sum"),
+        F.count("preco_medio_revenda").alias("n_prices"),
+        F.min("preco_minimo_revenda").alias("min_price"),
+        F.max("preco_maximo_revenda").alias("max_price"), F.count(F.lit(1)).alias("n_rows"))
+
+
+def merged_prices(partials: DataFrame) -> DataFrame:
+    """Weekly state prices out of partial ones."""
+    return partials.groupBy(*STATE_PRICE_KEYS).agg(
+        F.coalesce(F.sum("stations"), F.lit(0)).cast("long").alias("stations"),
+        (F.sum("price_sum").cast("double") / F.nullif(F.sum("n_prices"), F.lit(0))).alias("mean"),
+        F.min("min_price").cast("double").alias("min_price"),
+        F.max("max_price").cast("double").alias("max_price"),
+        F.sum("n_rows").cast("long").alias("n_rows"))
+
+
+def update_state_prices(spark: SparkSession, store: IngestStore, changed: DataFrame,
+                        trigger: int, out: GoldStore) -> None:
+    """Bring the published state prices up to date after the ``changed`` registry rows.
+
+    Only the silver of the changed files is read. It becomes partial prices, stored by month;
+    the prices of the months touched are merged anew from these, and all others are taken
+    over from the last version. Running a trigger again gives the same prices.
+    """
+    partials, newest = f"{store.base}/state_price_parts", registered_files(spark, store)
+    first, last = changed.agg(F.min("batch_id"), F.max("batch_id")).first()
+    if first is None:
+        return
+    silver = spark.read.schema(SILVER_STORE_SCHEMA).parquet(store.silver).where(
+        F.col("batch_id").between(first, last) & (F.col("sheet_folder") == "ESTADOS"))
+    files = changed.select(F.col("file_path").alias("source_file"), "batch_id").distinct()
+    fresh = partial_prices(silver.join(files, ["source_file", "batch_id"], "left_semi"),
+                           "source_file", "batch_id").withColumnRenamed("batch_id", "ingest_batch")
+    month = F.year("data_inicial") * 100 + F.month("data_inicial")
+    write_parquet(fresh.withColumn("period", month), f"{partials}/trigger={trigger}",
+                  partition_by=["period"])
+    stored = spark.read.schema(PARTIAL_SCHEMA).parquet(partials)
+    # A file that was completed by a later batch may have had rows in other months before.
+    touched = [row.period for row in stored.join(files, "source_file", "left_semi")
+               .select("period").distinct().collect()]
+    valid = newest.select(F.col("file_path").alias("source_file"),
+                          F.col("batch_id").alias("ingest_batch"))
+    # A repeated ingest batch may appear in two triggers, of which the later one counts.
+    latest = stored.where(F.col("period").isin(touched)) \
+        .join(valid, ["source_file", "ingest_batch"], "left_semi") \
+        .groupBy(*STATE_PRICE_KEYS, "source_file").agg(F.max_by(F.struct(
+            "stations", "price_sum", "n_prices", "min_price", "max_price", "n_rows"),
+            "trigger").alias("newest")).select(*STATE_PRICE_KEYS, "newest.*")
+    prices = merged_prices(latest)
+    if out.current():
+        kept = out.table("state_prices", version=out.current()).where(~month.isin(touched))
+        prices = kept.unionByName(prices)
+    out.begin()
+    out.write("state_prices", prices)
+    out.publish()
 
 
 def landings_per_day(files: DataFrame) -> DataFrame:
@@ -220,26 +273,35 @@ def landings_per_day(files: DataFrame) -> DataFrame:
         F.sum("n_rejected_sheets").cast("long").alias("n_rejected_sheets"))
 
 
-def _refresh_after_ingest(spark: SparkSession, store: IngestStore, name: str, out_path: str,
-                          result: Callable[[], DataFrame]) -> StreamingQuery:
-    """Rewrite ``result`` whenever the ingest has registered files."""
+def _after_ingest(spark: SparkSession, store: IngestStore, name: str,
+                  update: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    """Call ``update`` with the registry rows that the ingest added, and their batch id."""
     registry = spark.readStream.schema(REGISTRY_SCHEMA).parquet(store.registry)
-    return (registry.writeStream
-            .foreachBatch(lambda df, batch_id: result().write.mode("overwrite").parquet(out_path))
+    return (registry.writeStream.foreachBatch(update)
             .option("checkpointLocation", store.checkpoint(name))
             .trigger(availableNow=True).start())
 
 
 def start_state_prices(spark: SparkSession, store: IngestStore, out_path: str) -> StreamingQuery:
-    """Keep weekly state prices up to date at ``out_path``; reads the ESTADOS folders only."""
-    return _refresh_after_ingest(spark, store, "state_prices", out_path, lambda: state_prices(
-        read_ingested_silver(spark, store, sheet="ESTADOS")))
+    """Keep the table ``state_prices`` published below ``out_path`` up to date."""
+    out = GoldStore(spark, out_path)
+    return _after_ingest(spark, store, "state_prices", lambda changed, batch_id:
+                         update_state_prices(spark, store, changed, batch_id, out))
 
 
 def start_landing_monitor(spark: SparkSession, store: IngestStore, out_path: str) -> StreamingQuery:
-    """Keep the first landings per day up to date at ``out_path``."""
-    return _refresh_after_ingest(spark, store, "landing_monitor", out_path,
-                                 lambda: landings_per_day(registered_files(spark, store)))
+    """Keep the table ``landings``, by day, published below ``out_path`` up to date.
+
+    It is counted from the registry, which has one row for each file.
+    """
+    out = GoldStore(spark, out_path)
+
+    def update(changed: DataFrame, batch_id: int) -> None:
+        out.begin()
+        out.write("landings", landings_per_day(registered_files(spark, store)))
+        out.publish()
+
+    return _after_ingest(spark, store, "landing_monitor", update)
 
 
 def run_to_completion(query: StreamingQuery) -> None:

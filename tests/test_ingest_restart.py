@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from fuelstar.sources.sinks import GoldStore
 from fuelstar.sources.tables import SHEET_ROWS_SCHEMA
 from fuelstar.streaming import ingest
 
@@ -74,15 +75,39 @@ def test_a_landing_split_over_batches_and_replays_change_no_figure(spark, tmp_pa
         ingest.run_to_completion(ingest.start_ingest(spark, landing, store))
         refresh()
     for _ in range(2):
-        price = spark.read.parquet(out["prices"]).collect()
+        price = GoldStore(spark, out["prices"]).table("state_prices").collect()
         assert [(r.estado, r.stations, r.mean, r.n_rows) for r in price] == [("BRASIL", 12, 6.1, 1)]
-        day = spark.read.parquet(out["days"]).collect()
+        day = GoldStore(spark, out["days"]).table("landings").collect()
         assert [(r.n_files, r.n_rows) for r in day] == [(1, 4)]
         # The last batch once more, as after a failure before its commit.
         ingest.process_batch(spark, spark.createDataFrame(rows[:2], SHEET_ROWS_SCHEMA), 1, store)
         refresh()
 
 
+def test_state_prices_read_only_the_silver_of_new_files(spark, tmp_path):
+    landing, store = str(tmp_path / "landing"), ingest.IngestStore(str(tmp_path / "store"))
+    out = GoldStore(spark, str(tmp_path / "prices"))
+    for week, price in ((0, "6.10"), (40, "7.30")):
+        start = dt.date(2025, 1, 5) + dt.timedelta(days=week)
+        dates = [start.isoformat(), (start + dt.timedelta(days=6)).isoformat()]
+        path = f"bronze/{start:%Y/%m}/{dates[0]}_{dates[1]}_b1.xlsx"
+        rows = [(p, t, "ESTADOS", n, ["ESTADO" if c == "BRASIL" and n == 2 else
+                                      dict(zip(("2025-01-05", "2025-01-11"), dates)).get(c, c)
+                                      for c in cells])
+                for p, t, _, n, cells in _landing(path, week, price)]
+        _write(spark, rows, landing)
+        ingest.run_to_completion(ingest.start_ingest(spark, landing, store))
+        if week:
+            # Made unreadable for the test: the first file's silver must not be needed again.
+            for part in (tmp_path / "store/silver/batch_id=0").rglob("*.parquet"):
+                part.write_bytes(b"damaged")
+                part.with_name(f".{part.name}.crc").unlink(missing_ok=True)
+        ingest.run_to_completion(ingest.start_state_prices(spark, store, out.base))
+    found = out.table("state_prices").orderBy("data_inicial").collect()
+    assert [(r.data_inicial, r.mean) for r in found] == [
+        (dt.date(2025, 1, 5), 6.1), (dt.date(2025, 2, 14), 7.3)]
+
+
 def test_dimension_ids_do_not_depend_on_partitioning(spark, sf01):
     from fuelstar.operators.dimensions import build_dimensions
     from fuelstar.sources.tables import clean_silver, read_silver
