@@ -12,8 +12,8 @@ row of a landed workbook. The rules:
 * headers map to canonical columns by folding accents and an alias map, so
   header drift never changes a value's column.
 
-Header-level work (mapping names) happens once per sheet, and the resulting
-column list is joined to that sheet's rows, so no per-row header folding runs.
+Header-level work (mapping names) happens once per distinct header row, however many
+sheets repeat it, and the resulting column list is joined to the rows of those sheets.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from fuelstar.functions.headers import HEADER_ALIASES, HEADER_MARKER, header_column, header_known
 from fuelstar.functions.text import NULL_TOKENS, ascii_fold, strip_ws
 from fuelstar.functions.values import parse_count, parse_date, parse_price
-from fuelstar.operators.joins import BROADCAST_MAX_ROWS, Lookup, materialize
+from fuelstar.operators.joins import Lookup, materialize
 from fuelstar.session import data_set_dir, run_dir
 from fuelstar.sources.sinks import path_exists, read_parquet, write_parquet
 from fuelstar.sources.tables import read_table
@@ -55,6 +55,11 @@ STANDARD_COLUMNS = [
 STANDARD_SCHEMA = T.StructType([T.StructField(n, t) for n, t in STANDARD_COLUMNS])
 KNOWN_COLUMNS = DATE_COLUMNS + TEXT_COLUMNS + COUNT_COLUMNS + PRICE_COLUMNS
 
+# Largest tables that are sent to every executor. A sheet takes about 200 bytes (its path, a
+# number and a hash), a layout about 3 kB.
+BROADCAST_MAX_SHEETS = 250_000
+BROADCAST_MAX_LAYOUTS = 20_000
+
 _DATE_RE = r"(\d{4}-\d{2}-\d{2})"
 
 
@@ -86,12 +91,6 @@ class Landings:
 
     rows: DataFrame
     markers: DataFrame
-    n_files: int | None = None
-
-    @property
-    def max_sheets(self) -> int | None:
-        """Upper bound on kept sheets: five survey sheet names per file."""
-        return None if self.n_files is None else len(SURVEY_SHEETS) * self.n_files
 
 
 def _is_marker() -> Column:
@@ -115,8 +114,7 @@ def landings(sheet_rows: DataFrame, exclude_paths: DataFrame | None = None) -> L
     lookup = materialize({"firsts": firsts}, persist=False)["firsts"]
     first = sheet_rows.select(*[c for c in ("file_path", "landed_at", "sheet", "row_no", "cells")]
                               ).join(lookup.side(), ["file_path", "landed_at"], "left_semi")
-    return Landings(rows=first.distinct(), markers=first.where(_is_marker()),
-                    n_files=lookup.n_rows)
+    return Landings(rows=first.distinct(), markers=first.where(_is_marker()))
 
 
 def first_landing(sheet_rows: DataFrame) -> DataFrame:
@@ -171,10 +169,10 @@ def header_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     return header_rows(first_landing(read_table(spark, data_dir, "sheet_rows")))
 
 
-def sheet_layouts(headers: DataFrame) -> DataFrame:
-    """Per sheet with a header: where each column's values sit in a data row.
+def header_layouts(headers: DataFrame) -> DataFrame:
+    """Per ``header``: where each column's values sit in a data row.
 
-    All header text work (folding, alias map) happens here, once per sheet:
+    All header text work (folding, alias map) happens here:
 
     * ``_valid``: positions of non-blank header cells, a repeated header text
       keeping only its first position;
@@ -183,13 +181,12 @@ def sheet_layouts(headers: DataFrame) -> DataFrame:
     * ``_extra_keys`` / ``_extra_pos``: unknown columns and their first position;
     * ``_record_keys``: the header texts at the valid positions.
     """
-    found = headers.where(F.col("header_row_no").isNotNull())
     h = F.col("header")
     positions = F.sequence(F.lit(1), F.size(h))
     valid = F.filter(positions, lambda i: F.element_at(h, i).isNotNull()
                      & (strip_ws(F.element_at(h, i)) != "")
                      & (F.array_position(h, F.element_at(h, i)) == i))
-    step1 = found.withColumns({
+    step1 = headers.withColumns({
         "_valid": valid,
         "_columns": F.transform(h, lambda x: header_column(x)),
         "_known": F.transform(h, lambda x: header_known(x)),
@@ -212,31 +209,35 @@ def sheet_layouts(headers: DataFrame) -> DataFrame:
 
 
 def data_rows(rows: DataFrame, headers: DataFrame, survey_only: bool = True,
-              same_width: bool = False, max_sheets: int | None = None) -> DataFrame:
-    """Rows after each sheet's header that hold a non-null cell, with the sheet layout.
+              same_width: bool = False) -> DataFrame:
+    """Rows after each sheet's header that hold a non-null cell, with the header's layout.
 
     ``survey_only`` keeps the five survey sheets (by upper-cased name); otherwise
     ``rows`` must already carry ``sheet_upper``. ``same_width`` keeps only rows
     with exactly as many cells as the header, the rule for CSV records.
-    ``max_sheets`` is a known upper bound on the number of sheets; without it
-    the layouts are counted before deciding how to join them.
+
+    Sheets name their layout by a hash of the header, so the layouts are as many as the
+    distinct headers, and what is kept for each sheet is small.
     """
-    if max_sheets is not None:
-        layouts = Lookup(sheet_layouts(headers), max_sheets)
-    else:
-        layouts = materialize({"layouts": sheet_layouts(headers)}, persist=False)["layouts"]
-    kept = kept_rows(rows) if survey_only else rows
-    cond = (F.col("row_no") > F.col("header_row_no")) & F.array_max("cells").isNotNull()
-    if same_width:
-        cond = cond & (F.size("cells") == F.size("header"))
     keys = ["file_path", "sheet_upper"]
-    if layouts.n_rows <= BROADCAST_MAX_ROWS:
-        joined = kept.join(layouts.side(), keys)
+    found = materialize({"headers": headers.where(F.col("header_row_no").isNotNull()).select(
+        *keys, "header_row_no", "header",
+        F.sha2(F.to_json("header"), 256).alias("layout"))})["headers"]
+    layouts = materialize({"layouts": header_layouts(
+        found.df.select("layout", "header").distinct())})["layouts"]
+    sheets = Lookup(found.df.select(*keys, "header_row_no", "layout"), found.n_rows)
+    kept = kept_rows(rows) if survey_only else rows
+    if sheets.n_rows <= BROADCAST_MAX_SHEETS:
+        joined = kept.join(sheets.side(), keys)
     else:
         # Too many sheets to broadcast: co-partition both sides by file only,
         # so the large side is shuffled once and never by the sheet name.
-        joined = kept.repartition("file_path").join(layouts.df.repartition("file_path"), keys)
-    joined = joined.where(cond)
+        joined = kept.repartition("file_path").join(sheets.df.repartition("file_path"), keys)
+    joined = joined.where((F.col("row_no") > F.col("header_row_no"))
+                          & F.array_max("cells").isNotNull()) \
+        .join(layouts.side(BROADCAST_MAX_LAYOUTS), "layout")
+    if same_width:
+        joined = joined.where(F.size("cells") == F.size("header"))
     return joined.withColumnRenamed("sheet_upper", "sheet_name").select(
         "file_path", F.col("sheet_name").alias("sheet"), "row_no", "cells", "header",
         "_valid", "_valid_columns", "_record_keys", "_extra_pos", "_extra_keys",
@@ -244,8 +245,8 @@ def data_rows(rows: DataFrame, headers: DataFrame, survey_only: bool = True,
 
 
 def landed_data(landed: Landings) -> DataFrame:
-    """Data rows of first landings, with their sheets' layouts."""
-    return data_rows(landed.rows, find_headers(landed.markers), max_sheets=landed.max_sheets)
+    """Data rows of first landings, with their headers' layouts."""
+    return data_rows(landed.rows, find_headers(landed.markers))
 
 
 def _cell(i: Column) -> Column:
@@ -346,9 +347,13 @@ def workbook_to_raw_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw records of every kept sheet, appended by year, month and sheet.
 
     (file, sheet) pairs already present in the raw store are skipped, so a
-    rerun adds only sheets of newly landed workbooks.
+    rerun adds only sheets of newly landed workbooks. The rejected sheets are
+    reported in a table of their own, which each run replaces.
     """
-    records = raw_silver_records(landings(read_table(spark, data_dir, "sheet_rows")))
+    landed = landings(read_table(spark, data_dir, "sheet_rows"))
+    write_parquet(rejected_items(landed, None),
+                  data_set_dir(spark, "raw_silver_rejects", data_dir))
+    records = raw_silver_records(landed)
     path = data_set_dir(spark, "raw_silver", data_dir)
     if path_exists(spark, path):
         done = spark.read.parquet(path).select("file_path", "sheet").distinct()
