@@ -311,9 +311,10 @@ def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are kept, one of each group of near copies."""
-    kept = near_duplicates(docs).where("kept").select(F.col("row_key").alias("_row_key")).distinct()
-    return docs.withColumn("_row_key", row_key()).join(kept, "_row_key") \
-        .dropDuplicates(["_row_key"]).drop("_row_key")
+    kept = near_duplicates(docs).where("kept").select("row_key").distinct()
+    # Whole rows in one column, so that no name of theirs can clash.
+    return docs.select(row_key().alias("row_key"), F.struct("*").alias("row")) \
+        .join(kept, "row_key").dropDuplicates(["row_key"]).select("row.*")
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

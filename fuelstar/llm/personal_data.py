@@ -21,7 +21,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fuelstar.llm.spans import (by_position, count_kind, digits, find_spans, span_list)
+from fuelstar.llm.spans import (by_position, count_kind, digits, find_spans, let, span_list,
+                                without_overlaps)
 from fuelstar.llm.storage import read_table, stored, text_or_empty
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -77,10 +78,8 @@ def code(text: Column, span: Column) -> Column:
 
 def proposals(text: Column, strict: Column) -> Column:
     """Loose spans that overlap no strict one, with their ``code``."""
-    loose = F.filter(
-        F.concat(find_spans(text, LOOSE_EMAIL, 0), find_spans(text, LOOSE_NUMBER, 3)),
-        lambda span: ~F.exists(strict, lambda s: (s["start"] < span["end"])
-                               & (s["end"] > span["start"])))
+    loose = let(F.concat(find_spans(text, LOOSE_EMAIL, 0), find_spans(text, LOOSE_NUMBER, 3)),
+                lambda spans: without_overlaps(spans, strict))
     return F.transform(loose, lambda span: F.struct(
         span["start"], span["end"], span["kind"], span["found"], code(text, span).alias("code")))
 
@@ -141,12 +140,14 @@ def _calibrated(scored: list) -> list[int]:
 
 
 def with_personal_data(docs: DataFrame, kept: list[str]) -> DataFrame:
-    """The ``kept`` columns of ``docs`` with ``strict_spans`` and ``personal_spans``: all strict
-    spans, and the selected proposals, which overlap none of them."""
-    text, strict = F.col("_text"), F.col("strict_spans")
+    """The ``kept`` columns of ``docs`` as a struct ``row``, with ``strict_spans`` and
+    ``personal_spans``: all strict spans, and the selected proposals, which overlap none of
+    them."""
+    text, strict = F.col("text"), F.col("strict_spans")
     found = stored(
-        docs.withColumn("_text", text_or_empty()).withColumn("strict_spans", strict_spans(text))
-        .select(*kept, "strict_spans", proposals(text, strict).alias("proposals"),
+        docs.select(F.struct(*kept).alias("row"), text_or_empty().alias("text"))
+        .withColumn("strict_spans", strict_spans(text))
+        .select("row", "strict_spans", proposals(text, strict).alias("proposals"),
                 example_codes(text, strict).alias("example_codes")), "personal_parts")
     chosen = F.array(*map(F.lit, learn_codes(found))).cast("array<int>")
     added = F.transform(
@@ -165,7 +166,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     found = with_personal_data(docs, ["doc_id"])
     strict = F.col("strict_spans")
     return found.select(
-        "doc_id", *(count_kind(strict, i).alias(f"n_{kind}") for i, kind in enumerate(KINDS)),
+        "row.doc_id", *(count_kind(strict, i).alias(f"n_{kind}") for i, kind in enumerate(KINDS)),
         F.sha2(span_list(strict, KINDS).cast("binary"), 256).alias("base_sha256"),
         span_list(F.col("personal_spans"), KINDS).alias("spans"))
 
@@ -177,7 +178,7 @@ def redact(docs: DataFrame) -> DataFrame:
     follows the new text. Null texts stay null.
     """
     names = F.array(*(F.lit(f"[{kind.upper()}]") for kind in KINDS))
-    text = F.col("text")
+    text = F.col("row.text")
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def replace(done: Column, span: Column) -> Column:
@@ -197,8 +198,7 @@ def redact(docs: DataFrame) -> DataFrame:
     changed = {"text": cleaned}
     if "n_chars" in docs.columns:
         changed["n_chars"] = F.length(cleaned).cast(docs.schema["n_chars"].dataType)
-    return found.select(*(changed[c].alias(c) if c in changed else F.col(c)
-                          for c in docs.columns))
+    return found.select(*(changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fuelstar.llm.spans import by_position, count_kind, find_spans, span_list
+from fuelstar.llm.spans import (by_position, count_kind, find_spans, let, span_list,
+                                without_overlaps)
 from fuelstar.llm.storage import read_table, stored, text_or_empty
 
 KINDS = ["assign", "access", "hex", "identifier", "key", "endpoint"]
@@ -22,9 +23,10 @@ ASSIGN = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["'
           r"([A-Za-z0-9+/_.=-]+)")
 ACCESS = "AKIA[A-Z0-9]{12,}"
 HEX = "[0-9a-f]{32,}"
-IDENTIFIER = r"(?i:client_?id|account_?id|user_?name|login|user)\x20{0,3}[:=]\x20{0,3}[^\s,;]{3,64}"
+IDENTIFIER = (r"""(?i:client_?id|account_?id|user_?name|login|user)["']?\x20{0,3}[:=]\x20{0,3}"""
+              r"""["']?[^\s,;&"']{3,}+""")
 KEY = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
-ENDPOINT = r"(?:https?|jdbc|postgres|mysql|mongodb|redis|ftp)://[^\s\"'<>]+"
+ENDPOINT = r"(?:https?|jdbc|postgres|mysql|mongodb|redis|ftp)://[^\s\"'<>?]+"
 
 
 def strict_spans(text: Column) -> Column:
@@ -85,14 +87,11 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """
     text = text_or_empty()
 
-    def free(weak: Column) -> Column:
-        return ~F.exists("strict_spans", lambda s: (s["start"] < weak["end"])
-                         & (s["end"] > weak["start"]))
-
     found = stored(docs.select("doc_id", text.alias("text"))
                    .withColumn("strict_spans", strict_spans(F.col("text")))
                    .select("doc_id", F.monotonically_increasing_id().alias("row"), "strict_spans",
-                           F.filter(weak_spans(F.col("text")), free).alias("weak_spans")),
+                           let(weak_spans(F.col("text")), lambda weak: without_overlaps(
+                               weak, F.col("strict_spans"))).alias("weak_spans")),
                    "secret_parts")
     strict = F.col("strict_spans")
     every = F.when(F.col("linked").isNull(), strict) \
