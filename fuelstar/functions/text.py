@@ -125,10 +125,6 @@ def snake_case(c) -> Column:
     return F.replace(F.lower(strip_ws(c)), F.lit(" "), F.lit("_"))
 
 
-def is_null_token(c) -> Column:
-    return _col(c).isin(NULL_TOKENS)
-
-
 def clear_null_tokens(c) -> Column:
     """Null when the cell is a null token, else the cell unchanged."""
     col = _col(c)
