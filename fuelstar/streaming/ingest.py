@@ -273,7 +273,7 @@ def landings_per_day(files: DataFrame) -> DataFrame:
         F.sum("n_rejected_sheets").cast("long").alias("n_rejected_sheets"))
 
 
-def _after_ingest(spark: SparkSession, store: IngestStore, name: str,
+def after_ingest(spark: SparkSession, store: IngestStore, name: str,
                   update: Callable[[DataFrame, int], None]) -> StreamingQuery:
     """Call ``update`` with the registry rows that the ingest added, and their batch id."""
     registry = spark.readStream.schema(REGISTRY_SCHEMA).parquet(store.registry)
@@ -285,7 +285,7 @@ def _after_ingest(spark: SparkSession, store: IngestStore, name: str,
 def start_state_prices(spark: SparkSession, store: IngestStore, out_path: str) -> StreamingQuery:
     """Keep the table ``state_prices`` published below ``out_path`` up to date."""
     out = GoldStore(spark, out_path)
-    return _after_ingest(spark, store, "state_prices", lambda changed, batch_id:
+    return after_ingest(spark, store, "state_prices", lambda changed, batch_id:
                          update_state_prices(spark, store, changed, batch_id, out))
 
 
@@ -301,7 +301,7 @@ def start_landing_monitor(spark: SparkSession, store: IngestStore, out_path: str
         out.write("landings", landings_per_day(registered_files(spark, store)))
         out.publish()
 
-    return _after_ingest(spark, store, "landing_monitor", update)
+    return after_ingest(spark, store, "landing_monitor", update)
 
 
 def run_to_completion(query: StreamingQuery) -> None:
