@@ -20,6 +20,8 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
                  r"| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Frequent segments come early, so a full memory is kept as it is.
 REMEMBERED_SEGMENTS = 600_000
+# Texts without spaces are single segments, which would fill the memory and never return.
+LONGEST_REMEMBERED = 64
 _BLANK_AFTER_SPACE = re.compile(r" (?=\s)")
 
 
@@ -62,7 +64,7 @@ class SegmentIds(dict):
 
     def __missing__(self, segment: str) -> bytes:
         ids = packed(self.encoding.encode_ordinary(" " + segment))
-        if len(self) < REMEMBERED_SEGMENTS:
+        if len(self) < REMEMBERED_SEGMENTS and len(segment) <= LONGEST_REMEMBERED:
             self[segment] = ids
         return ids
 
@@ -76,7 +78,7 @@ class SegmentCounts(dict):
 
     def __missing__(self, segment: str) -> int:
         count = len(self.encoding.encode_ordinary(" " + segment))
-        if len(self) < REMEMBERED_SEGMENTS:
+        if len(self) < REMEMBERED_SEGMENTS and len(segment) <= LONGEST_REMEMBERED:
             self[segment] = count
         return count
 

@@ -7,11 +7,13 @@ a knapsack dynamic program finds the pattern to add next from the program's
 prices. The histogram has at most ``capacity / LENGTH_STEP`` entries, whatever
 the number of documents, so the program is solved on Spark's driver. The
 rounded patterns are then given to the pieces by their rank among those of the
-same length class.
+same length class. Lengths count in steps of ``LENGTH_STEP`` tokens; short pieces of
+equal length are first joined to blocks that fill whole steps almost exactly.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +27,7 @@ from fuelstar.llm.storage import read_table, stored, text_or_empty
 
 SEQUENCE_TOKENS = 2048
 LENGTH_STEP = 16
+SHORT_PIECE = 256
 END_OF_DOCUMENT = 1
 PRICING_ROUNDS = 1000  # the patterns found by then are used as they are
 GAP = 0.001  # of the relaxed program to its lower bound
@@ -36,14 +39,14 @@ def document_pieces(docs: DataFrame, vocabulary: str,
 
     One row per piece: ``doc_id``, ``start`` (ids of the document before it), ``length``,
     ``ids`` (little-endian 32-bit), ``doc_tokens``, and its place in the packing:
-    ``length_class`` (length in steps, rounded up), ``part`` and ``rank`` (task that cut
+    ``length_class`` (length, rounded up to whole steps unless short), ``part`` and ``rank`` (task that cut
     it, and its rank there among the pieces of its class). A null text is an empty one: a
     single piece with the end mark.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = segment_ids(vocabulary)
         part = TaskContext.get().partitionId()
-        seen = [0] * (capacity // LENGTH_STEP + 2)
+        seen = [0] * (capacity + LENGTH_STEP)
         end = packed([END_OF_DOCUMENT])
         for batch in batches:
             rows, starts, lengths, pieces, totals, classes, ranks = [], [], [], [], [], [], []
@@ -52,7 +55,8 @@ def document_pieces(docs: DataFrame, vocabulary: str,
                 total = len(ids) // 4
                 for start in range(0, total, capacity):
                     length = min(capacity, total - start)
-                    length_class = -(-length // LENGTH_STEP)
+                    length_class = length if length < SHORT_PIECE \
+                        else -(-length // LENGTH_STEP) * LENGTH_STEP
                     rows.append(row)
                     starts.append(start)
                     lengths.append(length)
@@ -76,6 +80,29 @@ def document_pieces(docs: DataFrame, vocabulary: str,
                                  "doc_tokens long, length_class int, part int, rank long")
 
 
+def piece_blocks(counts: dict[int, int], capacity: int
+                 ) -> tuple[list[tuple[int, ...]], dict[int, int]]:
+    """How the pieces of each length class form blocks, and the number of blocks by width.
+
+    Rows of ``length_class, rank_from, rank_to, per_block, width, first_block``, with widths
+    in steps. A block holds one piece, or what fits a sequence, its half, its quarter and so
+    on. Those with the least padding for each piece come first; the others take what is left.
+    """
+    rows, blocks = [], Counter()
+    for length, count in sorted(counts.items()):
+        sizes = {1} | {(capacity >> halved) // length for halved in range(capacity.bit_length())
+                       if length < SHORT_PIECE and capacity >> halved >= length}
+        start = 0
+        for pieces in sorted(sizes, key=lambda k: ((-k * length) % LENGTH_STEP / k, k)):
+            end = count - (count - start) % pieces
+            if start < end:
+                width = -(-pieces * length // LENGTH_STEP)
+                rows.append((length, start, end, pieces, width, blocks[width]))
+                blocks[width] += (end - start) // pieces
+                start = end
+    return rows, dict(blocks)
+
+
 def best_pattern(prices: np.ndarray, widths: np.ndarray, capacity: int) -> np.ndarray:
     """How many pieces of each width fill one sequence at the highest total price."""
     value = np.zeros(capacity + 1)
@@ -152,9 +179,9 @@ def cutting_patterns(demand: dict[int, int], capacity: int) -> list[tuple[dict[i
 
 
 def pattern_places(patterns: list[tuple[dict[int, int], int]]) -> list[tuple[int, ...]]:
-    """Which ranks of each length class go to which sequences.
+    """Which blocks of each width, by their number, go to which sequences.
 
-    Rows of ``length_class, rank_from, rank_to, per_sequence, first_sequence, slot``.
+    Rows of ``width, block_from, block_to, per_sequence, first_sequence, slot``.
     """
     places, taken, sequences = [], {}, 0
     for pattern, uses in patterns:
@@ -180,9 +207,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
                    "piece_counts")
     demand = {row[0]: row[1] for row in
               sizes.groupBy("length_class").agg(F.sum("pieces")).collect()}
+    in_blocks, widths = piece_blocks(demand, capacity)
+    blocks = spark.createDataFrame(in_blocks, "length_class int, rank_from long, rank_to long, "
+                                              "per_block long, width int, first_block long")
     places = spark.createDataFrame(
-        pattern_places(cutting_patterns(demand, capacity // LENGTH_STEP)),
-        "length_class int, rank_from long, rank_to long, per_sequence long, "
+        pattern_places(cutting_patterns(widths, capacity // LENGTH_STEP)),
+        "width int, block_from long, block_to long, per_sequence long, "
         "first_sequence long, slot long")
     earlier = Window.partitionBy("length_class").orderBy("part").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -190,13 +220,16 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
                           F.coalesce(F.sum("pieces").over(earlier), F.lit(0)).alias("before"))
     ranked = pieces.join(before, ["length_class", "part"]) \
         .withColumn("rank", F.col("rank") + F.col("before"))
-    # At most a few patterns per length class: the places fit a broadcast at any input size.
-    placed = ranked.join(F.broadcast(places), "length_class") \
+    # A few rows per length class and a few patterns per width: both tables fit a
+    # broadcast at any input size.
+    placed = ranked.join(F.broadcast(blocks), "length_class") \
         .where("rank >= rank_from and rank < rank_to") \
+        .withColumn("block", F.expr("first_block + (rank - rank_from) div per_block")) \
+        .join(F.broadcast(places), "width").where("block >= block_from and block < block_to") \
         .withColumn("sequence_id",
-                    F.expr("first_sequence + (rank - rank_from) div per_sequence")) \
-        .withColumn("slot", F.expr("slot + (rank - rank_from) % per_sequence"))
-    ahead = Window.partitionBy("sequence_id").orderBy("slot").rowsBetween(
+                    F.expr("first_sequence + (block - block_from) div per_sequence")) \
+        .withColumn("slot", F.expr("slot + (block - block_from) % per_sequence"))
+    ahead = Window.partitionBy("sequence_id").orderBy("slot", "rank").rowsBetween(
         Window.unboundedPreceding, -1)
     kept = [c for c in pieces.columns if c not in ("length_class", "part", "rank")]
     return placed.withColumn("offset", F.coalesce(F.sum("length").over(ahead), F.lit(0))) \

@@ -2,8 +2,8 @@
 
 Each word keeps one array of the parts between its boundaries and one of the
 merge ranks of adjacent parts. The lowest rank is found by a scan, its boundary deleted and
-the two neighbouring ranks refreshed, until no merge is left. Words are short,
-so a scan beats a heap.
+the two neighbouring ranks refreshed, until no merge is left. Most words are short,
+so a scan beats a heap; words of more than ``LONG_WORD`` symbols use one.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +22,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fuelstar.llm.byte_tokens import byte_symbols, packed
+from fuelstar.llm.byte_tokens import LONGEST_REMEMBERED, byte_symbols, packed
 from fuelstar.llm.storage import read_table, text_or_empty
 
 NO_MERGE = 1 << 40
 # Frequent words come early, so a full memory is kept as it is.
 REMEMBERED = 300_000
+LONG_WORD = 200
 ROWS_AT_ONCE = 1000
 ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
 
@@ -61,6 +63,8 @@ class WordBpe:
     def encode_word(self, word: str) -> list[int]:
         """Ids of one word, given as byte symbols."""
         parts = [*word[:-1], word[-1] + self.word_end]  # what lies between the boundaries
+        if len(parts) > LONG_WORD:
+            return [self.ids[part] for part in self.merged_by_heap(parts)]
         rank_of = self.ranks.get
         ranks = [rank_of(pair, NO_MERGE) for pair in zip(parts, parts[1:])]
         while ranks and (lowest := min(ranks)) < NO_MERGE:
@@ -74,6 +78,35 @@ class WordBpe:
         ids = self.ids
         return [ids[part] for part in parts]
 
+    def merged_by_heap(self, parts: list[str]) -> list[str]:
+        """``parts`` after all merges, in time nearly proportional to their number.
+
+        A deleted boundary leaves an empty part. Each part keeps the rank of its pair with the
+        next one, which tells entries of the heap that are out of date.
+        """
+        end, rank_of = len(parts), self.ranks.get
+        ranks = [rank_of(pair, NO_MERGE) for pair in zip(parts, parts[1:])] + [NO_MERGE]
+        following, before = [*range(1, end + 1)], [*range(-1, end - 1)]
+        heap = [(rank, at) for at, rank in enumerate(ranks) if rank < NO_MERGE]
+        heapify(heap)
+        while heap:
+            rank, at = heappop(heap)
+            if ranks[at] != rank:
+                continue
+            gone = following[at]
+            parts[at] += parts[gone]
+            parts[gone], ranks[gone] = "", NO_MERGE
+            following[at] = after = following[gone]
+            if after < end:
+                before[after] = at
+            for left, right in ((before[at], at), (at, after)):
+                if left >= 0:
+                    ranks[left] = rank_of((parts[left], parts[right]), NO_MERGE) \
+                        if right < end else NO_MERGE
+                    if ranks[left] < NO_MERGE:
+                        heappush(heap, (ranks[left], left))
+        return [part for part in parts if part]
+
     def split_words(self, text: str) -> list[str]:
         """Words of a text without special strings, normalized, as byte symbols."""
         if text.isascii():
@@ -95,7 +128,7 @@ class WordBpe:
                 known = self.words.get(word)
                 if known is None:
                     known = self.encode_word(word)
-                    if len(self.words) < REMEMBERED:
+                    if len(self.words) < REMEMBERED and len(word) <= LONGEST_REMEMBERED:
                         self.words[word] = known
                 ids += known
         return packed(ids)
@@ -107,7 +140,7 @@ class WordBpe:
             ids = known.get(segment)
             if ids is None:
                 ids = self.encode_segment(segment)
-                if len(known) < REMEMBERED:
+                if len(known) < REMEMBERED and len(segment) <= LONGEST_REMEMBERED:
                     known[segment] = ids
             parts.append(ids)
         return np.frombuffer(b"".join(parts), "<i4")

@@ -54,6 +54,16 @@ def test_word_ids_and_decoding_equal_the_librarys(texts):
         assert decoded.to_pylist() == [tokenizer.decode(expected, skip_special_tokens=False)]
 
 
+def test_long_words_encode_as_the_librarys():
+    bpe, tokenizer = word_bpe.load_vocabulary(word_bpe.default_word_vocabulary()), \
+        library("word_bpe_49k.json")
+    rng = random.Random(3)
+    for letters in ("etaoinshr", "a", "aé", "ab"):
+        word = "".join(rng.choice(letters) for _ in range(20_000))
+        assert bpe.encode(word).tolist() == tokenizer.encode(word, add_special_tokens=False).ids
+        assert word not in bpe.segments and word not in bpe.words
+
+
 def test_decoding_leaves_out_null_and_unknown_ids():
     bpe = word_bpe.load_vocabulary(word_bpe.default_word_vocabulary())
     ids = [None, [], [5, None, 10**7, 5], [5]]
@@ -74,6 +84,16 @@ def test_packing_places_every_id_once(spark):
     assert packed["length"].sum() / (2048 * packed["sequence_id"].nunique()) > 0.95
 
 
+def test_short_documents_fill_their_sequences(spark):
+    docs = spark.createDataFrame([(i, "word" + " word" * 15) for i in range(2000)],
+                                 "doc_id long, text string").repartition(3)
+    packed = packing.pack_documents(docs, byte_tokens.default_vocabulary()).toPandas()
+    assert set(packed["length"]) == {17} and len(packed) == 2000
+    assert 17 * 2000 / (2048 * packed["sequence_id"].nunique()) > 0.95
+    for _, sequence in packed.groupby("sequence_id"):
+        assert sorted(sequence["offset"]) == list(range(0, 17 * len(sequence), 17))
+
+
 def test_packing_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack_documents(docs, byte_tokens.default_vocabulary()).count() == 0
