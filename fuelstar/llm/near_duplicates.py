@@ -11,8 +11,9 @@
 3. Within each family full sets are compared. Only a spanning tree of the
    confirmed links leaves a task, so a family of n texts gives n - 1 rows.
 
-Bands and families of any size are dealt out in blocks and pairs of blocks of
-at most ``BLOCK`` members, so no group lands in one task whole.
+Bands and families are counted by partial aggregation and dealt out by hash in
+pairs of blocks of about ``BLOCK`` members or ``BLOCK_SHINGLES`` shingles, so no
+group lands in one task whole.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelstar.llm.storage import read_table, stored, text_or_empty
@@ -33,6 +34,7 @@ COORDINATES, BAND_ROWS = 128, 4
 # Expected are 96 equal coordinates at a similarity of 0.75, with a deviation of 4.9.
 LEAST_EQUAL = 73
 BLOCK = 2000
+BLOCK_SHINGLES = 1 << 22
 BLOCK_BYTES = 1 << 22
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _POWERS = np.full(BLOCK_BYTES, _BASE)
@@ -145,17 +147,17 @@ def row_key() -> Column:
 
 
 def in_block_pairs(members: DataFrame, group: str) -> DataFrame:
-    """``members`` (with ``place``, their rank in the group) once for each pair of blocks
-    that their block is in, as ``task_group``; groups of one block stay as they are."""
-    last = Window.partitionBy(group)
-    blocks = members.withColumn("block", F.expr(f"(place - 1) div {BLOCK}")) \
-        .withColumn("last_block", F.max("block").over(last))
-    others = F.sequence(F.lit(0), F.col("last_block"))
-    return blocks.withColumn("other", F.explode(others)) \
-        .where("other != block or last_block = 0") \
+    """``members`` once for each pair of blocks that their block is in, as ``task_group``.
+
+    ``blocks`` is the number of blocks of a member's group; a hash deals the members to
+    them. Groups of one block stay as they are.
+    """
+    return members.withColumn("block", F.pmod(F.xxhash64("class_key"), "blocks")) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))) \
+        .where("other != block or blocks = 1") \
         .withColumn("task_group", F.xxhash64(group, F.least("block", "other"),
                                              F.greatest("block", "other"))) \
-        .drop("block", "last_block", "other", "place")
+        .drop("block", "blocks", "other")
 
 
 def links_within(members: DataFrame, payload: str,
@@ -237,12 +239,14 @@ def connected(links: DataFrame) -> DataFrame:
     def star(edges: DataFrame, smaller: bool) -> DataFrame:
         if not smaller:
             edges = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = edges.withColumn("m", F.least("u", F.min("v").over(Window.partitionBy("u"))))
-        kept = least if smaller else least.where("v > u")
-        pairs = kept.select(F.explode(F.array(
-            F.struct(F.col("v").alias("u"), F.col("m").alias("v")),
-            F.struct(F.col("u"), F.col("m").alias("v")))).alias("e")).select("e.u", "e.v")
-        return pairs.where("u != v").distinct()
+        kept = F.lit(True) if smaller else F.col("v") > F.col("u")
+        # A minimum and a join, as a window would bring all edges of a node into one task.
+        nodes = edges.groupBy("u").agg(F.min("v").alias("m"), F.max("v").alias("v")) \
+            .withColumn("m", F.least("u", "m"))
+        pairs = edges.where(kept).join(nodes.drop("v"), "u") \
+            .select(F.col("v").alias("u"), F.col("m").alias("v")) \
+            .unionByName(nodes.where(kept).select("u", F.col("m").alias("v")))
+        return stored(pairs.where("u != v").distinct(), "stars")
 
     edges = stored(links.where("a != b").select(F.greatest("a", "b").alias("u"),
                                                 F.least("a", "b").alias("v")).distinct(), "links")
@@ -252,7 +256,7 @@ def connected(links: DataFrame) -> DataFrame:
         if digest == seen:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
         seen = digest
-        edges = stored(star(star(edges, smaller=False), smaller=True), "stars")
+        edges = star(star(edges, smaller=False), smaller=True)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -267,25 +271,28 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sketches = stored(document_sketches(docs), "sketches")
     classes = stored(sketches.where("class_key is not null").groupBy("class_key").agg(
         F.min("doc_id").alias("doc_id"), F.min("row_key").alias("row_key"),
-        F.first("marks").alias("marks"), F.first("bands").alias("bands")), "classes")
-
-    in_band = Window.partitionBy("band").orderBy("class_key")
-    banded = classes.select("class_key", F.explode("bands").alias("band")) \
-        .withColumn("place", F.row_number().over(in_band)) \
-        .withColumn("next", F.lead("class_key").over(in_band)) \
-        .where("place > 1 or next is not null").drop("next")
-    marked = in_block_pairs(banded, "band").join(classes.select("class_key", "marks"), "class_key")
+        F.first("n_shingles").alias("n_shingles"), F.first("marks").alias("marks"),
+        F.first("bands").alias("bands")), "classes")
+
+    banded = classes.select("class_key", F.explode("bands").alias("band"))
+    # Stored first, so that its size is known when the join is planned: few bands are shared.
+    shared = stored(banded.groupBy("band").agg(F.count("*").alias("members"))
+                    .where("members > 1")
+                    .select("band", F.ceil(F.col("members") / BLOCK).alias("blocks")), "bands")
+    marked = in_block_pairs(banded.join(shared, "band"), "band") \
+        .join(classes.select("class_key", "marks"), "class_key")
     families = connected(links_within(marked, "marks", agreeing_sketches))
-    members = stored(families.unionByName(
-        families.select(F.col("root").alias("node"), "root").distinct()), "families")
+    members = stored(
+        families.unionByName(families.select(F.col("root").alias("node"), "root").distinct())
+        .withColumnRenamed("node", "class_key")
+        .join(classes.select("class_key", "row_key", "n_shingles"), "class_key"), "families")
 
-    wanted = members.join(classes, members.node == classes.class_key) \
-        .select("root", "class_key", "row_key",
-                F.row_number().over(Window.partitionBy("root").orderBy("class_key"))
-                .alias("place"))
+    sizes = members.groupBy("root").agg(F.ceil(F.greatest(
+        F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
     texts = docs.select(row_key().alias("row_key"), text_or_empty().alias("text"))
-    sets = texts.join(wanted, "row_key").dropDuplicates(["class_key"]) \
-        .mapInArrow(_with_sets, "root binary, class_key binary, place int, shingles binary")
+    sets = texts.join(members.join(sizes, "root").drop("n_shingles"), "row_key") \
+        .dropDuplicates(["class_key"]) \
+        .mapInArrow(_with_sets, "root binary, class_key binary, blocks long, shingles binary")
     confirmed = connected(links_within(in_block_pairs(sets, "root"), "shingles", similar_sets))
 
     rooted = classes.select("class_key", "doc_id").join(
@@ -305,8 +312,8 @@ def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [shingle_set(text).tobytes() for text in batch.column("text").to_pylist()]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("root"), batch.column("class_key"), batch.column("place"),
-             pa.array(sets, pa.binary())], names=["root", "class_key", "place", "shingles"])
+            [batch.column("root"), batch.column("class_key"), batch.column("blocks"),
+             pa.array(sets, pa.binary())], names=["root", "class_key", "blocks", "shingles"])
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:

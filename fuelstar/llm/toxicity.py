@@ -5,7 +5,8 @@ above that among the others; its weights are log ratios, learned from labelled
 documents. Texts are folded first: lower case, look-alike letters of other
 scripts and digits or signs that stand for letters become Latin letters. An
 Aho-Corasick automaton then finds all entries in one pass, and leaves out those
-inside an exception, a whole word that clean documents use. The sum of weights
+inside an exception: a word or a phrase of two words that the entry occurs in
+and that clean documents use more than toxic ones. The sum of weights
 is set against the number of words, as a long text meets an entry by chance
 more often than a short one.
 """
@@ -37,8 +38,8 @@ WORDS_PER_POINT = 50  # words that offset one point of weight
 
 
 def fold(text: str) -> str:
-    """``text`` in plain letters, its words set between single spaces or more."""
-    return f" {text.lower().translate(BLANKS).translate(LOOK_ALIKES)} "
+    """``text`` in plain letters, with one space before and after each word."""
+    return f" {' '.join(text.lower().translate(BLANKS).translate(LOOK_ALIKES).split())} "
 
 
 def word_entries(words: set[str]) -> set[str]:
@@ -65,14 +66,23 @@ def covering_entries(documents: list[set[str]], weights: dict[str, float]) -> di
     return chosen
 
 
-def learn_lexicon(labelled: DataFrame) -> tuple[dict[str, float], set[str]]:
-    """Weights of lexicon entries, and exceptions, from ``text`` and ``toxic`` (0 or 1)."""
+def phrases_with_hits(words: list[str], lexicon: dict[str, float]) -> set[str]:
+    """Every word that a lexicon entry matches, alone and with the word before or after it."""
+    hits = {word for word in set(words) if word_entries({word}) & lexicon.keys()}
+    places = [i for i, word in enumerate(words) if word in hits]
+    return {f" {' '.join(words[start:end])} " for i in places
+            for start, end in ((i, i + 1), (max(i - 1, 0), i + 1), (i, i + 2))}
+
+
+def count_entries(labelled: DataFrame, entries: Callable[[list[str]], set[str]]) -> DataFrame:
+    """``entry, toxic, clean``: how many documents of each label have each of their
+    ``entries``; the empty entry counts all documents."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts: Counter = Counter()
             for text, toxic in zip(batch.column("text").to_pylist(),
                                    batch.column("toxic").to_pylist()):
-                counts.update((entry, toxic) for entry in word_entries(set(fold(text).split())))
+                counts.update((entry, toxic) for entry in entries(fold(text).split()))
                 counts["", toxic] += 1
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k[0] for k in counts], pa.string()),
@@ -80,8 +90,13 @@ def learn_lexicon(labelled: DataFrame) -> tuple[dict[str, float], set[str]]:
                  pa.array([n * (1 - k[1]) for k, n in counts.items()], pa.int64())],
                 names=["entry", "toxic", "clean"])
 
-    counts = labelled.mapInArrow(count, "entry string, toxic long, clean long").groupBy("entry") \
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).cache()
+    return labelled.mapInArrow(count, "entry string, toxic long, clean long").groupBy("entry") \
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+
+
+def learn_lexicon(labelled: DataFrame) -> tuple[dict[str, float], set[str]]:
+    """Weights of lexicon entries, and exceptions, from ``text`` and ``toxic`` (0 or 1)."""
+    counts = count_entries(labelled, lambda words: word_entries(set(words))).cache()
     n_toxic, n_clean = next(((r[1], r[2]) for r in counts.where("entry = ''").collect()), (0, 0))
     weight = F.log((F.col("toxic") + 0.5) / (n_toxic + 1)) \
         - F.log((F.col("clean") + 0.5) / (n_clean + 1))
@@ -99,14 +114,11 @@ def learn_lexicon(labelled: DataFrame) -> tuple[dict[str, float], set[str]]:
     documents = [set(row.found) for row in
                  labelled.where("toxic = 1").mapInArrow(match, "found array<string>").collect()]
     lexicon = covering_entries(documents, candidates)
-    begins = F.lit(False)
-    for length in {len(entry) for entry in lexicon}:
-        begins |= F.substring("entry", 1, length).isin([e for e in lexicon if len(e) == length])
-    exceptions = weighted.where(begins & F.col("entry").endswith(" ") & (F.col("weight") < 0)) \
-        .orderBy(F.desc("clean"), "entry").limit(LEXICON_ENTRIES)
-    words = {row.entry for row in exceptions.collect()}
     counts.unpersist()
-    return lexicon, words
+    # As many at most as the labelled documents have words that an entry matches.
+    exceptions = count_entries(labelled, lambda words: phrases_with_hits(words, lexicon)) \
+        .where((F.col("entry") != "") & (weight < 0))
+    return lexicon, {row.entry for row in exceptions.select("entry").collect()}
 
 
 def scorer(lexicon: dict[str, float], exceptions: set[str]) -> Callable[[str], float]:
@@ -122,8 +134,8 @@ def scorer(lexicon: dict[str, float], exceptions: set[str]) -> Callable[[str], f
         hits, excused = {}, set()
         for end, (length, weight, exception) in automaton.iter(folded) if len(automaton) else ():
             start = end - length + 1  # the space before the word
-            if exception:
-                excused.add(start)
+            if exception:  # with all words that begin in it
+                excused.update(i for i in range(start, end) if folded[i] == " ")
             else:
                 hits[start] = max(weight, hits.get(start, 0.0))
         total = sum(weight for start, weight in hits.items() if start not in excused)

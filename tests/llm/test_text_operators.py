@@ -3,6 +3,8 @@
 import random
 import re
 
+import pytest
+
 from fuelstar.llm import chat, near_duplicates, personal_data, secrets, toxicity
 
 
@@ -20,7 +22,9 @@ def test_chat_texts_with_control_strings_read_back(spark):
     assert [s.text for s in read[1].segments if s.learned] == ["b", "|im_start|>ok"]
 
 
-def test_near_copies_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 4])  # groups of one and of many blocks
+def test_near_copies_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     rng = random.Random(3)
     docs = []
     for _ in range(12):
@@ -142,3 +146,13 @@ def test_one_hit_condemns_only_a_short_text():
     clean = "lorem ipsum dolor amet " * 1000
     assert score("lorem blarg ipsum") >= toxicity.TOXIC_FROM > score(clean + "blarg")
     assert score(clean + "blarg " * 40) >= toxicity.TOXIC_FROM
+
+
+def test_toxicity_excuses_phrases_of_clean_documents(spark):
+    # "blarg" stands for an insult in this test, which "blarg valve" is not.
+    rows = [("amet blarg " + "lorem" * (i % 3), 1) for i in range(200)] \
+        + [(f"fit a Blarg, valve {i}", 0) for i in range(6)] + [("dolor sit amet", 0)] * 600
+    lexicon, exceptions = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    assert " blarg valve " in exceptions and " blarg " not in exceptions
+    score = toxicity.scorer(lexicon, exceptions)
+    assert score("the blarg valve") == 0 < toxicity.TOXIC_FROM <= score("the blarg valve, blarg")
