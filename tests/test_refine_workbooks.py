@@ -106,3 +106,19 @@ def test_stored_workbooks_hold_the_week_of_their_name(spark, sf01):
     assert dated.count() > 0
     assert dated.where(F.col("data_inicial") != week).count() == 0
     assert bronze_to_silver(spark, sf01).count() == rows.count()
+
+
+def test_sheets_of_large_workbooks_are_decoded_apart(spark, monkeypatch):
+    sheets = {f"S{i}": f'<row r="{i + 1}">{text("x")}</row>' for i in range(7)}
+    books = {"a.xlsx": workbook(sheets | {"EMPTY": "", "BROKEN": "<row"}), "none.xlsx": workbook({}),
+             "page.xlsx": b"<html></html>"}
+    files = spark.createDataFrame([(path, bytearray(body)) for path, body in books.items()],
+                                  "path string, content binary") \
+        .withColumn("modificationTime", F.timestamp_seconds(F.lit(0)))
+
+    def decoded() -> list[str]:
+        return sorted(map(str, xlsx.decode_workbooks(files).collect()))
+
+    whole = decoded()
+    monkeypatch.setattr(xlsx, "LARGE_WORKBOOK", 0)
+    assert decoded() == whole and len(whole) == 11
