@@ -30,8 +30,9 @@ def search_blocks(vectors: DataFrame, is_query: Column, search: Search, score_ty
     """
     n, n_queries = vectors.agg(F.count("*"), F.count_if(is_query)).first()
     blocks, query_blocks = max(1, -(-n // block)), max(1, -(-n_queries // QUERY_BLOCK))
-    own, own_query = (F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(count)) for salt, count in
-                      ((1, blocks), (2, query_blocks)))
+    # Integers like the numbers of the sequences below: a shuffle sends a long elsewhere.
+    own, own_query = (F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(count)).cast("int")
+                      for salt, count in ((1, blocks), (2, query_blocks)))
 
     def dealt(rows: DataFrame, data_block: Column, query_block: Column) -> DataFrame:
         return rows.withColumn("data_block", data_block).withColumn("query_block", query_block) \

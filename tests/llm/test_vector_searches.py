@@ -16,6 +16,20 @@ def vectors(spark):
     return rows, spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>")
 
 
+@pytest.fixture
+def spread_blocks(spark, monkeypatch):
+    """Small blocks that lie in different tasks, as those of a large table do."""
+    monkeypatch.setattr(top_products, "BLOCK", 200)
+    monkeypatch.setattr(nearest_vectors, "BLOCK", 200)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_products_over_blocks_in_different_tasks(vectors, spread_blocks):
+    test_products_are_exact(vectors)
+
+
 def test_products_are_exact(vectors):
     rows, df = vectors
     whole = np.floor(np.array([v for _, v in rows]) * 64).astype(int)
