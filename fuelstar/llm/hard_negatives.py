@@ -145,8 +145,9 @@ def _search(vectors: DataFrame, anchors: DataFrame, best: int,
         return rows.withColumn("block", block).withColumn("anchor_block", anchor_block) \
             .groupBy("block", "anchor_block")
 
-    own, own_anchor = (F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(count)) for salt, count in
-                       ((1, blocks), (2, anchor_blocks)))
+    # Integers like the numbers of the sequences below: a shuffle sends a long elsewhere.
+    own, own_anchor = (F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(count)).cast("int")
+                       for salt, count in ((1, blocks), (2, anchor_blocks)))
     data = dealt(vectors, own, F.explode(F.sequence(F.lit(0), F.lit(anchor_blocks - 1))))
     asked = dealt(anchors, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))), own_anchor)
 

@@ -41,6 +41,14 @@ def test_negatives_equal_brute_force(spark, scale, monkeypatch):
     assert found == expected(np.arange(900), labels, whole, 5)
 
 
+def test_blocks_in_different_tasks(spark, monkeypatch):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        test_negatives_equal_brute_force(spark, 1.0, monkeypatch)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
 def test_cells_of_clustered_vectors_are_skipped(spark):
     rng = np.random.default_rng(1)
     centres = np.eye(8).repeat(256, axis=0) * 400
