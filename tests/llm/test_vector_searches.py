@@ -43,6 +43,10 @@ def test_products_are_exact(vectors):
         assert hits["score"].tolist() == scores[best].tolist()
 
 
+def test_neighbours_over_blocks_in_different_tasks(vectors, spread_blocks):
+    test_nearest_neighbours_are_mostly_found(vectors)
+
+
 def test_nearest_neighbours_are_mostly_found(vectors):
     rows, df = vectors
     whole = np.array([v for _, v in rows], float)
