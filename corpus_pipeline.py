@@ -30,7 +30,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document's pieces and their places in 2,048-token sequences."""
+    """Each document's pieces, with their token ids, and their places in 2,048-token sequences."""
     return packing.pack_documents(docs, default_vocabulary())
 
 

@@ -240,15 +240,17 @@ def pack_documents(docs: DataFrame, vocabulary: str,
                    capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Place of each piece of ``docs`` in sequences of at most ``capacity`` tokens.
 
-    ``ids_crc32`` identifies a piece's ids. Null texts count as empty, rows with equal ids
-    of documents are packed apart, and further columns are ignored.
+    Each comes with its ``ids`` (little-endian 32-bit), so a sequence is what its pieces hold
+    by rising ``offset``, and with their checksum ``ids_crc32``. Null texts count as empty, rows
+    with equal ids of documents are packed apart, and further columns are ignored.
     """
     pieces = document_pieces(docs, vocabulary, capacity).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids",
         "length_class", "part", "rank")
     return pack_pieces(stored(pieces, "pieces"), capacity)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents as pieces of 2,048-token training sequences with little padding."""
-    return pack_documents(read_table(spark, data_dir, "documents"), default_vocabulary())
+    """Places of all documents' pieces in 2,048-token training sequences with little padding."""
+    return pack_documents(read_table(spark, data_dir, "documents"), default_vocabulary()) \
+        .drop("ids")

@@ -84,6 +84,17 @@ def test_packing_places_every_id_once(spark):
     assert packed["length"].sum() / (2048 * packed["sequence_id"].nunique()) > 0.95
 
 
+def test_packed_pieces_hold_the_token_ids(spark):
+    texts = {1: "One short text.", 2: "tokens of a long text " * 1000, 3: ""}
+    packed = packing.pack_documents(
+        spark.createDataFrame(list(texts.items()), "doc_id long, text string"),
+        byte_tokens.default_vocabulary()).toPandas().sort_values("start")
+    known = byte_tokens.segment_ids(byte_tokens.default_vocabulary())
+    for doc_id, text in texts.items():
+        ids = b"".join(packed.loc[packed["doc_id"] == doc_id, "ids"])
+        assert ids == byte_tokens.packed_ids(known, text) + byte_tokens.packed([1])
+
+
 def test_short_documents_fill_their_sequences(spark):
     docs = spark.createDataFrame([(i, "word" + " word" * 15) for i in range(2000)],
                                  "doc_id long, text string").repartition(3)
