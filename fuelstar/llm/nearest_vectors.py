@@ -61,9 +61,12 @@ def search_tree(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray,
     lows = np.array([points[rows].min(axis=0) for rows in leaves])
     highs = np.array([points[rows].max(axis=0) for rows in leaves])
     limit = chi_square_quantile(PROJECTED, CONFIDENCE)
+    # Equal vectors can have projections that differ by rounding, which must not part them.
+    roundings = 4 * vectors.shape[1] * np.finfo(float).eps * np.linalg.norm(directions) \
+        * np.linalg.norm(queries, axis=1)
     found = []
-    for query_id, query, target in zip(query_ids, queries, targets):
-        outside = np.maximum(np.maximum(lows - target, target - highs), 0)
+    for query_id, query, target, rounding in zip(query_ids, queries, targets, roundings):
+        outside = np.maximum(np.maximum(lows - target, target - highs) - rounding, 0)
         apart = (outside ** 2).sum(axis=1)
         near_ids, near, farthest = np.array([], ids.dtype), np.array([]), math.inf
         for leaf in apart.argsort(kind="stable"):

@@ -58,6 +58,15 @@ def test_nearest_neighbours_are_mostly_found(vectors):
     assert len(found) == 450 and right >= 0.95 * 450
 
 
+def test_equal_wide_vectors_go_by_id():
+    made = np.random.default_rng(4).normal(size=(2, 768)).repeat(1000, axis=0)
+    ids = np.arange(2000)
+    found = nearest_vectors.search_tree(ids, made, ids[::100], made[::100])
+    for query, hits in found.groupby("query_id"):
+        copies = np.delete(ids, query)[query // 1000 * 1000:]
+        assert hits["vec_id"].tolist() == copies[:10].tolist() and not hits["score"].any()
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert nearest_vectors.nearest_vectors(empty, 20).count() == 0
