@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+from fuelstar.operators.joins import materialize
 from fuelstar.sources.tables import read_table
 
 WORKBOOK_TYPE = "application/vnd.openxmlformats"
@@ -226,11 +227,16 @@ def recorded_answers(publisher: DataFrame) -> Answers:
     The nth request of a URL gets the row with ``request_no`` n, or 404 if there is none.
     """
     def look_up(requests: DataFrame) -> DataFrame:
-        known = publisher.select("url", "request_no", "status", "content_type", "body",
-                                 F.lit(True).alias("known"))
-        return requests.join(known, ["url", "request_no"], "left").select(
-            "url", "path", "request_no", F.current_timestamp().alias("requested_at"),
-            F.when(F.col("known"), F.col("status")).otherwise(404).cast("int").alias("status"),
+        # The requests go to the record, whose bodies stay where they are.
+        asked = materialize({"requests": requests})["requests"]
+        keys = ["url", "request_no"]
+        known = publisher.join(asked.side(), keys).select(
+            *asked.df.columns, F.col("status").cast("int"), "content_type", "body")
+        unknown = asked.df.join(publisher.select(keys), keys, "left_anti").select(
+            *asked.df.columns, F.lit(404).alias("status"), F.lit(None).alias("content_type"),
+            F.lit(None).alias("body"))
+        return known.unionByName(unknown).select(
+            "url", "path", "request_no", F.current_timestamp().alias("requested_at"), "status",
             "content_type", F.lit(None).cast("string").alias("error"), "body")
 
     return look_up

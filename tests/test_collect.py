@@ -53,6 +53,23 @@ def test_runs_request_only_what_is_missing(spark, tmp_path):
     assert stored == {"bronze/2025/01/a": good, "bronze/2025/01/b": good}
 
 
+def test_recorded_bodies_are_not_shuffled(spark, tmp_path):
+    record = spark.createDataFrame([("x/a", 1, 200, "any", archive())], "url string, "
+                                   "request_no long, status int, content_type string, body binary")
+    record.write.parquet(str(tmp_path / "record"))
+    answers = fetch.recorded_answers(spark.read.parquet(str(tmp_path / "record")))
+    # As with a record too large for broadcasting.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = answers(spark.createDataFrame([("x/a", "a", 1), ("x/b", "b", 1)],
+                                              "url string, path string, request_no long"))
+        assert sorted((r.url, r.status) for r in found.collect()) == [("x/a", 200), ("x/b", 404)]
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan
+
+
 def test_bodies_come_from_the_network(spark, tmp_path):
     (tmp_path / "a.xlsx").write_bytes(archive())
     (tmp_path / "b.xlsx").write_text("<html></html>")
