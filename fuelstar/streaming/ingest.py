@@ -123,7 +123,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: I
                                                          "left_semi")
     landed = landings(rows.select(*columns))
     first_rows = landed.rows.persist(StorageLevel.MEMORY_AND_DISK)
-    landed = Landings(rows=first_rows, markers=landed.markers)
+    landed = Landings(rows=first_rows, scanned=landed.scanned)
     try:
         silver = standardize(landed).withColumns({
             "year": folder_number("source_file", 2), "month": folder_number("source_file", 1),
