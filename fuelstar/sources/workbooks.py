@@ -19,6 +19,7 @@ sheets repeat it, and the resulting column list is joined to the rows of those s
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -83,29 +84,50 @@ def folder_number(path_col: str, from_end: int) -> Column:
 class Landings:
     """First-landing rows of decoded workbooks.
 
-    ``rows``: every sheet row of each path's earliest landing, copies removed.
-    ``scanned``: the same rows straight from the scan. Copies may remain, which minima and
-    distinct counts ignore, so finding headers and judging sheets never shuffles cells.
+    ``scanned``: every sheet row of each path's earliest landing, straight from the scan.
+    Copies may remain, which minima and distinct counts ignore, so finding headers and
+    judging sheets never shuffles cells.
+    ``rows``: the same rows, copies removed at the first use.
     """
 
-    rows: DataFrame
     scanned: DataFrame
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        return without_copies(self.scanned)
+
+
+def without_copies(rows: DataFrame) -> DataFrame:
+    """Sheet rows, each once however often it was replayed.
+
+    Blocks of 64 row numbers are counted first, with one bit for each number seen. Only
+    those with more rows than numbers can hold copies, so only their cells are shuffled.
+    """
+    keys = ["file_path", "landed_at", "sheet", "block"]
+    rows = rows.withColumn("block", F.shiftright(F.col("row_no").cast("long"), 6))
+    counted = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.bit_count(F.expr("bit_or(shiftleft(1L, int(row_no & 63)))")).alias("n_numbers"))
+    repeated = materialize({"repeated": counted.where("n_rows > n_numbers").select(*keys)})[
+        "repeated"]
+    if repeated.n_rows == 0:
+        return rows.drop("block")
+    once = rows.join(repeated.side(), keys, "left_anti")
+    return once.unionAll(rows.join(repeated.side(), keys, "left_semi").distinct()) \
+        .select(*[c for c in rows.columns if c != "block"])
+
 
 def _is_marker() -> Column:
     return F.coalesce(F.try_element_at(F.col("cells"), F.lit(1)) == HEADER_MARKER, F.lit(False))
 
 
 def landings(sheet_rows: DataFrame, exclude_paths: DataFrame | None = None) -> Landings:
-    """Keep each path's earliest landing; drop replayed copies.
+    """Keep each path's earliest landing.
 
     The earliest landing per path is a small per-path table, materialized and
     broadcast when its checked size allows (joined by path and landing time
     otherwise, which spreads one path's landings). ``exclude_paths`` removes
-    paths already ingested. Copies (rows equal in every column, as equal path,
-    landing time, sheet and row imply) collapse in an aggregation whose map
-    side already drops them, so a workbook replayed any number of times costs
-    one copy in the shuffle.
+    paths already ingested.
     """
     firsts = sheet_rows.groupBy("file_path").agg(F.min("landed_at").alias("landed_at"))
     if exclude_paths is not None:
@@ -113,7 +135,7 @@ def landings(sheet_rows: DataFrame, exclude_paths: DataFrame | None = None) -> L
     lookup = materialize({"firsts": firsts}, persist=False)["firsts"]
     first = sheet_rows.select(*[c for c in ("file_path", "landed_at", "sheet", "row_no", "cells")]
                               ).join(lookup.side(), ["file_path", "landed_at"], "left_semi")
-    return Landings(rows=first.distinct(), scanned=first)
+    return Landings(first)
 
 
 def first_landing(sheet_rows: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fuelstar.functions.text import normalize_text
 from fuelstar.sources.sinks import GoldStore, path_exists, write_all, write_parquet
 from fuelstar.sources.tables import SHEET_ROWS_SCHEMA
-from fuelstar.sources.workbooks import (STANDARD_COLUMNS, STANDARD_SCHEMA, Landings, file_week,
+from fuelstar.sources.workbooks import (STANDARD_COLUMNS, STANDARD_SCHEMA, file_week,
                                         folder_number, landings, rejected_items, standardize)
 
 REGISTRY_SCHEMA = T.StructType([
@@ -123,7 +123,6 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: I
                                                          "left_semi")
     landed = landings(rows.select(*columns))
     first_rows = landed.rows.persist(StorageLevel.MEMORY_AND_DISK)
-    landed = Landings(rows=first_rows, scanned=landed.scanned)
     try:
         silver = standardize(landed).withColumns({
             "year": folder_number("source_file", 2), "month": folder_number("source_file", 1),

@@ -29,3 +29,15 @@ def test_finding_headers_shuffles_no_cells_of_data_rows(spark, tmp_path):
     assert grouping_keys(found) and not any("cells" in keys for keys in grouping_keys(found))
     assert [tuple(r) for r in found.collect()] == [
         (PATH, "ESTADOS", 2, ["DATA INICIAL", "PRODUTO"], 2)]
+
+
+def test_only_replayed_blocks_shuffle_their_cells(spark, tmp_path):
+    rows = [("ESTADOS", 1, ["DATA INICIAL", "PRODUTO"]),
+            *[("ESTADOS", n, ["2025-01-05", "GLP"]) for n in range(2, 200)]]
+    for query in (workbooks.bulletin_completeness, workbooks.unparseable_values):
+        found = query(spark, stored_rows(spark, tmp_path / query.__name__, rows))
+        assert not any("cells" in keys for keys in grouping_keys(found))
+    replayed = [*rows, *rows[62:67], rows[150], rows[150]]
+    folder = stored_rows(spark, tmp_path / "replayed", replayed)
+    once = workbooks.first_landing(spark.read.parquet(f"{folder}/sheet_rows.parquet"))
+    assert sorted(r.row_no for r in once.collect()) == list(range(1, 200))
