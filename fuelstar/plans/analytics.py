@@ -368,7 +368,9 @@ def outliers_against_state(fact_municipio: DataFrame, fact_estado: DataFrame,
         *keys, F.col("preco_medio_revenda").alias("state_mean"))
     rows = fact_municipio.where(F.col("preco_medio_revenda").isNotNull()).select(
         *keys, "municipio_id", F.col("preco_medio_revenda").alias("municipality_mean"))
-    joined = rows.join(state, keys, "inner").where(F.col("state_mean") > 0)
+    # The states' prices are few beside the municipalities', so each task holds its share of
+    # them and sorts neither side.
+    joined = rows.join(state.hint("shuffle_hash"), keys, "inner").where(F.col("state_mean") > 0)
     deviation = (F.col("municipality_mean") - F.col("state_mean")) / F.col("state_mean")
     return joined.withColumn("deviation", deviation).where(F.abs("deviation") > threshold)
 

@@ -71,3 +71,12 @@ def test_combined_facts_scan_silver_once(spark, sf01, tmp_path):
     # One shuffle of silver rows (the grouped tags); the other exchange, if
     # any, groups the small state lookup.
     assert plan.count("Exchange hashpartitioning(grain") == 1
+
+
+def test_outliers_sort_neither_prices_nor_means(spark):
+    keys = "data_inicial date, data_final date, produto_id long, unidade_id long, estado_id long"
+    states = spark.createDataFrame([], f"{keys}, preco_medio_revenda double")
+    places = spark.createDataFrame([], f"{keys}, municipio_id long, preco_medio_revenda double")
+    plan = analytics.outliers_against_state(places, states)._jdf.queryExecution() \
+        .sparkPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
