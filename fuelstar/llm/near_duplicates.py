@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fuelstar.llm.storage import read_table, stored, text_or_empty
+from fuelstar.llm.storage import in_small_batches, read_table, stored, text_or_empty
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
@@ -113,7 +113,7 @@ def document_sketches(docs: DataFrame) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = mixed(np.arange(BAND_ROWS, dtype=np.uint64) + np.uint64(77)) | np.uint64(1)
         numbers = np.arange(COORDINATES // BAND_ROWS, dtype=np.uint64)
-        for batch in batches:
+        for batch in in_small_batches(batches):
             sizes, classes, marks, bands = [], [], [], []
             for text in batch.column("text").to_pylist():
                 shingles = shingle_set(text)
@@ -309,7 +309,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_small_batches(batches):
         sets = [shingle_set(text).tobytes() for text in batch.column("text").to_pylist()]
         yield pa.RecordBatch.from_arrays(
             [batch.column("root"), batch.column("class_key"), batch.column("blocks"),

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fuelstar.llm.byte_tokens import default_vocabulary, packed, packed_ids, segment_ids
-from fuelstar.llm.storage import read_table, stored, text_or_empty
+from fuelstar.llm.storage import in_small_batches, read_table, stored, text_or_empty
 
 SEQUENCE_TOKENS = 2048
 LENGTH_STEP = 16
@@ -48,7 +48,7 @@ def document_pieces(docs: DataFrame, vocabulary: str,
         part = TaskContext.get().partitionId()
         seen = [0] * (capacity + LENGTH_STEP)
         end = packed([END_OF_DOCUMENT])
-        for batch in batches:
+        for batch in in_small_batches(batches):
             rows, starts, lengths, pieces, totals, classes, ranks = [], [], [], [], [], [], []
             for row, text in enumerate(batch.column("text").to_pylist()):
                 ids = packed_ids(known, text) + end

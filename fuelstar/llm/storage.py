@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelstar.session import run_dir
 
+ROWS_AT_ONCE = 500
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One stored Parquet table of ``data_dir``."""
@@ -25,3 +30,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
+def in_small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``ROWS_AT_ONCE``.
+
+    What a task makes of its texts can take many times their size, and is held for one
+    batch at a time.
+    """
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)

@@ -9,6 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from fuelstar.llm import byte_tokens, packing, token_counts, word_bpe
+from fuelstar.llm.storage import in_small_batches
 
 PIECES = ["a", "B", " ", "  ", "\n", "'s", "é", "1", "²", "<|endoftext|>", "\t", "Σ", "İ", "́",
           "!", "　", "\x1c", "ll", "😀", "​", "hello", " world"]
@@ -105,6 +106,13 @@ def test_short_documents_fill_their_sequences(spark):
         assert sorted(sequence["offset"]) == list(range(0, 17 * len(sequence), 17))
 
 
+def test_large_batches_are_worked_on_in_small_ones():
+    batch = pa.record_batch({"doc_id": range(1200)})
+    small = list(in_small_batches([batch, batch.slice(0, 0)]))
+    assert [b.num_rows for b in small] == [500, 500, 200]
+    assert pa.Table.from_batches(small) == pa.Table.from_batches([batch])
+
+
 def test_packing_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack_documents(docs, byte_tokens.default_vocabulary()).count() == 0
