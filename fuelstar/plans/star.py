@@ -189,10 +189,12 @@ def write_star_schema(silver_clean: DataFrame, store: GoldStore, dims: Dimension
                "fato_precos_pais": {"countries": F.size(F.collect_set("pais_id"))}}
     names = [*fact_ops.FACT_NAMES, *(further or {})]
     try:
-        measures |= dict(zip(names, write_all(
-            [lambda n=name: store.write(n, facts[n], partition_by=["ano"], **members.get(n, {}))
-             for name in fact_ops.FACT_NAMES]
-            + [lambda n=name: store.write(n, further[n]) for name in further or {}])))
+        with unsorted_writes(silver_clean.sparkSession):
+            measures |= dict(zip(names, write_all(
+                [lambda n=name: store.write(n, facts[n], partition_by=["ano"],
+                                            gather=n not in WRITTEN_IN_PLACE, **members.get(n, {}))
+                 for name in fact_ops.FACT_NAMES]
+                + [lambda n=name: store.write(n, further[n]) for name in further or {}])))
     finally:
         combined.unpersist()
     store.publish()
