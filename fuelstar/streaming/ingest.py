@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fuelstar.functions.text import normalize_text
+from fuelstar.operators.joins import materialize
 from fuelstar.sources.sinks import GoldStore, path_exists, write_all, write_parquet
 from fuelstar.sources.tables import SHEET_ROWS_SCHEMA
 from fuelstar.sources.workbooks import (STANDARD_COLUMNS, STANDARD_SCHEMA, file_week,
@@ -101,26 +102,35 @@ def registered_files(spark: SparkSession, store: IngestStore,
         .select("newest.*")
 
 
+def file_side(files: DataFrame) -> DataFrame:
+    """A table of one row a file as a join side that leaves the rows of workbooks in place."""
+    return materialize({"files": files})["files"].side()
+
+
 def _period(path_col: str) -> F.Column:
     """Year and month folders of a path as one number, to find its raw rows quickly."""
     return F.coalesce(folder_number(path_col, 2) * 100 + folder_number(path_col, 1), F.lit(0))
 
 
+def rows_of_changed_files(raw: DataFrame, batch_id: int) -> DataFrame:
+    """All raw rows so far of the files that got rows in the given batch."""
+    changed = raw.where(F.col("batch_id") == batch_id).select("period", "file_path").distinct()
+    return raw.where(F.col("batch_id") <= batch_id).join(
+        file_side(changed), ["period", "file_path"], "left_semi")
+
+
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: IngestStore,
                   max_delay_days: int = 7) -> None:
     """Ingest one micro-batch of landed rows; safe to run again for the same id."""
     columns = [f.name for f in SHEET_ROWS_SCHEMA.fields]
     known = registered_files(spark, store, batch_id).select("file_path", "first_landed_at")
-    new_rows = batch.select(*columns).join(known, "file_path", "left") \
+    new_rows = batch.select(*columns).join(file_side(known), "file_path", "left") \
         .where(F.col("first_landed_at").isNull() | (F.col("landed_at") <= F.col("first_landed_at")))
     write_parquet(new_rows.select(*columns, _period("file_path").alias("period")),
                   f"{store.raw}/batch_id={batch_id}", partition_by=["period"])
     raw_schema = T.StructType(list(SHEET_ROWS_SCHEMA.fields) + [
         T.StructField("batch_id", T.LongType()), T.StructField("period", T.LongType())])
-    raw = spark.read.schema(raw_schema).parquet(store.raw)
-    changed = raw.where(F.col("batch_id") == batch_id).select("period", "file_path").distinct()
-    rows = raw.where(F.col("batch_id") <= batch_id).join(changed, ["period", "file_path"],
-                                                         "left_semi")
+    rows = rows_of_changed_files(spark.read.schema(raw_schema).parquet(store.raw), batch_id)
     landed = landings(rows.select(*columns))
     first_rows = landed.rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
