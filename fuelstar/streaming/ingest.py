@@ -179,7 +179,7 @@ def start_ingest(spark: SparkSession, landing_path: str, store: IngestStore,
 def _current(spark: SparkSession, store: IngestStore, rows: DataFrame, path: str) -> DataFrame:
     """Rows of each file's newest batch."""
     newest = registered_files(spark, store).select(F.col("file_path").alias(path), "batch_id")
-    return rows.join(newest, [path, "batch_id"], "left_semi")
+    return rows.join(file_side(newest), [path, "batch_id"], "left_semi")
 
 
 def read_ingested_silver(spark: SparkSession, store: IngestStore,
